@@ -12,7 +12,10 @@ from pyspark.sql import functions as F
 
 from curbscan.settings import LOCAL_TZ
 
-EPOCH_NTZ = F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'")
+
+def epoch_ntz() -> Column:
+    """The Unix epoch as a ``timestamp_ntz`` literal."""
+    return F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'")
 
 
 def ntz_literal(text: str) -> Column:
@@ -22,12 +25,12 @@ def ntz_literal(text: str) -> Column:
 
 def utc_wall_to_instant(wall: Column) -> Column:
     """Read a UTC wall time as the instant it names."""
-    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", EPOCH_NTZ, wall))
+    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", epoch_ntz(), wall))
 
 
 def instant_to_utc_wall(instant: Column) -> Column:
     """The UTC wall time of an instant."""
-    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), EPOCH_NTZ)
+    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), epoch_ntz())
 
 
 def instant_to_local_wall(instant: Column, tz: str = LOCAL_TZ) -> Column:

@@ -94,7 +94,15 @@ def metric_edges(roads: DataFrame) -> DataFrame:
     return e
 
 
-_EDGE_FIELDS = ["segment", "i", "ax", "ay", "bx", "by", "len", "start", "total"]
+_EDGE_FIELDS = ["segment", "i", "ax", "ay", "dx", "dy", "inv_l2", "len", "start", "total"]
+
+
+def _edge_struct() -> Column:
+    dx, dy = F.col("bx") - F.col("ax"), F.col("by") - F.col("ay")
+    l2 = dx * dx + dy * dy
+    inv = F.when(l2 > 0, F.lit(1.0) / F.when(l2 > 0, l2)).otherwise(F.lit(0.0))
+    return F.struct(F.col("segment"), F.col("i"), F.col("ax"), F.col("ay"), dx.alias("dx"), dy.alias("dy"),
+                    inv.alias("inv_l2"), F.col("len"), F.col("start"), F.col("total"))
 
 
 def cell_index(edges: DataFrame, radius: float | None, cell: float | None) -> DataFrame:
@@ -102,7 +110,7 @@ def cell_index(edges: DataFrame, radius: float | None, cell: float | None) -> Da
 
     ``radius`` None builds one catch-all cell holding every edge.
     """
-    edge = F.struct(*[F.col(c) for c in _EDGE_FIELDS])
+    edge = _edge_struct()
     if radius is None:
         return edges.groupBy().agg(F.collect_list(edge).alias("cand")).select(
             F.lit(0).cast("long").alias("cx"), F.lit(0).cast("long").alias("cy"), "cand")
@@ -120,24 +128,36 @@ def cell_index(edges: DataFrame, radius: float | None, cell: float | None) -> Da
 
 
 def _best(cand: Column, px: Column, py: Column) -> Column:
-    """Closest candidate edge: struct(d, segment, i, t, qx, qy, pos, total, side).
+    """Closest candidate edge: struct(d2, segment, i, t, qx, qy, pos, total, side).
 
-    Ordering by (d, segment, i) sends ties to the lowest segment, then to the
-    first edge along the road.
+    Ordering by (squared distance, segment, edge) sends ties to the lowest
+    segment, then to the first edge along the road. The work is staged in two
+    passes so each quantity is evaluated once per candidate.
     """
-    def one(e: Column) -> Column:
-        dx, dy = e["bx"] - e["ax"], e["by"] - e["ay"]
-        l2 = dx * dx + dy * dy
-        t = F.when(l2 > 0, F.greatest(F.lit(0.0), F.least(
-            F.lit(1.0), ((px - e["ax"]) * dx + (py - e["ay"]) * dy) / F.when(l2 > 0, l2)))).otherwise(F.lit(0.0))
-        qx, qy = e["ax"] + t * dx, e["ay"] + t * dy
-        d = F.sqrt((px - qx) * (px - qx) + (py - qy) * (py - qy))
-        return F.struct(d.alias("d"), e["segment"].alias("segment"), e["i"].alias("i"), t.alias("t"),
-                        qx.alias("qx"), qy.alias("qy"), (e["start"] + t * e["len"]).alias("pos"),
-                        e["total"].alias("total"),
-                        geo.cross_sign(e["ax"], e["ay"], e["bx"], e["by"], px, py).alias("side"))
-
-    return F.array_min(F.transform(cand, one))
+    def param(e: Column) -> Column:
+        rx, ry = px - e["ax"], py - e["ay"]
+        t = F.greatest(F.lit(0.0), F.least(F.lit(1.0), (rx * e["dx"] + ry * e["dy"]) * e["inv_l2"]))
+        cross = e["dx"] * ry - e["dy"] * rx
+        return F.struct(e.alias("e"), t.alias("t"), F.signum(cross).cast("int").alias("side"))
+
+    def closest(s: Column) -> Column:
+        e, t = s["e"], s["t"]
+        qx, qy = e["ax"] + t * e["dx"], e["ay"] + t * e["dy"]
+        return F.struct(F.struct(qx.alias("qx"), qy.alias("qy")).alias("q"), s.alias("s"))
+
+    def score(c: Column) -> Column:
+        q, s = c["q"], c["s"]
+        ex, ey = px - q["qx"], py - q["qy"]
+        e = s["e"]
+        return F.struct((ex * ex + ey * ey).alias("d2"), e["segment"].alias("segment"), e["i"].alias("i"),
+                        s["t"].alias("t"), q["qx"].alias("qx"), q["qy"].alias("qy"),
+                        (e["start"] + s["t"] * e["len"]).alias("pos"), e["total"].alias("total"),
+                        s["side"].alias("side"))
+
+    b = F.array_min(F.transform(F.transform(F.transform(cand, param), closest), score))
+    return F.struct(F.sqrt(b["d2"]).alias("d"), b["segment"].alias("segment"), b["i"].alias("i"),
+                    b["t"].alias("t"), b["qx"].alias("qx"), b["qy"].alias("qy"), b["pos"].alias("pos"),
+                    b["total"].alias("total"), b["side"].alias("side"))
 
 
 @dataclass(frozen=True)
@@ -154,6 +174,9 @@ UNBOUNDED_LEVELS = (NEAR_LEVEL, Level(400.0, 400.0), Level(10_000.0, 10_000.0),
 
 
 def _maybe_broadcast(cells: DataFrame) -> DataFrame:
+    """Broadcast the cell table when its measured size allows; it is kept cached
+    so the size check and the join share one computation."""
+    cells = cells.persist()
     entries = cells.select(F.sum(F.size("cand")).alias("n")).first()["n"] or 0
     return F.broadcast(cells) if entries * _BYTES_PER_CELL_EDGE <= BROADCAST_LIMIT_BYTES else cells
 
@@ -168,7 +191,7 @@ def nearest_road(points: DataFrame, roads: DataFrame, x: str = "x_m", y: str = "
     (metres along the road), total (road length), side (+1 left, -1 right of
     the edge direction, 0 on it).
     """
-    edges = metric_edges(roads).cache()
+    edges = metric_edges(roads).persist()
     df = points.withColumn(out, F.lit(None).cast(
         "struct<d:double,segment:bigint,i:int,t:double,qx:double,qy:double,pos:double,total:double,side:int>"))
     for n, level in enumerate(levels):
@@ -182,10 +205,12 @@ def nearest_road(points: DataFrame, roads: DataFrame, x: str = "x_m", y: str = "
         unresolved = F.col(out).isNull() & F.col(x).isNotNull() & F.col(y).isNotNull()
         df = df.withColumn("_kx", F.when(unresolved, kx)).withColumn("_ky", F.when(unresolved, ky))
         df = df.join(cells, (F.col("_kx") == F.col(f"_lcx{n}")) & (F.col("_ky") == F.col(f"_lcy{n}")), "left")
-        best = _best(F.col("cand"), F.col(x), F.col(y))
+        df = df.withColumn("_best", F.when(F.col("cand").isNotNull(), _best(F.col("cand"), F.col(x), F.col(y))))
+        best = F.col("_best")
         if level.radius is not None:
             best = F.when(best["d"] <= F.lit(level.radius), best)
-        df = df.withColumn(out, F.coalesce(F.col(out), best)).drop("_kx", "_ky", f"_lcx{n}", f"_lcy{n}", "cand")
+        df = df.withColumn(out, F.coalesce(F.col(out), best)).drop(
+            "_kx", "_ky", f"_lcx{n}", f"_lcy{n}", "cand", "_best")
     return df
 
 

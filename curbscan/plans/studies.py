@@ -16,11 +16,12 @@ from curbscan.settings import PLATE_SENTINEL
 from curbscan.sources.tables import read_table
 from curbscan.sources.warehouse import VersionedTable, registry_table
 
-_STUDY_VIEW = [
-    F.col("sk_f_lect").alias("id_point"), F.col("sk_d_vehicule").alias("uuid"),
-    F.col("horodatage_lecture").alias("time"), F.col("latitude").alias("lat"),
-    F.col("longitude").alias("lng"), F.col("plaque"), F.col("ind_infraction").alias("is_infraction"),
-]
+_STUDY_VIEW = {"id_point": "sk_f_lect", "uuid": "sk_d_vehicule", "time": "horodatage_lecture",
+               "lat": "latitude", "lng": "longitude", "plaque": "plaque", "is_infraction": "ind_infraction"}
+
+
+def _study_view() -> list:
+    return [F.col(src).alias(name) for name, src in _STUDY_VIEW.items()]
 
 
 def _inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -30,7 +31,7 @@ def _inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
 def study_reads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The study view: every request's reads in the seven study columns."""
     reads, studies = _inputs(spark, data_dir)
-    return request_reads(reads, studies).select(*REQUEST, *_STUDY_VIEW)
+    return request_reads(reads, studies).select(*REQUEST, *_study_view())
 
 
 def study_reads_ordered(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,7 +41,7 @@ def study_reads_ordered(spark: SparkSession, data_dir: str) -> DataFrame:
     their counts, so a large request is never sorted in a single task.
     """
     reads, studies = _inputs(spark, data_dir)
-    view = request_reads(reads, studies).select(*REQUEST, *_STUDY_VIEW)
+    view = request_reads(reads, studies).select(*REQUEST, *_study_view())
     hour = F.floor(F.unix_micros("time") / F.lit(3_600_000_000))
     out = dense_index(view, order=["time", "uuid", "id_point"], bucket=hour, index_col="position",
                       keys=REQUEST)
