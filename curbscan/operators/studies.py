@@ -59,4 +59,5 @@ def request_plates(reads: DataFrame, studies: DataFrame) -> DataFrame:
 def new_plates(reads: DataFrame, studies: DataFrame, registry: DataFrame) -> DataFrame:
     """Plates of each request that its project has not registered."""
     known = registry.select("id_projet", "plaque").distinct()
-    return request_plates(reads, studies).join(known, ["id_projet", "plaque"], "left_anti")
+    return request_plates(reads, studies).join(known, ["id_projet", "plaque"], "left_anti").select(
+        *REQUEST, "plaque")
