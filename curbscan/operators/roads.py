@@ -173,12 +173,17 @@ UNBOUNDED_LEVELS = (NEAR_LEVEL, Level(400.0, 400.0), Level(10_000.0, 10_000.0),
                     Level(250_000.0, 250_000.0), Level(None, None))
 
 
-def _maybe_broadcast(cells: DataFrame) -> DataFrame:
-    """Broadcast the cell table when its measured size allows; it is kept cached
-    so the size check and the join share one computation."""
+def level_index(edges: DataFrame, levels: tuple[Level, ...]) -> tuple[DataFrame, list[bool]]:
+    """Cell tables of all levels in one persisted table (column ``lvl``), and for
+    each level whether its measured size allows a broadcast."""
+    parts = [cell_index(edges, lv.radius, lv.cell).withColumn("lvl", F.lit(n)) for n, lv in enumerate(levels)]
+    cells = parts[0]
+    for part in parts[1:]:
+        cells = cells.unionByName(part)
     cells = cells.persist()
-    entries = cells.select(F.sum(F.size("cand")).alias("n")).first()["n"] or 0
-    return F.broadcast(cells) if entries * _BYTES_PER_CELL_EDGE <= BROADCAST_LIMIT_BYTES else cells
+    sizes = {r["lvl"]: r["n"] for r in cells.groupBy("lvl").agg(F.sum(F.size("cand")).alias("n")).collect()}
+    fits = [(sizes.get(n) or 0) * _BYTES_PER_CELL_EDGE <= BROADCAST_LIMIT_BYTES for n in range(len(levels))]
+    return cells, fits
 
 
 def nearest_road(points: DataFrame, roads: DataFrame, x: str = "x_m", y: str = "y_m",
@@ -191,12 +196,19 @@ def nearest_road(points: DataFrame, roads: DataFrame, x: str = "x_m", y: str = "
     (metres along the road), total (road length), side (+1 left, -1 right of
     the edge direction, 0 on it).
     """
-    edges = metric_edges(roads).persist()
+    return nearest_edge(points, metric_edges(roads), x, y, levels, out)
+
+
+def nearest_edge(points: DataFrame, edges: DataFrame, x: str = "x_m", y: str = "y_m",
+                 levels: tuple[Level, ...] = UNBOUNDED_LEVELS, out: str = "road") -> DataFrame:
+    """``nearest_road`` over prepared metric edges (see ``metric_edges``)."""
+    cells_all, fits = level_index(edges, levels)
     df = points.withColumn(out, F.lit(None).cast(
         "struct<d:double,segment:bigint,i:int,t:double,qx:double,qy:double,pos:double,total:double,side:int>"))
     for n, level in enumerate(levels):
-        cells = cell_index(edges, level.radius, level.cell)
-        cells = _maybe_broadcast(cells).withColumnRenamed("cx", f"_lcx{n}").withColumnRenamed("cy", f"_lcy{n}")
+        cells = cells_all.filter(F.col("lvl") == n).drop("lvl")
+        cells = (F.broadcast(cells) if fits[n] else cells).withColumnRenamed("cx", f"_lcx{n}").withColumnRenamed(
+            "cy", f"_lcy{n}")
         if level.radius is None:
             kx = ky = F.lit(0).cast("long")
         else:
