@@ -274,3 +274,18 @@ def study_area_hull(spark: SparkSession, data_dir: str) -> DataFrame:
     """Convex hull of all valid read positions in each correction window."""
     from curbscan.operators.hull import window_hulls
     return window_hulls(_reads(spark, data_dir), read_table(spark, data_dir, "side_swaps"))
+
+
+def road_records_from_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Road attribute records flattened from the landed open-data responses.
+
+    Unreadable bodies are written to a quarantine folder and failed fetches
+    are reported in the log before the records are returned.
+    """
+    from curbscan.sources import open_data
+    pages = read_table(spark, data_dir, "open_data_pages")
+    parsed = open_data.parse_pages(pages)
+    open_data.unreadable_pages(parsed).write.mode("errorifexists").parquet(new_work_path(spark, "pages_quarantine"))
+    for r in open_data.failed_fetches(parsed).collect():
+        log.warning("fetch %s of page %s failed (%s): %s", r["fetch_id"], r["page_offset"], r["http_status"], r["message"])
+    return open_data.road_records(pages)
