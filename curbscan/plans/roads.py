@@ -226,28 +226,17 @@ def corrected_rows(reads: DataFrame, corrections: DataFrame) -> DataFrame:
         "geom_point", geom).select(*schemas.READS_COLUMNS)
 
 
-def apply_corrections(table: VersionedTable, original: DataFrame, roads_raw: DataFrame,
-                      side_swaps: DataFrame, staging: str) -> int:
-    """Mirror swapped-window reads of ``table`` and rewrite only the affected dates.
+def write_corrections(table: VersionedTable, original: DataFrame, corrections: DataFrame, staging: str) -> None:
+    """Rewrite only the dates touched by ``corrections`` (sk_f_lect, longitude_new, latitude_new).
 
-    Corrections are always computed from ``original`` (uncorrected) positions,
-    so running the job again never mirrors a read twice. The corrected rows
-    of affected dates are written to ``staging`` first, then those date
-    partitions of the table are replaced. Returns the number of
-    swapped-window reads left unchanged for lack of a road within 10 m.
+    Positions are first restored from ``original`` (uncorrected) reads, so
+    corrections never stack. The corrected rows of affected dates are written
+    to ``staging`` first, then those date partitions of the table are replaced.
     """
-    spark = original.sparkSession
-    corrections = mirrored_reads(original, roads_raw, side_swaps)
-    corrections.write.mode("errorifexists").parquet(staging + "/corrections")
-    corrections = spark.read.parquet(staging + "/corrections")
-    in_window = window_reads(original, side_swaps).select("sk_f_lect").distinct()
-    unchanged = in_window.join(corrections, "sk_f_lect", "left_anti").count()
     dates = (original.join(corrections.select("sk_f_lect"), "sk_f_lect", "left_semi")
              .select("date_lecture").distinct())
-    current = table.read()
-    affected = current.join(F.broadcast(dates), "date_lecture", "left_semi")
+    affected = table.read().join(F.broadcast(dates), "date_lecture", "left_semi")
     originals = original.join(F.broadcast(dates), "date_lecture", "left_semi")
-    # Restore original positions before applying, so earlier corrections never stack.
     restored = affected.join(originals.select(
         "sk_f_lect", F.col("latitude").alias("_olat"), F.col("longitude").alias("_olon"),
         F.col("geom_point").alias("_ogeom")), "sk_f_lect", "left")
@@ -256,6 +245,22 @@ def apply_corrections(table: VersionedTable, original: DataFrame, roads_raw: Dat
         "geom_point", F.coalesce("_ogeom", "geom_point")).select(*schemas.READS_COLUMNS)
     corrected_rows(restored, corrections).write.mode("errorifexists").parquet(staging + "/rows")
     table.replace_partitions(staging + "/rows")
+
+
+def apply_corrections(table: VersionedTable, original: DataFrame, roads_raw: DataFrame,
+                      side_swaps: DataFrame, staging: str) -> int:
+    """Mirror swapped-window reads across their nearest road and rewrite the affected dates.
+
+    Corrections are computed from ``original`` (uncorrected) positions, so
+    running the job again never mirrors a read twice. Returns the number of
+    swapped-window reads left unchanged for lack of a road within 10 m.
+    """
+    spark = original.sparkSession
+    mirrored_reads(original, roads_raw, side_swaps).write.mode("errorifexists").parquet(staging + "/corrections")
+    corrections = spark.read.parquet(staging + "/corrections")
+    in_window = window_reads(original, side_swaps).select("sk_f_lect").distinct()
+    unchanged = in_window.join(corrections, "sk_f_lect", "left_anti").count()
+    write_corrections(table, original, corrections, staging)
     log.info("swapped-window reads left unchanged for lack of a road: %d", unchanged)
     return unchanged
 
