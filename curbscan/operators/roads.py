@@ -105,6 +105,16 @@ def _edge_struct() -> Column:
                     inv.alias("inv_l2"), F.col("len"), F.col("start"), F.col("total"))
 
 
+def once(df: DataFrame, expr: Column, name: str) -> DataFrame:
+    """Add ``expr`` as column ``name``, evaluated exactly once per row.
+
+    The value comes out of a one-element ``explode_outer``: filters on it stay
+    above the generator instead of being pushed down with the expression
+    substituted, which would repeat an expensive array scan in the filter.
+    """
+    return df.select("*", F.explode_outer(F.array(expr)).alias(name))
+
+
 def cell_index(edges: DataFrame, radius: float | None, cell: float | None) -> DataFrame:
     """Cell table (cx, cy, cand) where ``cand`` lists the edges within ``radius`` reach.
 
@@ -130,6 +140,9 @@ def cell_index(edges: DataFrame, radius: float | None, cell: float | None) -> Da
 def _best(cand: Column, px: Column, py: Column) -> Column:
     """Closest candidate edge: struct(d2, segment, i, t, qx, qy, pos, total, side).
 
+    The caller stores the result in a column of its own before reading its
+    fields, so the candidate scan runs once per row.
+
     Ordering by (squared distance, segment, edge) sends ties to the lowest
     segment, then to the first edge along the road. The work is staged in two
     passes so each quantity is evaluated once per candidate.
@@ -154,10 +167,11 @@ def _best(cand: Column, px: Column, py: Column) -> Column:
                         (e["start"] + s["t"] * e["len"]).alias("pos"), e["total"].alias("total"),
                         s["side"].alias("side"))
 
-    b = F.array_min(F.transform(F.transform(F.transform(cand, param), closest), score))
-    return F.struct(F.sqrt(b["d2"]).alias("d"), b["segment"].alias("segment"), b["i"].alias("i"),
-                    b["t"].alias("t"), b["qx"].alias("qx"), b["qy"].alias("qy"), b["pos"].alias("pos"),
-                    b["total"].alias("total"), b["side"].alias("side"))
+    return F.array_min(F.transform(F.transform(F.transform(cand, param), closest), score))
+
+
+ROAD_TYPE = ("struct<d2:double,segment:bigint,i:int,t:double,qx:double,qy:double,pos:double,total:double,"
+             "side:int,d:double>")
 
 
 @dataclass(frozen=True)
@@ -203,8 +217,7 @@ def nearest_edge(points: DataFrame, edges: DataFrame, x: str = "x_m", y: str = "
                  levels: tuple[Level, ...] = UNBOUNDED_LEVELS, out: str = "road") -> DataFrame:
     """``nearest_road`` over prepared metric edges (see ``metric_edges``)."""
     cells_all, fits = level_index(edges, levels)
-    df = points.withColumn(out, F.lit(None).cast(
-        "struct<d:double,segment:bigint,i:int,t:double,qx:double,qy:double,pos:double,total:double,side:int>"))
+    df = points.withColumn(out, F.lit(None).cast(ROAD_TYPE))
     for n, level in enumerate(levels):
         cells = cells_all.filter(F.col("lvl") == n).drop("lvl")
         cells = (F.broadcast(cells) if fits[n] else cells).withColumnRenamed("cx", f"_lcx{n}").withColumnRenamed(
@@ -217,12 +230,13 @@ def nearest_edge(points: DataFrame, edges: DataFrame, x: str = "x_m", y: str = "
         unresolved = F.col(out).isNull() & F.col(x).isNotNull() & F.col(y).isNotNull()
         df = df.withColumn("_kx", F.when(unresolved, kx)).withColumn("_ky", F.when(unresolved, ky))
         df = df.join(cells, (F.col("_kx") == F.col(f"_lcx{n}")) & (F.col("_ky") == F.col(f"_lcy{n}")), "left")
-        df = df.withColumn("_best", F.when(F.col("cand").isNotNull(), _best(F.col("cand"), F.col(x), F.col(y))))
+        df = once(df, F.when(F.col("cand").isNotNull(), _best(F.col("cand"), F.col(x), F.col(y))), "_raw")
+        df = df.withColumn("_best", F.col("_raw").withField("d", F.sqrt(F.col("_raw.d2"))))
         best = F.col("_best")
         if level.radius is not None:
             best = F.when(best["d"] <= F.lit(level.radius), best)
         df = df.withColumn(out, F.coalesce(F.col(out), best)).drop(
-            "_kx", "_ky", f"_lcx{n}", f"_lcy{n}", "cand", "_best")
+            "_kx", "_ky", f"_lcx{n}", f"_lcy{n}", "cand", "_raw", "_best")
     return df
 
 
