@@ -210,7 +210,7 @@ def nearest_road(points: DataFrame, roads: DataFrame, x: str = "x_m", y: str = "
     (metres along the road), total (road length), side (+1 left, -1 right of
     the edge direction, 0 on it).
     """
-    return nearest_edge(points, metric_edges(roads), x, y, levels, out)
+    return nearest_edge(points, metric_edges(roads).persist(), x, y, levels, out)
 
 
 def nearest_edge(points: DataFrame, edges: DataFrame, x: str = "x_m", y: str = "y_m",
