@@ -61,9 +61,11 @@ def ordered_groups(df: DataFrame, keys: Sequence[str], bucket: Column, order: Se
     summary = summary.withColumn(
         "_goff", F.coalesce(F.sum(F.col("_fst") + F.col("_inner")).over(w_before), F.lit(0)))
     summary = summary.withColumn("_roff", F.coalesce(F.sum("_n").over(w_before), F.lit(0)))
-    summary = summary.select(*keys, b, "_fst", "_goff", "_roff")
-
-    out = rows.join(summary, on=[*keys, b], how="inner")
+    renamed = {c: f"_sk{n}" for n, c in enumerate([*keys, b])}
+    summary = summary.select(*[F.col(c).alias(a) for c, a in renamed.items()], "_fst", "_goff", "_roff")
+    # NULL keys form their own group, so the stitch join matches them null-safely.
+    cond = [F.col(c).eqNullSafe(F.col(a)) for c, a in renamed.items()]
+    out = rows.join(summary, on=cond, how="inner").drop(*renamed.values())
     out = out.withColumn(group_col, (F.col("_goff") + F.col("_fst") + F.col("_cst")).cast("int"))
     if index_col:
         out = out.withColumn(index_col, F.col("_roff") + F.col("_rn"))
