@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from curbscan import schemas
 from curbscan.functions import time as tfn
 from curbscan.operators.sequence import ordered_groups
-from curbscan.settings import DEFAULT_MARK_LOCAL, FEED_A_NAME, LOCAL_TZ
+from curbscan.settings import DEFAULT_MARK_LOCAL, FEED_A_NAME, FEED_B_NAME, LOCAL_TZ
 from curbscan.sources.warehouse import VersionedTable
 
 
@@ -112,6 +112,28 @@ def prepare_feed_a_batch(conformed: DataFrame, mark_wall_text: str, base_id: int
     return numbered.select(*schemas.READS_COLUMNS)
 
 
+def load_state(table: VersionedTable, techno: str, tz: str = LOCAL_TZ) -> tuple[str, int]:
+    """(mark as UTC wall text, largest id) of ``table`` for feed ``techno``.
+
+    Loads record both after every committed append, so a load reads a few
+    bytes instead of scanning the warehouse; without a record (a new or
+    replaced table) they are computed from the table once.
+    """
+    state = table.read_state("load")
+    if state is not None and techno in state.get("marks", {}):
+        return state["marks"][techno], int(state["max_id"])
+    stored = table.read()
+    return mark_utc_wall(stored, techno, tz), max_id(stored, "sk_f_lect")
+
+
+def record_load(table: VersionedTable, techno: str, mark_text: str, last_id: int) -> None:
+    """Record the feed's new mark and the largest id after a committed append."""
+    state = table.read_state("load") or {"marks": {}}
+    state["marks"][techno] = mark_text
+    state["max_id"] = max(int(state.get("max_id", 0)), last_id)
+    table.write_state("load", state)
+
+
 def load_feed_a(raw: DataFrame, conformed: DataFrame, table: VersionedTable, tz: str = LOCAL_TZ) -> LoadResult:
     """Append feed A reads after the feed's mark to ``table``.
 
@@ -119,9 +141,7 @@ def load_feed_a(raw: DataFrame, conformed: DataFrame, table: VersionedTable, tz:
     are read. A second run finds nothing new, so reruns add no rows; a run
     stopped before its commit leaves nothing behind.
     """
-    stored = table.read()
-    mark_text = mark_utc_wall(stored, FEED_A_NAME, tz)
-    base_id = max_id(stored, "sk_f_lect")
+    mark_text, base_id = load_state(table, FEED_A_NAME, tz)
     status = batch_status(raw, mark_text).first()
     result = LoadResult(status["status"], status["raw_rows"], status["new_rows"], None)
     if result.status != "load":
@@ -132,6 +152,11 @@ def load_feed_a(raw: DataFrame, conformed: DataFrame, table: VersionedTable, tz:
     if bad:
         raise RejectedLoad(f"{bad} feed A rows have NULL in a required column")
     table.append(batch)
+    appended = table.read().filter(F.col("sk_f_lect") > F.lit(base_id)).agg(
+        F.max("sk_f_lect").alias("last"),
+        F.date_format(tfn.instant_to_utc_wall(F.max("horodatage_lecture")), "yyyy-MM-dd HH:mm:ss.SSSSSS").alias("mark"),
+    ).first()
+    record_load(table, FEED_A_NAME, max(mark_text, appended["mark"]), int(appended["last"]))
     result.first_new_id = base_id + 1
     return result
 
@@ -146,3 +171,22 @@ def prepare_feed_b_batch(conformed: DataFrame, base_id: int) -> DataFrame:
 def feed_b_quarantine(conformed: DataFrame) -> DataFrame:
     """Feed B rows that cannot be stored: NULL time or NULL plate."""
     return conformed.filter(F.col("horodatage_lecture").isNull() | F.col("plaque").isNull())
+
+
+def load_feed_b(conformed: DataFrame, table: VersionedTable, quarantine_path: str) -> int | None:
+    """Append every storable feed B row to ``table``; quarantine the rest.
+
+    Returns the first new id, or None when nothing was stored. The append
+    commits as one job, so a stopped run leaves no partial batch.
+    """
+    mark_text, base_id = load_state(table, FEED_B_NAME)
+    feed_b_quarantine(conformed).write.mode("errorifexists").parquet(quarantine_path)
+    table.append(prepare_feed_b_batch(conformed, base_id))
+    appended = table.read().filter(F.col("sk_f_lect") > F.lit(base_id)).agg(
+        F.max("sk_f_lect").alias("last"),
+        F.date_format(tfn.instant_to_utc_wall(F.max("horodatage_lecture")), "yyyy-MM-dd HH:mm:ss.SSSSSS").alias("mark"),
+    ).first()
+    if appended["last"] is None:
+        return None
+    record_load(table, FEED_B_NAME, max(mark_text, appended["mark"]), int(appended["last"]))
+    return base_id + 1

@@ -72,11 +72,10 @@ def ingest_feed_b(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load every storable feed B read; rows without time or plate go to quarantine."""
     table = warehouse_from(spark, data_dir)
     conformed = conform_b(read_table(spark, data_dir, "feed_b_raw"))
-    base_id = loading.max_id(table.read(), "sk_f_lect")
-    quarantine = loading.feed_b_quarantine(conformed)
-    quarantine.write.mode("errorifexists").parquet(table.path + "_quarantine_feed_b")
-    table.append(loading.prepare_feed_b_batch(conformed, base_id))
-    return table.read().filter(F.col("sk_f_lect") > F.lit(base_id))
+    first = loading.load_feed_b(conformed, table, new_work_path(spark, "feed_b_quarantine"))
+    if first is None:
+        return spark.createDataFrame([], schemas.READS)
+    return table.read().filter(F.col("sk_f_lect") >= F.lit(first))
 
 
 def reload_feed(spark: SparkSession, data_dir: str) -> DataFrame:

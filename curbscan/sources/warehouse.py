@@ -15,6 +15,7 @@ visible all at once and readers never see a half-written table.
 
 from __future__ import annotations
 
+import json
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -88,6 +89,20 @@ class VersionedTable:
         self._writer(df).mode("errorifexists").parquet(target)
         return target
 
+    # -- small state kept beside the data ------------------------------------
+    def read_state(self, name: str) -> dict | None:
+        """A JSON state record of the current version (None when absent).
+
+        Files under ``_state`` start with an underscore, so Parquet readers skip them.
+        """
+        path = os.path.join(self.location(), "_state", f"{name}.json")
+        if not fs.exists(self.spark, path):
+            return None
+        return json.loads(fs.read_text(self.spark, path))
+
+    def write_state(self, name: str, record: dict) -> None:
+        fs.write_text(self.spark, os.path.join(self.location(), "_state", f"{name}.json"), json.dumps(record))
+
     def replace_partitions(self, staged_path: str) -> None:
         """Overwrite, in the current version, exactly the partitions present at ``staged_path``."""
         staged = self.spark.read.schema(self.schema).parquet(staged_path)

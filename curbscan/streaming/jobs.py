@@ -160,9 +160,8 @@ def feed_a_file_stream(spark: SparkSession, landed_dir: str, table: VersionedTab
     mark past its rows, and the checkpoint ensures no file is skipped.
     Returns every row appended by the stream.
     """
-    stored = table.read()
-    start_id = loading.max_id(stored, "sk_f_lect")
-    state = {"mark": loading.mark_utc_wall(stored, FEED_A_NAME), "base": start_id}
+    start_mark, start_id = loading.load_state(table, FEED_A_NAME)
+    state = {"mark": start_mark, "base": start_id}
     stream = (spark.readStream.schema(LANDED_FEED_A).option("maxFilesPerTrigger", files_per_batch)
               .parquet(landed_dir))
 
@@ -184,6 +183,7 @@ def feed_a_file_stream(spark: SparkSession, landed_dir: str, table: VersionedTab
         if done["n"]:
             state["base"] += done["n"]
             state["mark"] = max(state["mark"], done["m"])
+            loading.record_load(table, FEED_A_NAME, state["mark"], state["base"])
 
     _run(stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(load)
          .trigger(availableNow=True).start())
