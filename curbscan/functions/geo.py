@@ -110,3 +110,28 @@ def to_degrees(df: DataFrame, x: str, y: str, lon_out: str, lat_out: str, iterat
 def cross_sign(ax: Column, ay: Column, bx: Column, by: Column, px: Column, py: Column) -> Column:
     """Sign of (b - a) x (p - a): 1 when p is left of a->b, -1 right, 0 on the line."""
     return F.signum((bx - ax) * (py - ay) - (by - ay) * (px - ax)).cast("int")
+
+
+def interpolate_point(line: Column, fraction: Column) -> Column:
+    """Point at ``fraction`` (0-1) of a polyline's length, in the line's own units.
+
+    Zero-length edges add no length; a fraction at a vertex gives that vertex.
+    """
+    def seg_len(a: Column, b: Column) -> Column:
+        return F.sqrt((b["x"] - a["x"]) * (b["x"] - a["x"]) + (b["y"] - a["y"]) * (b["y"] - a["y"]))
+
+    n = F.size(line)
+    edges = F.transform(F.sequence(F.lit(1), F.greatest(n - 1, F.lit(1))),
+                        lambda k: F.struct(F.element_at(line, k).alias("a"),
+                                           F.element_at(line, F.least(k + 1, n)).alias("b")))
+    lens = F.transform(edges, lambda e: seg_len(e["a"], e["b"]))
+    total = F.aggregate(lens, F.lit(0.0), lambda acc, v: acc + v)
+    target = F.greatest(F.lit(0.0), F.least(F.lit(1.0), fraction)) * total
+    # Cumulative length before each edge, then the first edge whose end reaches the target.
+    starts = F.transform(lens, lambda v, k: F.aggregate(F.slice(lens, 1, k), F.lit(0.0), lambda acc, u: acc + u))
+    spans = F.arrays_zip(edges.alias("e"), lens.alias("l"), starts.alias("s"))
+    hit = F.filter(spans, lambda z: (z["s"] + z["l"] >= target) & (z["l"] > 0))
+    chosen = F.coalesce(F.element_at(hit, 1), F.element_at(spans, -1))
+    t = F.when(chosen["l"] > 0, (target - chosen["s"]) / chosen["l"]).otherwise(F.lit(0.0))
+    a, b = chosen["e"]["a"], chosen["e"]["b"]
+    return F.struct((a["x"] + t * (b["x"] - a["x"])).alias("x"), (a["y"] + t * (b["y"] - a["y"])).alias("y"))

@@ -105,9 +105,26 @@ def batch_status(raw: DataFrame, mark_wall_text: str) -> DataFrame:
         .otherwise(F.lit("load")))
 
 
-def prepare_feed_a_batch(conformed: DataFrame, mark_wall_text: str, base_id: int) -> DataFrame:
-    """Rows strictly after the mark, with day runs and ids, in warehouse columns."""
+def files_passing_first_row_rule(raw: DataFrame, mark_wall_text: str, tz: str = LOCAL_TZ) -> DataFrame:
+    """Files whose first row's local time is not before the mark (NULL passes).
+
+    This is the optional whole-file skip: a file that starts before the mark
+    is left out even if later rows are new.
+    """
+    mark_local = F.convert_timezone(F.lit("UTC"), F.lit(tz), tfn.ntz_literal(mark_wall_text))
+    first = raw.groupBy("src_file").agg(F.min_by("TimestampLocal", "src_line").alias("first_local"))
+    return first.filter(F.col("first_local").isNull() | (F.col("first_local") >= mark_local)).select("src_file")
+
+
+def prepare_feed_a_batch(conformed: DataFrame, mark_wall_text: str, base_id: int,
+                         keep_files: DataFrame | None = None) -> DataFrame:
+    """Rows strictly after the mark, with day runs and ids, in warehouse columns.
+
+    ``keep_files`` optionally restricts the batch to the listed files.
+    """
     kept = conformed.filter(F.col("TimestampUtc") > tfn.ntz_literal(mark_wall_text))
+    if keep_files is not None:
+        kept = kept.join(keep_files, "src_file", "left_semi")
     numbered = with_load_ids(number_day_runs(kept, index_col="_load_index"), base_id)
     return numbered.select(*schemas.READS_COLUMNS)
 
@@ -134,19 +151,22 @@ def record_load(table: VersionedTable, techno: str, mark_text: str, last_id: int
     table.write_state("load", state)
 
 
-def load_feed_a(raw: DataFrame, conformed: DataFrame, table: VersionedTable, tz: str = LOCAL_TZ) -> LoadResult:
+def load_feed_a(raw: DataFrame, conformed: DataFrame, table: VersionedTable, tz: str = LOCAL_TZ,
+                first_row_rule: bool = False) -> LoadResult:
     """Append feed A reads after the feed's mark to ``table``.
 
     The mark and the largest id are taken from the table before the raw rows
     are read. A second run finds nothing new, so reruns add no rows; a run
-    stopped before its commit leaves nothing behind.
+    stopped before its commit leaves nothing behind. ``first_row_rule`` also
+    skips whole files that start before the mark.
     """
     mark_text, base_id = load_state(table, FEED_A_NAME, tz)
     status = batch_status(raw, mark_text).first()
     result = LoadResult(status["status"], status["raw_rows"], status["new_rows"], None)
     if result.status != "load":
         return result
-    batch = prepare_feed_a_batch(conformed, mark_text, base_id)
+    keep = files_passing_first_row_rule(raw, mark_text, tz) if first_row_rule else None
+    batch = prepare_feed_a_batch(conformed, mark_text, base_id, keep)
     bad = required_nulls(conformed.filter(F.col("TimestampUtc") > tfn.ntz_literal(mark_text))
                          ).first()["rows_with_null"]
     if bad:

@@ -91,3 +91,24 @@ def test_corrections_only_touch_selected_reads_and_do_not_stack(spark, sf0001):
             assert row.geom_point.x == float(row.longitude) and row.geom_point.y == float(row.latitude)
         else:
             assert row == orig[k]
+
+
+def test_interpolate_point_along_line(spark):
+    line = [(0.0, 0.0), (100.0, 0.0), (100.0, 0.0), (100.0, 100.0)]
+    df = spark.createDataFrame([(line, f) for f in (0.0, 0.15, 0.5, 0.75, 1.0)],
+                               "line array<struct<x:double,y:double>>, f double")
+    got = [(round(r.p.x, 9), round(r.p.y, 9)) for r in df.select(geo.interpolate_point(F.col("line"), F.col("f")).alias("p")).collect()]
+    assert got == [(0.0, 0.0), (30.0, 0.0), (100.0, 0.0), (100.0, 50.0), (100.0, 100.0)]
+
+
+def test_geojson_roads(spark, tmp_path):
+    from curbscan.sources.geojson import read_road_features
+    # Made-up two-road collection.
+    (tmp_path / "roads.geojson").write_text(
+        '{"type": "FeatureCollection", "features": ['
+        '{"type": "Feature", "properties": {"ID_TRC": 1, "NOM_VOIE": "Rue A"},'
+        ' "geometry": {"type": "LineString", "coordinates": [[-73.6, 45.5], [-73.59, 45.51]]}},'
+        '{"type": "Feature", "properties": {"ID_TRC": 2, "NOM_VOIE": "Rue B"}, "geometry": null}]}')
+    rows = sorted(read_road_features(spark, str(tmp_path / "roads.geojson")).collect(), key=lambda r: r.ID_TRC)
+    assert [(p.x, p.y) for p in rows[0].geometry] == [(-73.6, 45.5), (-73.59, 45.51)]
+    assert rows[1].geometry is None and rows[1].NOM_VOIE == "Rue B"

@@ -103,3 +103,32 @@ def test_plate_request_registers_once(spark, tmp_path):
     assert files.columns[:2] == ["NO_PLAQ", "champ2"] and files.count() == 3
     again = register_new_plates(reads, studies, registry, str(tmp_path / "export2"), str(tmp_path / "stage2"))
     assert again.count() == 0 and registry.read().count() == 5
+
+
+def test_first_row_rule_skips_files_starting_before_the_mark(spark):
+    t = dt.datetime
+    # Made-up files: f1 starts before the mark but ends after it; f2 starts after.
+    raw = spark.createDataFrame(
+        [("f1.csv", 2, t(2024, 1, 1, 9), t(2024, 1, 1, 14)), ("f1.csv", 3, t(2024, 1, 1, 11), t(2024, 1, 1, 16)),
+         ("f2.csv", 2, t(2024, 1, 1, 12), t(2024, 1, 1, 17)), ("f3.csv", 2, None, t(2024, 1, 1, 17))],
+        "src_file string, src_line int, TimestampLocal timestamp_ntz, TimestampUtc timestamp_ntz")
+    kept = {r.src_file for r in loading.files_passing_first_row_rule(raw, "2024-01-01 15:00:00.000000").collect()}
+    assert kept == {"f2.csv", "f3.csv"}
+
+
+def test_feed_b_then_feed_a_keeps_ids_unique(spark, tmp_path):
+    from curbscan.sources.feeds import conform_feed_b
+    table = reads_table(spark, str(tmp_path / "reads"))
+    table.create()
+    t = dt.datetime
+    # Made-up feed B and feed A rows loaded into one warehouse.
+    b = spark.createDataFrame([("b.csv", 2, t(2024, 1, 1, 9), "R", 45.5, -73.6, "X1"),
+                               ("b.csv", 3, t(2024, 1, 1, 9, 5), "L", 45.5, -73.6, None)],
+                              "src_file string, src_line int, TIME_SEEN timestamp_ntz, SCAN_SIDE string, "
+                              "LATITUDE double, LONGITUDE double, PLATE string")
+    assert loading.load_feed_b(conform_feed_b(b), table, str(tmp_path / "quarantine")) == 1
+    assert spark.read.parquet(str(tmp_path / "quarantine")).count() == 1
+    a = _raw(spark, [("a.csv", 2, t(2024, 1, 2, 15), "v", "N", 45.5, -73.6, "P1", None)])
+    loading.load_feed_a(a, conform_feed_a(a), table)
+    ids = [r.sk_f_lect for r in table.read().collect()]
+    assert sorted(ids) == [1, 2]

@@ -106,3 +106,10 @@ def test_components_match_union_find(spark):
     got = {r.segment: (r.component, r.size) for r in connected_components(ndf, ldf).collect()}
     for n in nodes:
         assert got[n] == (comps[n], sum(1 for m in nodes if comps[m] == comps[n]))
+
+
+def test_null_keys_form_their_own_group(spark):
+    df = spark.createDataFrame([(None, 1, 0), (None, 2, 500), ("a", 1, 0), ("a", 2, 50)], "k string, t long, id long")
+    got = ordered_groups(df, ["k"], F.floor(F.col("t") / 1), ["t", "id"], ["t"],
+                         lambda p, c: (c["t"] - p["t"]) > 120, "s")
+    assert sorted((r.k or "", r.t, r.s) for r in got.collect()) == [("", 1, 1), ("", 2, 1), ("a", 1, 1), ("a", 2, 1)]
