@@ -183,3 +183,11 @@ def duplicate_feed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return (pairs.join(same, ["file_a", "file_b"])
             .filter(F.col("matched") == F.col("distinct_rows"))
             .select("file_a", "file_b", F.col("rows").cast("long")))
+
+
+def feed_b_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feed B rows the warehouse cannot store (no read time or no plate), with the reason."""
+    rows = loading.feed_b_quarantine(conform_b(read_table(spark, data_dir, "feed_b_raw")))
+    reason = (F.when(F.col("horodatage_lecture").isNull() & F.col("plaque").isNull(), F.lit("no time and no plate"))
+              .when(F.col("horodatage_lecture").isNull(), F.lit("no time")).otherwise(F.lit("no plate")))
+    return rows.select("src_file", "src_line", reason.alias("reason"))
