@@ -107,11 +107,6 @@ def to_degrees(df: DataFrame, x: str, y: str, lon_out: str, lat_out: str, iterat
     return df.drop(xi, eta, xp, ep, taup, tau)
 
 
-def cross_sign(ax: Column, ay: Column, bx: Column, by: Column, px: Column, py: Column) -> Column:
-    """Sign of (b - a) x (p - a): 1 when p is left of a->b, -1 right, 0 on the line."""
-    return F.signum((bx - ax) * (py - ay) - (by - ay) * (px - ax)).cast("int")
-
-
 def interpolate_point(line: Column, fraction: Column) -> Column:
     """Point at ``fraction`` (0-1) of a polyline's length, in the line's own units.
 

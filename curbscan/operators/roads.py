@@ -19,7 +19,6 @@ joined with a shuffle otherwise.
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -218,26 +217,38 @@ def nearest_edge(points: DataFrame, edges: DataFrame, x: str = "x_m", y: str = "
     """``nearest_road`` over prepared metric edges (see ``metric_edges``)."""
     cells_all, fits = level_index(edges, levels)
     df = points.withColumn(out, F.lit(None).cast(ROAD_TYPE))
-    for n, level in enumerate(levels):
-        cells = cells_all.filter(F.col("lvl") == n).drop("lvl")
-        cells = (F.broadcast(cells) if fits[n] else cells).withColumnRenamed("cx", f"_lcx{n}").withColumnRenamed(
-            "cy", f"_lcy{n}")
-        if level.radius is None:
-            kx = ky = F.lit(0).cast("long")
-        else:
-            kx = F.floor(F.col(x) / F.lit(level.cell)).cast("long")
-            ky = F.floor(F.col(y) / F.lit(level.cell)).cast("long")
-        unresolved = F.col(out).isNull() & F.col(x).isNotNull() & F.col(y).isNotNull()
-        df = df.withColumn("_kx", F.when(unresolved, kx)).withColumn("_ky", F.when(unresolved, ky))
-        df = df.join(cells, (F.col("_kx") == F.col(f"_lcx{n}")) & (F.col("_ky") == F.col(f"_lcy{n}")), "left")
-        df = once(df, F.when(F.col("cand").isNotNull(), _best(F.col("cand"), F.col(x), F.col(y))), "_raw")
-        df = df.withColumn("_best", F.col("_raw").withField("d", F.sqrt(F.col("_raw.d2"))))
-        best = F.col("_best")
-        if level.radius is not None:
-            best = F.when(best["d"] <= F.lit(level.radius), best)
-        df = df.withColumn(out, F.coalesce(F.col(out), best)).drop(
-            "_kx", "_ky", f"_lcx{n}", f"_lcy{n}", "cand", "_raw", "_best")
-    return df
+    df = _search_level(df, cells_all, fits, levels, 0, x, y, out)
+    if len(levels) == 1:
+        return df
+    # Nearly every read resolves at the first level; only the rest take the wider levels.
+    df = df.persist()
+    pending = df.filter(F.col(out).isNull())
+    for n in range(1, len(levels)):
+        pending = _search_level(pending, cells_all, fits, levels, n, x, y, out)
+    return df.filter(F.col(out).isNotNull()).unionByName(pending)
+
+
+def _search_level(df: DataFrame, cells_all: DataFrame, fits: list[bool], levels: tuple[Level, ...], n: int,
+                  x: str, y: str, out: str) -> DataFrame:
+    level = levels[n]
+    cells = cells_all.filter(F.col("lvl") == n).drop("lvl")
+    cells = (F.broadcast(cells) if fits[n] else cells).withColumnRenamed("cx", f"_lcx{n}").withColumnRenamed(
+        "cy", f"_lcy{n}")
+    if level.radius is None:
+        kx = ky = F.lit(0).cast("long")
+    else:
+        kx = F.floor(F.col(x) / F.lit(level.cell)).cast("long")
+        ky = F.floor(F.col(y) / F.lit(level.cell)).cast("long")
+    unresolved = F.col(out).isNull() & F.col(x).isNotNull() & F.col(y).isNotNull()
+    df = df.withColumn("_kx", F.when(unresolved, kx)).withColumn("_ky", F.when(unresolved, ky))
+    df = df.join(cells, (F.col("_kx") == F.col(f"_lcx{n}")) & (F.col("_ky") == F.col(f"_lcy{n}")), "left")
+    df = once(df, F.when(F.col("cand").isNotNull(), _best(F.col("cand"), F.col(x), F.col(y))), "_raw")
+    df = df.withColumn("_best", F.col("_raw").withField("d", F.sqrt(F.col("_raw.d2"))))
+    best = F.col("_best")
+    if level.radius is not None:
+        best = F.when(best["d"] <= F.lit(level.radius), best)
+    return df.withColumn(out, F.coalesce(F.col(out), best)).drop(
+        "_kx", "_ky", f"_lcx{n}", f"_lcy{n}", "cand", "_raw", "_best")
 
 
 def read_points(reads: DataFrame) -> DataFrame:
@@ -250,8 +261,3 @@ def reads_near_roads(reads: DataFrame, raw_roads: DataFrame, radius_level: Level
     """Reads within 10 m of their nearest road, with the ``road`` struct."""
     located = nearest_road(read_points(reads), usable_roads(raw_roads), levels=(radius_level,))
     return located.filter(F.col("road").isNotNull())
-
-
-def cells_for(radius: float) -> float:
-    """A cell size suited to a search radius (not smaller than 100 m)."""
-    return max(100.0, math.ceil(radius))

@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbscan import schemas
-from curbscan.functions import geo
 from curbscan.functions import time as tfn
 from curbscan.functions.clean import make_point, point_wkt, round_coordinate, wkt_point_x, wkt_point_y
 from curbscan.operators import laps as lapops

@@ -1,7 +1,6 @@
 """Nearest-road search, positions along roads and mirroring."""
 
 import math
-import os
 
 import numpy as np
 import pytest

@@ -1,9 +1,7 @@
 """Operators checked against brute-force Python on small made-up rows."""
 
-import itertools
 import random
 
-import pytest
 from pyspark.sql import functions as F
 
 from curbscan.operators.hull import monotone_chain, point_hulls
