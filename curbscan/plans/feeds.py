@@ -22,9 +22,20 @@ from curbscan.sources.tables import read_table
 from curbscan.sources.warehouse import VersionedTable, reads_table
 
 
+READS_TABLE_SETTING = "curbscan.reads.path"
+REGISTRY_TABLE_SETTING = "curbscan.registry.path"
+
+
 def warehouse_from(spark: SparkSession, data_dir: str) -> VersionedTable:
-    """A writable reads warehouse holding the delivered reads, partitioned by local date."""
-    table = reads_table(spark, new_work_path(spark, "reads"))
+    """The reads warehouse the writing jobs work on.
+
+    When the session names one in ``curbscan.reads.path`` that table is used
+    (and created from the delivered reads only if it has no version yet);
+    otherwise a fresh table under the shared work folder is created from the
+    delivered reads, partitioned by local date.
+    """
+    path = spark.conf.get(READS_TABLE_SETTING, None) or new_work_path(spark, "reads")
+    table = reads_table(spark, path)
     table.create(read_table(spark, data_dir, "plate_reads"))
     return table
 

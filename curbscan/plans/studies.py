@@ -162,8 +162,9 @@ def register_new_plates(reads: DataFrame, studies: DataFrame, registry: Versione
 def plate_request(spark: SparkSession, data_dir: str) -> DataFrame:
     """Register every request's new plates and export the request files."""
     reads, studies = _inputs(spark, data_dir)
-    registry = registry_table(spark, new_work_path(spark, "registry"))
+    registry = registry_table(spark, spark.conf.get("curbscan.registry.path", None)
+                              or new_work_path(spark, "registry"))
     registry.create(read_table(spark, data_dir, "plate_registry"))
-    base = registry.path
-    return register_new_plates(reads, studies, registry, export_dir=os.path.join(base + "_export"),
-                               staging_dir=base + "_staged_new_rows")
+    run = new_work_path(spark, "plate_request")
+    return register_new_plates(reads, studies, registry, export_dir=os.path.join(run, "request_files"),
+                               staging_dir=os.path.join(run, "new_rows"))

@@ -131,3 +131,14 @@ def test_feed_b_then_feed_a_keeps_ids_unique(spark, tmp_path):
     loading.load_feed_a(a, conform_feed_a(a), table)
     ids = [r.sk_f_lect for r in table.read().collect()]
     assert sorted(ids) == [1, 2]
+
+
+def test_named_warehouse_is_reused_between_runs(spark, sf0001, tmp_path):
+    from curbscan.plans import feeds
+    spark.conf.set(feeds.READS_TABLE_SETTING, str(tmp_path / "warehouse"))
+    try:
+        first = feeds.ingest_feed_a(spark, sf0001).count()
+        again = feeds.ingest_feed_a(spark, sf0001).count()
+    finally:
+        spark.conf.unset(feeds.READS_TABLE_SETTING)
+    assert first > 0 and again == 0
