@@ -187,13 +187,25 @@ UNBOUNDED_LEVELS = (NEAR_LEVEL, Level(400.0, 400.0), Level(10_000.0, 10_000.0),
 
 
 def level_index(edges: DataFrame, levels: tuple[Level, ...]) -> tuple[DataFrame, list[bool]]:
-    """Cell tables of all levels in one persisted table (column ``lvl``), and for
-    each level whether its measured size allows a broadcast."""
-    parts = [cell_index(edges, lv.radius, lv.cell).withColumn("lvl", F.lit(n)) for n, lv in enumerate(levels)]
-    cells = parts[0]
-    for part in parts[1:]:
-        cells = cells.unionByName(part)
-    cells = cells.persist()
+    """Cell tables of all levels in one persisted table (column ``lvl``), built with a
+    single aggregation, and for each level whether its measured size allows a broadcast.
+
+    A level without a radius is one catch-all cell (0, 0) holding every edge.
+    """
+    specs = F.array(*[F.struct(F.lit(n).alias("lvl"), F.lit(lv.radius).cast("double").alias("r"),
+                               F.lit(lv.cell).cast("double").alias("c")) for n, lv in enumerate(levels)])
+    rows = edges.select(_edge_struct().alias("e"), F.least("ax", "bx").alias("x0"), F.greatest("ax", "bx").alias("x1"),
+                        F.least("ay", "by").alias("y0"), F.greatest("ay", "by").alias("y1"))
+    rows = rows.select("*", F.explode(specs).alias("L"))
+
+    def span(lo: str, hi: str):
+        r, c = F.col("L.r"), F.col("L.c")
+        return F.when(r.isNull(), F.array(F.lit(0).cast("long"))).otherwise(
+            F.sequence(F.floor((F.col(lo) - r) / c).cast("long"), F.floor((F.col(hi) + r) / c).cast("long")))
+
+    rows = rows.select("e", F.col("L.lvl").alias("lvl"), F.explode(span("x0", "x1")).alias("cx"), "L", "y0", "y1")
+    rows = rows.select("e", "lvl", "cx", F.explode(span("y0", "y1")).alias("cy"))
+    cells = rows.groupBy("lvl", "cx", "cy").agg(F.collect_list("e").alias("cand")).persist()
     sizes = {r["lvl"]: r["n"] for r in cells.groupBy("lvl").agg(F.sum(F.size("cand")).alias("n")).collect()}
     fits = [(sizes.get(n) or 0) * _BYTES_PER_CELL_EDGE <= BROADCAST_LIMIT_BYTES for n in range(len(levels))]
     return cells, fits
@@ -217,15 +229,11 @@ def nearest_edge(points: DataFrame, edges: DataFrame, x: str = "x_m", y: str = "
     """``nearest_road`` over prepared metric edges (see ``metric_edges``)."""
     cells_all, fits = level_index(edges, levels)
     df = points.withColumn(out, F.lit(None).cast(ROAD_TYPE))
-    df = _search_level(df, cells_all, fits, levels, 0, x, y, out)
-    if len(levels) == 1:
-        return df
-    # Nearly every read resolves at the first level; only the rest take the wider levels.
-    df = df.persist()
-    pending = df.filter(F.col(out).isNull())
-    for n in range(1, len(levels)):
-        pending = _search_level(pending, cells_all, fits, levels, n, x, y, out)
-    return df.filter(F.col(out).isNotNull()).unionByName(pending)
+    # A read resolved at one level passes NULL keys to the later ones, so only
+    # unresolved reads probe the wider levels.
+    for n in range(len(levels)):
+        df = _search_level(df, cells_all, fits, levels, n, x, y, out)
+    return df
 
 
 def _search_level(df: DataFrame, cells_all: DataFrame, fits: list[bool], levels: tuple[Level, ...], n: int,

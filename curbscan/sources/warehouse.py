@@ -17,6 +17,8 @@ from __future__ import annotations
 
 import json
 import os
+import time
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -91,17 +93,20 @@ class VersionedTable:
 
     # -- small state kept beside the data ------------------------------------
     def read_state(self, name: str) -> dict | None:
-        """A JSON state record of the current version (None when absent).
+        """The newest JSON state record ``name`` of the current version (None when absent).
 
-        Files under ``_state`` start with an underscore, so Parquet readers skip them.
+        Records are never rewritten: each update adds a file named by its time,
+        and the folder ``_state`` starts with an underscore, so Parquet readers skip it.
         """
-        path = os.path.join(self.location(), "_state", f"{name}.json")
-        if not fs.exists(self.spark, path):
+        folder = os.path.join(self.location(), "_state")
+        records = [f for f in fs.list_files(self.spark, folder) if f.startswith(name + "-") and f.endswith(".json")]
+        if not records:
             return None
-        return json.loads(fs.read_text(self.spark, path))
+        return json.loads(fs.read_text(self.spark, os.path.join(folder, records[-1])))
 
     def write_state(self, name: str, record: dict) -> None:
-        fs.write_text(self.spark, os.path.join(self.location(), "_state", f"{name}.json"), json.dumps(record))
+        stamp = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+        fs.write_text(self.spark, os.path.join(self.location(), "_state", f"{name}-{stamp}.json"), json.dumps(record))
 
     def replace_partitions(self, staged_path: str) -> None:
         """Overwrite, in the current version, exactly the partitions present at ``staged_path``."""

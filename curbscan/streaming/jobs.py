@@ -10,6 +10,7 @@ replayed after a failure rewrites the same version instead of adding rows.
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -27,21 +28,38 @@ from curbscan.sources.warehouse import VersionedTable
 LANDED_FEED_A = T.StructType([*schemas.LANDED, *schemas.FEED_A_CSV.fields])
 
 
+def committed(spark: SparkSession, out_dir: str) -> dict[int, str]:
+    """Committed batch folders ``b<batch id>-<attempt>`` of a sink: batch id -> path."""
+    found: dict[int, str] = {}
+    for d in fs.list_dirs(spark, out_dir):
+        if d.startswith("b") and fs.exists(spark, os.path.join(out_dir, d, "_SUCCESS")):
+            found.setdefault(int(d[1:].split("-")[0]), os.path.join(out_dir, d))
+    return found
+
+
+def write_batch_once(spark: SparkSession, batch: DataFrame, out_dir: str, batch_id: int) -> None:
+    """Write a micro-batch's output unless that batch already committed.
+
+    Every attempt writes a folder of its own, so a replayed batch never
+    touches what an earlier, interrupted attempt left behind.
+    """
+    if batch_id not in committed(spark, out_dir):
+        batch.write.mode("errorifexists").parquet(os.path.join(out_dir, f"b{batch_id:09d}-{uuid.uuid4().hex[:8]}"))
+
+
 def _snapshot_writer(spark: SparkSession, out_dir: str):
-    """foreachBatch sink that stores each batch's complete result as version ``b<batch id>``."""
+    """foreachBatch sink that stores each batch's complete result once."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        target = os.path.join(out_dir, f"b{batch_id:09d}")
-        if not fs.exists(spark, os.path.join(target, "_SUCCESS")):
-            batch.write.mode("overwrite").parquet(target)
+        write_batch_once(spark, batch, out_dir, batch_id)
     return write
 
 
 def latest_snapshot(spark: SparkSession, out_dir: str, schema: T.StructType) -> DataFrame:
     """The newest committed snapshot written by a snapshot sink (empty if none)."""
-    done = [d for d in fs.list_dirs(spark, out_dir) if fs.exists(spark, os.path.join(out_dir, d, "_SUCCESS"))]
+    done = committed(spark, out_dir)
     if not done:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(os.path.join(out_dir, done[-1]))
+    return spark.read.schema(schema).parquet(done[max(done)])
 
 
 def _run(query) -> None:
@@ -94,21 +112,19 @@ def new_plate_alerts(spark: SparkSession, stream: DataFrame, registry: DataFrame
 
     def write(batch: DataFrame, batch_id: int) -> None:
         _snapshot_writer(spark, counts_dir)(batch.select("plaque", "reads"), batch_id)
-        target = os.path.join(alerts_dir, f"b{batch_id:09d}")
-        if not fs.exists(spark, os.path.join(target, "_SUCCESS")):
-            logged = [os.path.join(alerts_dir, d) for d in fs.list_dirs(spark, alerts_dir)
-                      if d < f"b{batch_id:09d}" and fs.exists(spark, os.path.join(alerts_dir, d, "_SUCCESS"))]
+        logged_batches = committed(spark, alerts_dir)
+        if batch_id not in logged_batches:
+            logged = [p for b, p in logged_batches.items() if b < batch_id]
             fresh = batch.select("plaque", F.col("first.sk_f_lect").alias("first_id"),
                                  F.col("first.sk_d_vehicule").alias("sk_d_vehicule"),
                                  F.col("first.horodatage_lecture").alias("first_seen"))
             if logged:
                 fresh = fresh.join(spark.read.schema(ALERT_SCHEMA).parquet(*logged).select("plaque"), "plaque", "left_anti")
-            fresh.write.mode("overwrite").parquet(target)
+            write_batch_once(spark, fresh, alerts_dir, batch_id)
 
     _run(state.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
          .foreachBatch(write).trigger(availableNow=True).start())
-    done = [os.path.join(alerts_dir, d) for d in fs.list_dirs(spark, alerts_dir)
-            if fs.exists(spark, os.path.join(alerts_dir, d, "_SUCCESS"))]
+    done = list(committed(spark, alerts_dir).values())
     alerts = spark.read.schema(ALERT_SCHEMA).parquet(*done) if done else spark.createDataFrame([], ALERT_SCHEMA)
     counts = latest_snapshot(spark, counts_dir, T.StructType([T.StructField("plaque", T.StringType()),
                                                               T.StructField("reads", T.LongType())]))
@@ -132,14 +148,11 @@ def hourly_counts_with_watermark(spark: SparkSession, landed_dir: str, out_dir:
         F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "reads")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        target = os.path.join(out_dir, f"b{batch_id:09d}")
-        if not fs.exists(spark, os.path.join(target, "_SUCCESS")):
-            batch.write.mode("overwrite").parquet(target)
+        write_batch_once(spark, batch, out_dir, batch_id)
 
     _run(hourly.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
          .foreachBatch(write).trigger(availableNow=True).start())
-    done = [os.path.join(out_dir, d) for d in fs.list_dirs(spark, out_dir)
-            if fs.exists(spark, os.path.join(out_dir, d, "_SUCCESS"))]
+    done = list(committed(spark, out_dir).values())
     schema = "window_start timestamp, window_end timestamp, reads long"
     return spark.read.schema(schema).parquet(*done) if done else spark.createDataFrame([], schema)
 
