@@ -83,11 +83,43 @@ def required_nulls(df: DataFrame) -> DataFrame:
 
 @dataclass
 class LoadResult:
-    """Outcome of a load: ``status`` is 'load', 'nothing new' or 'no input'."""
+    """Outcome of a load: ``status`` is 'load', 'nothing new' or 'no input'.
+
+    ``appended`` holds the stored rows when something was loaded.
+    """
     status: str
     raw_rows: int
     new_rows: int
     first_new_id: int | None
+    appended: DataFrame | None = None
+
+
+def _append_and_record(table: VersionedTable, batch: DataFrame, techno: str, mark_text: str) -> DataFrame | None:
+    """Append ``batch`` and record the feed's new mark and the largest id.
+
+    The batch is persisted so the statistics come from it rather than from
+    another listing of the whole table; it is returned for the caller.
+    """
+    batch = batch.persist()
+    table.append(batch)
+    done = batch.agg(F.max("sk_f_lect").alias("last"), F.date_format(
+        tfn.instant_to_utc_wall(F.max("horodatage_lecture")), "yyyy-MM-dd HH:mm:ss.SSSSSS").alias("mark")).first()
+    if done["last"] is None:
+        return None
+    record_load(table, techno, max(mark_text, done["mark"]), int(done["last"]))
+    return batch
+
+
+def record_initial_state(table: VersionedTable, source: DataFrame, tz: str = LOCAL_TZ) -> None:
+    """Record marks and the largest id of a table just created from ``source``."""
+    row = source.agg(
+        F.max("sk_f_lect").alias("last"),
+        F.max(F.when(F.col("techno") == F.lit(FEED_A_NAME), F.col("horodatage_lecture"))).alias("a"),
+        F.max(F.when(F.col("techno") == F.lit(FEED_B_NAME), F.col("horodatage_lecture"))).alias("b"),
+    ).select("last", *[F.date_format(tfn.instant_to_utc_wall(F.coalesce(F.col(c), default_mark(tz))),
+                                     "yyyy-MM-dd HH:mm:ss.SSSSSS").alias(c) for c in ("a", "b")]).first()
+    table.write_state("load", {"marks": {FEED_A_NAME: row["a"], FEED_B_NAME: row["b"]},
+                               "max_id": int(row["last"] or 0)})
 
 
 class RejectedLoad(ValueError):
@@ -171,12 +203,7 @@ def load_feed_a(raw: DataFrame, conformed: DataFrame, table: VersionedTable, tz:
                          ).first()["rows_with_null"]
     if bad:
         raise RejectedLoad(f"{bad} feed A rows have NULL in a required column")
-    table.append(batch)
-    appended = table.read().filter(F.col("sk_f_lect") > F.lit(base_id)).agg(
-        F.max("sk_f_lect").alias("last"),
-        F.date_format(tfn.instant_to_utc_wall(F.max("horodatage_lecture")), "yyyy-MM-dd HH:mm:ss.SSSSSS").alias("mark"),
-    ).first()
-    record_load(table, FEED_A_NAME, max(mark_text, appended["mark"]), int(appended["last"]))
+    result.appended = _append_and_record(table, batch, FEED_A_NAME, mark_text)
     result.first_new_id = base_id + 1
     return result
 
@@ -193,20 +220,12 @@ def feed_b_quarantine(conformed: DataFrame) -> DataFrame:
     return conformed.filter(F.col("horodatage_lecture").isNull() | F.col("plaque").isNull())
 
 
-def load_feed_b(conformed: DataFrame, table: VersionedTable, quarantine_path: str) -> int | None:
+def load_feed_b(conformed: DataFrame, table: VersionedTable, quarantine_path: str) -> DataFrame | None:
     """Append every storable feed B row to ``table``; quarantine the rest.
 
-    Returns the first new id, or None when nothing was stored. The append
+    Returns the stored rows, or None when nothing was stored. The append
     commits as one job, so a stopped run leaves no partial batch.
     """
     mark_text, base_id = load_state(table, FEED_B_NAME)
     feed_b_quarantine(conformed).write.mode("errorifexists").parquet(quarantine_path)
-    table.append(prepare_feed_b_batch(conformed, base_id))
-    appended = table.read().filter(F.col("sk_f_lect") > F.lit(base_id)).agg(
-        F.max("sk_f_lect").alias("last"),
-        F.date_format(tfn.instant_to_utc_wall(F.max("horodatage_lecture")), "yyyy-MM-dd HH:mm:ss.SSSSSS").alias("mark"),
-    ).first()
-    if appended["last"] is None:
-        return None
-    record_load(table, FEED_B_NAME, max(mark_text, appended["mark"]), int(appended["last"]))
-    return base_id + 1
+    return _append_and_record(table, prepare_feed_b_batch(conformed, base_id), FEED_B_NAME, mark_text)

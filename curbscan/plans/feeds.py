@@ -36,7 +36,10 @@ def warehouse_from(spark: SparkSession, data_dir: str) -> VersionedTable:
     """
     path = spark.conf.get(READS_TABLE_SETTING, None) or new_work_path(spark, "reads")
     table = reads_table(spark, path)
-    table.create(read_table(spark, data_dir, "plate_reads"))
+    if not table.exists():
+        delivered = read_table(spark, data_dir, "plate_reads")
+        table.create(delivered)
+        loading.record_initial_state(table, delivered)
     return table
 
 
@@ -74,19 +77,19 @@ def ingest_feed_a(spark: SparkSession, data_dir: str) -> DataFrame:
     table = warehouse_from(spark, data_dir)
     raw = read_table(spark, data_dir, "feed_a_raw")
     result = loading.load_feed_a(raw, conform_a(raw), table)
-    if result.first_new_id is None:
+    if result.appended is None:
         return spark.createDataFrame([], schemas.READS)
-    return table.read().filter(F.col("sk_f_lect") >= F.lit(result.first_new_id))
+    return result.appended
 
 
 def ingest_feed_b(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load every storable feed B read; rows without time or plate go to quarantine."""
     table = warehouse_from(spark, data_dir)
     conformed = conform_b(read_table(spark, data_dir, "feed_b_raw"))
-    first = loading.load_feed_b(conformed, table, new_work_path(spark, "feed_b_quarantine"))
-    if first is None:
+    stored = loading.load_feed_b(conformed, table, new_work_path(spark, "feed_b_quarantine"))
+    if stored is None:
         return spark.createDataFrame([], schemas.READS)
-    return table.read().filter(F.col("sk_f_lect") >= F.lit(first))
+    return stored
 
 
 def reload_feed(spark: SparkSession, data_dir: str) -> DataFrame:

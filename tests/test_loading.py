@@ -125,7 +125,7 @@ def test_feed_b_then_feed_a_keeps_ids_unique(spark, tmp_path):
                                ("b.csv", 3, t(2024, 1, 1, 9, 5), "L", 45.5, -73.6, None)],
                               "src_file string, src_line int, TIME_SEEN timestamp_ntz, SCAN_SIDE string, "
                               "LATITUDE double, LONGITUDE double, PLATE string")
-    assert loading.load_feed_b(conform_feed_b(b), table, str(tmp_path / "quarantine")) == 1
+    assert [r.sk_f_lect for r in loading.load_feed_b(conform_feed_b(b), table, str(tmp_path / "quarantine")).collect()] == [1]
     assert spark.read.parquet(str(tmp_path / "quarantine")).count() == 1
     a = _raw(spark, [("a.csv", 2, t(2024, 1, 2, 15), "v", "N", 45.5, -73.6, "P1", None)])
     loading.load_feed_a(a, conform_feed_a(a), table)
