@@ -136,37 +136,27 @@ def cell_index(edges: DataFrame, radius: float | None, cell: float | None) -> Da
     return cells.groupBy("cx", "cy").agg(F.collect_list("e").alias("cand"))
 
 
-def _best(cand: Column, px: Column, py: Column) -> Column:
-    """Closest candidate edge: struct(d2, segment, i, t, qx, qy, pos, total, side).
-
-    The caller stores the result in a column of its own before reading its
-    fields, so the candidate scan runs once per row.
-
-    Ordering by (squared distance, segment, edge) sends ties to the lowest
-    segment, then to the first edge along the road. The work is staged in two
-    passes so each quantity is evaluated once per candidate.
-    """
-    def param(e: Column) -> Column:
+def _squared_distances(cand: Column, px: Column, py: Column) -> Column:
+    """Squared distance from (px, py) to every candidate edge, in candidate order."""
+    def d2(e: Column) -> Column:
         rx, ry = px - e["ax"], py - e["ay"]
         t = F.greatest(F.lit(0.0), F.least(F.lit(1.0), (rx * e["dx"] + ry * e["dy"]) * e["inv_l2"]))
-        cross = e["dx"] * ry - e["dy"] * rx
-        return F.struct(e.alias("e"), t.alias("t"), F.signum(cross).cast("int").alias("side"))
+        ex, ey = rx - t * e["dx"], ry - t * e["dy"]
+        return ex * ex + ey * ey
 
-    def closest(s: Column) -> Column:
-        e, t = s["e"], s["t"]
-        qx, qy = e["ax"] + t * e["dx"], e["ay"] + t * e["dy"]
-        return F.struct(F.struct(qx.alias("qx"), qy.alias("qy")).alias("q"), s.alias("s"))
+    return F.transform(cand, d2)
 
-    def score(c: Column) -> Column:
-        q, s = c["q"], c["s"]
-        ex, ey = px - q["qx"], py - q["qy"]
-        e = s["e"]
-        return F.struct((ex * ex + ey * ey).alias("d2"), e["segment"].alias("segment"), e["i"].alias("i"),
-                        s["t"].alias("t"), q["qx"].alias("qx"), q["qy"].alias("qy"),
-                        (e["start"] + s["t"] * e["len"]).alias("pos"), e["total"].alias("total"),
-                        s["side"].alias("side"))
 
-    return F.array_min(F.transform(F.transform(F.transform(cand, param), closest), score))
+def _closest_on(e: Column, px: Column, py: Column) -> Column:
+    """Closest point of edge ``e`` to (px, py): struct in the ``ROAD_TYPE`` layout."""
+    rx, ry = px - e["ax"], py - e["ay"]
+    t = F.greatest(F.lit(0.0), F.least(F.lit(1.0), (rx * e["dx"] + ry * e["dy"]) * e["inv_l2"]))
+    qx, qy = e["ax"] + t * e["dx"], e["ay"] + t * e["dy"]
+    d2 = (px - qx) * (px - qx) + (py - qy) * (py - qy)
+    return F.struct(d2.alias("d2"), e["segment"].alias("segment"), e["i"].alias("i"), t.alias("t"),
+                    qx.alias("qx"), qy.alias("qy"), (e["start"] + t * e["len"]).alias("pos"),
+                    e["total"].alias("total"), F.signum(e["dx"] * ry - e["dy"] * rx).cast("int").alias("side"),
+                    F.sqrt(d2).alias("d"))
 
 
 ROAD_TYPE = ("struct<d2:double,segment:bigint,i:int,t:double,qx:double,qy:double,pos:double,total:double,"
@@ -205,7 +195,8 @@ def level_index(edges: DataFrame, levels: tuple[Level, ...]) -> tuple[DataFrame,
 
     rows = rows.select("e", F.col("L.lvl").alias("lvl"), F.explode(span("x0", "x1")).alias("cx"), "L", "y0", "y1")
     rows = rows.select("e", "lvl", "cx", F.explode(span("y0", "y1")).alias("cy"))
-    cells = rows.groupBy("lvl", "cx", "cy").agg(F.collect_list("e").alias("cand")).persist()
+    # Candidates sorted by (segment, edge): the first minimum is then the tie-break winner.
+    cells = rows.groupBy("lvl", "cx", "cy").agg(F.array_sort(F.collect_list("e")).alias("cand")).persist()
     sizes = {r["lvl"]: r["n"] for r in cells.groupBy("lvl").agg(F.sum(F.size("cand")).alias("n")).collect()}
     fits = [(sizes.get(n) or 0) * _BYTES_PER_CELL_EDGE <= BROADCAST_LIMIT_BYTES for n in range(len(levels))]
     return cells, fits
@@ -250,18 +241,33 @@ def _search_level(df: DataFrame, cells_all: DataFrame, fits: list[bool], levels:
     unresolved = F.col(out).isNull() & F.col(x).isNotNull() & F.col(y).isNotNull()
     df = df.withColumn("_kx", F.when(unresolved, kx)).withColumn("_ky", F.when(unresolved, ky))
     df = df.join(cells, (F.col("_kx") == F.col(f"_lcx{n}")) & (F.col("_ky") == F.col(f"_lcy{n}")), "left")
-    df = once(df, F.when(F.col("cand").isNotNull(), _best(F.col("cand"), F.col(x), F.col(y))), "_raw")
-    df = df.withColumn("_best", F.col("_raw").withField("d", F.sqrt(F.col("_raw.d2"))))
+    # Only squared distances are computed per candidate; the chosen edge (first
+    # minimum, so ties go to the lowest segment and edge) is then described once.
+    df = once(df, F.when(F.col("cand").isNotNull(), _squared_distances(F.col("cand"), F.col(x), F.col(y))), "_d2s")
+    df = df.withColumn("_k", F.array_position(F.col("_d2s"), F.array_min(F.col("_d2s"))))
+    df = once(df, F.when(F.col("_k") > 0, F.element_at(F.col("cand"), F.col("_k").cast("int"))), "_e")
+    df = df.withColumn("_best", F.when(F.col("_e").isNotNull(), _closest_on(F.col("_e"), F.col(x), F.col(y))))
     best = F.col("_best")
     if level.radius is not None:
         best = F.when(best["d"] <= F.lit(level.radius), best)
     return df.withColumn(out, F.coalesce(F.col(out), best)).drop(
-        "_kx", "_ky", f"_lcx{n}", f"_lcy{n}", "cand", "_raw", "_best")
+        "_kx", "_ky", f"_lcx{n}", f"_lcy{n}", "cand", "_d2s", "_k", "_e", "_best")
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Give CPU-heavy per-row work at least one partition per core.
+
+    A small input can arrive as a couple of file splits; it is then spread
+    round-robin over the cluster's parallelism. Inputs that already have
+    enough partitions (any large table) are left as they are, with no shuffle.
+    """
+    want = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(want) if df.rdd.getNumPartitions() < want else df
 
 
 def read_points(reads: DataFrame) -> DataFrame:
     """Reads with a usable position (latitude not 0) and their metric coordinates."""
-    usable = reads.filter(F.col("latitude") != 0)
+    usable = spread(reads.filter(F.col("latitude") != 0))
     return geo.to_metres(usable, "longitude", "latitude", "x_m", "y_m")
 
 
