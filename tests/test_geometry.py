@@ -111,3 +111,23 @@ def test_geojson_roads(spark, tmp_path):
     rows = sorted(read_road_features(spark, str(tmp_path / "roads.geojson")).collect(), key=lambda r: r.ID_TRC)
     assert [(p.x, p.y) for p in rows[0].geometry] == [(-73.6, 45.5), (-73.59, 45.51)]
     assert rows[1].geometry is None and rows[1].NOM_VOIE == "Rue B"
+
+
+def test_study_area_hull_matches_python(spark, sf0001):
+    import datetime as dt
+    from zoneinfo import ZoneInfo
+
+    from curbscan.operators.hull import monotone_chain
+    zone = ZoneInfo("America/Montreal")
+    reads = read_table(spark, sf0001, "plate_reads").select(
+        "latitude", "geom_point", F.unix_micros("horodatage_lecture").alias("us")).collect()
+    got = {(r.sk_d_vehicule, r.swap_after): r for r in road_jobs.study_area_hull(spark, sf0001).collect()}
+    for w in read_table(spark, sf0001, "side_swaps").collect():
+        pts = set()
+        for r in reads:
+            local = dt.datetime.fromtimestamp(r.us / 1e6, dt.timezone.utc).astimezone(zone).replace(tzinfo=None)
+            if float(r.latitude) != 0 and w.swap_after < local <= w.swap_before:
+                pts.add((round(r.geom_point.x * 1e10), round(r.geom_point.y * 1e10)))
+        row = got[(w.sk_d_vehicule, w.swap_after)]
+        assert row.points == len(pts)
+        assert [(round(p.x * 1e10), round(p.y * 1e10)) for p in row.hull] == monotone_chain(list(pts))
