@@ -19,3 +19,67 @@ def test_gap_over_threshold_starts_a_lap(spark):
     assert summary == {("v", 5, 1): (2, 1), ("v", 5, 2): (1, 0), ("w", 5, 1): (1, 0), ("v", 6, 1): (1, 0)}
     ids = {r.sk_f_lect: (r.id_tour, r.horodatage_tour) for r in lapops.lap_reads(laps).collect()}
     assert ids[2][0] == ids[1][0] == 1 and ids[3][0] == 3
+
+
+def _python_laps(near, reads):
+    by_key = {}
+    for r in near:
+        rd = reads[r.sk_f_lect]
+        by_key.setdefault((rd.sk_d_vehicule, r.segment), []).append((rd.us, r.sk_f_lect))
+    tours = {}
+    for key, rows in by_key.items():
+        tour, prev = 0, None
+        for us, sk in sorted(rows):
+            tour += prev is None or us - prev > 120_000_000
+            prev = us
+            tours[sk] = (key, tour)
+    return tours
+
+
+def test_laps_direction_and_stays_match_python(spark, sf0001):
+    from pyspark.sql import functions as F
+
+    from curbscan.operators.roads import reads_near_roads
+    from curbscan.plans import roads as jobs
+    from curbscan.sources.tables import read_table
+    reads = {r.sk_f_lect: r for r in read_table(spark, sf0001, "plate_reads").select(
+        "sk_f_lect", "sk_d_vehicule", "plaque", F.unix_micros("horodatage_lecture").alias("us")).collect()}
+    near = reads_near_roads(read_table(spark, sf0001, "plate_reads"), read_table(spark, sf0001, "road_segments"))
+    near = near.select("sk_f_lect", F.col("road.segment").alias("segment"), F.col("road.pos").alias("pos")).collect()
+    want = _python_laps(near, reads)
+    got = {r.sk_f_lect: ((r.sk_d_vehicule, r.segment), r.tour) for r in jobs.segment_laps(spark, sf0001).collect()}
+    assert got == want
+    pos = {r.sk_f_lect: r.pos for r in near}
+    laps = {}
+    for sk, (key, tour) in want.items():
+        laps.setdefault((*key, tour), []).append((reads[sk].us, sk))
+    direction = {}
+    for lap, rows in laps.items():
+        rows.sort()
+        d = pos[rows[-1][1]] - pos[rows[0][1]]
+        direction[lap] = (len(rows), (d > 0) - (d < 0))
+    got_dir = {(r.sk_d_vehicule, r.segment, r.tour): (r.reads, r.direction) for r in jobs.lap_direction(spark, sf0001).collect()}
+    assert got_dir == direction
+    # Stays: per segment, laps ordered by (first read time, vehicle, tour); runs of laps holding the plate.
+    by_segment = {}
+    for (veh, seg, tour), rows in laps.items():
+        plates = {reads[sk].plaque for _, sk in rows} - {"NULL"}
+        by_segment.setdefault(seg, []).append((min(us for us, _ in rows), veh, tour, plates))
+    stays = set()
+    for seg, ls in by_segment.items():
+        ls.sort()
+        open_runs = {}
+        for k, (start, _, _, plates) in enumerate(ls):
+            for p in plates:
+                run = open_runs.get(p)
+                if run and run[2] == k - 1:
+                    open_runs[p] = (run[0], start, k, run[3] + 1)
+                else:
+                    if run:
+                        stays.add((seg, p, run[0], run[1], run[3]))
+                    open_runs[p] = (start, start, k, 1)
+        for p, run in open_runs.items():
+            stays.add((seg, p, run[0], run[1], run[3]))
+    got_stays = {(r.segment, r.plaque, r.fs, r.ls, r.laps) for r in jobs.plate_stays_on_segment(spark, sf0001).select(
+        "segment", "plaque", F.unix_micros("first_seen").alias("fs"), F.unix_micros("last_seen").alias("ls"), "laps").collect()}
+    assert got_stays == stays
