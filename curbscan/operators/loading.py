@@ -56,14 +56,25 @@ def max_id(df: DataFrame, column: str) -> int:
 def number_day_runs(rows: DataFrame, index_col: str | None = None) -> DataFrame:
     """``no_jour_lecture``: runs of equal ``date_lecture`` in (src_file, src_line) order, from 1.
 
-    Each file is numbered on its own and files are stitched from a
-    one-row-per-file summary, so no task ever holds more than one file.
+    Each file is numbered on its own; files are stitched within groups
+    sharing the first ten characters of their path (the delivery date) and
+    those groups are then stitched in order, so no task holds more than one
+    file's rows or one group's file summaries.
     """
     return ordered_groups(
         rows, keys=[], bucket=F.col("src_file"), order=["src_file", "src_line"],
         carry=["date_lecture"],
         starts=lambda prev, cur: ~prev["date_lecture"].eqNullSafe(cur["date_lecture"]),
-        group_col="no_jour_lecture", index_col=index_col)
+        group_col="no_jour_lecture", index_col=index_col, coarse=path_prefix)
+
+
+def path_prefix(src_file):
+    """The first ten characters of a delivered file path.
+
+    A fixed-length prefix never contradicts the order of the full text, so it
+    can group files for stitching; a prefix up to a separator could.
+    """
+    return F.substring(src_file, 1, 10)
 
 
 def with_load_ids(rows: DataFrame, base_id: int, index_col: str = "_load_index") -> DataFrame:

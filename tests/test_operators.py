@@ -111,3 +111,22 @@ def test_null_keys_form_their_own_group(spark):
     got = ordered_groups(df, ["k"], F.floor(F.col("t") / 1), ["t", "id"], ["t"],
                          lambda p, c: (c["t"] - p["t"]) > 120, "s")
     assert sorted((r.k or "", r.t, r.s) for r in got.collect()) == [("", 1, 1), ("", 2, 1), ("a", 1, 1), ("a", 2, 1)]
+
+
+def test_two_level_stitch_equals_one_level(spark):
+    rng = random.Random(21)
+    rows = []
+    for g in range(4):
+        for f in range(rng.randint(1, 5)):
+            for line in range(2, 2 + rng.randint(0, 12)):
+                rows.append((f"2024-0{g + 1}-01/f{f}.csv", line, rng.choice(["a", "b"])))
+    rows += [("top.csv", 2, "a"), ("top.csv", 3, "b")]
+    df = spark.createDataFrame(rows, "src_file string, src_line int, d string")
+    args = dict(keys=[], bucket=F.col("src_file"), order=["src_file", "src_line"], carry=["d"],
+                starts=lambda p, c: ~p["d"].eqNullSafe(c["d"]), group_col="run", index_col="idx")
+    one = sorted((r.src_file, r.src_line, r.run, r.idx) for r in ordered_groups(df, **args).collect())
+    two = sorted((r.src_file, r.src_line, r.run, r.idx) for r in ordered_groups(
+        df, coarse=lambda b: F.substring(b, 1, 10), **args).collect())
+    assert one == two
+    ordered = sorted(rows)
+    assert [x[2] for x in one] == _runs([d for *_, d in ordered])
