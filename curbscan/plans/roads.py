@@ -290,6 +290,6 @@ def road_records_from_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     pages = read_table(spark, data_dir, "open_data_pages")
     parsed = open_data.parse_pages(pages)
     open_data.unreadable_pages(parsed).write.mode("errorifexists").parquet(new_work_path(spark, "pages_quarantine"))
-    for r in open_data.failed_fetches(parsed).collect():
+    for r in open_data.failed_fetches(parsed).limit(1000).collect():
         log.warning("fetch %s of page %s failed (%s): %s", r["fetch_id"], r["page_offset"], r["http_status"], r["message"])
     return open_data.road_records(pages)
