@@ -1,5 +1,5 @@
 -- Reads without repeated copies, keeping the smallest id of each group.
-SELECT * EXCLUDE (rn) FROM (
+SELECT * EXCLUDE (rn) REPLACE (timezone('UTC', horodatage_lecture) AS horodatage_lecture) FROM (
   SELECT *, row_number() OVER (
     PARTITION BY sk_d_vehicule, no_techno, horodatage_lecture, date_lecture, heure_lecture, latitude,
                  longitude, geom_point, plaque, techno, no_place_derivee, no_troncon_derive, ind_infraction,

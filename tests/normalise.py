@@ -12,11 +12,12 @@ from pyspark.sql import types as T
 
 
 def spark_rows(df: DataFrame) -> list[tuple]:
-    """Rows with instants as epoch microseconds (session time zone plays no part)."""
+    """Rows with instants as naive UTC wall times (session time zone plays no part)."""
+    from curbscan.functions.time import instant_to_utc_wall
     cols = []
     for f in df.schema.fields:
         if isinstance(f.dataType, T.TimestampType):
-            cols.append(F.unix_micros(F.col(f.name)).alias(f.name))
+            cols.append(instant_to_utc_wall(F.col(f.name)).alias(f.name))
         else:
             cols.append(F.col(f.name))
     return [tuple(value(v) for v in r) for r in df.select(*cols).collect()]
@@ -30,7 +31,7 @@ def value(v):
     if v is None:
         return None
     if isinstance(v, dt.datetime) and v.tzinfo is not None:
-        return int(round(v.timestamp() * 1_000_000))
+        return v.astimezone(dt.timezone.utc).replace(tzinfo=None)
     if isinstance(v, decimal.Decimal):
         return round(float(v), 9)
     if isinstance(v, float):
