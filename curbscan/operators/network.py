@@ -57,7 +57,10 @@ def connected_components(nodes: DataFrame, links: DataFrame, max_rounds: int = 1
     edges = edges.checkpoint()
     for _ in range(max_rounds):
         nxt = _small_star(_large_star(edges)).checkpoint()
-        changed = nxt.exceptAll(edges).limit(1).count() + edges.exceptAll(nxt).limit(1).count()
+        # Both edge sets are distinct, so they are equal when a full outer join
+        # leaves no edge unmatched on either side.
+        diff = nxt.withColumn("_a", F.lit(1)).join(edges.withColumn("_b", F.lit(1)), ["u", "v"], "full_outer")
+        changed = diff.filter(F.col("_a").isNull() | F.col("_b").isNull()).limit(1).count()
         edges = nxt
         if not changed:
             break

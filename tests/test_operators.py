@@ -130,3 +130,23 @@ def test_two_level_stitch_equals_one_level(spark):
     assert one == two
     ordered = sorted(rows)
     assert [x[2] for x in one] == _runs([d for *_, d in ordered])
+
+
+def test_road_components_match_union_find_on_delivered_roads(spark, sf001):
+    from curbscan.plans import roads as jobs
+    links = [(r.segment_a, r.segment_b) for r in jobs.road_connectivity(spark, sf001).collect()]
+    got = {r.segment: (r.component, r.size) for r in jobs.road_network_components(spark, sf001).collect()}
+    parent = {n: n for n in got}
+
+    def find(n):
+        while parent[n] != n:
+            n = parent[n]
+        return n
+
+    for a, b in links:
+        ra, rb = find(a), find(b)
+        parent[max(ra, rb)] = min(ra, rb)
+    sizes = {}
+    for n in got:
+        sizes[find(n)] = sizes.get(find(n), 0) + 1
+    assert got == {n: (find(n), sizes[find(n)]) for n in got}
