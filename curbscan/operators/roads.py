@@ -96,12 +96,12 @@ def metric_edges(roads: DataFrame) -> DataFrame:
 _EDGE_FIELDS = ["segment", "i", "ax", "ay", "dx", "dy", "inv_l2", "len", "start", "total"]
 
 
-def _edge_struct() -> Column:
+def _edge_struct(extra: tuple[str, ...] = ()) -> Column:
     dx, dy = F.col("bx") - F.col("ax"), F.col("by") - F.col("ay")
     l2 = dx * dx + dy * dy
     inv = F.when(l2 > 0, F.lit(1.0) / F.when(l2 > 0, l2)).otherwise(F.lit(0.0))
     return F.struct(F.col("segment"), F.col("i"), F.col("ax"), F.col("ay"), dx.alias("dx"), dy.alias("dy"),
-                    inv.alias("inv_l2"), F.col("len"), F.col("start"), F.col("total"))
+                    inv.alias("inv_l2"), F.col("len"), F.col("start"), F.col("total"), *[F.col(c) for c in extra])
 
 
 def once(df: DataFrame, expr: Column, name: str) -> DataFrame:
@@ -114,12 +114,14 @@ def once(df: DataFrame, expr: Column, name: str) -> DataFrame:
     return df.select("*", F.explode_outer(F.array(expr)).alias(name))
 
 
-def cell_index(edges: DataFrame, radius: float | None, cell: float | None) -> DataFrame:
+def cell_index(edges: DataFrame, radius: float | None, cell: float | None,
+               extra: tuple[str, ...] = ()) -> DataFrame:
     """Cell table (cx, cy, cand) where ``cand`` lists the edges within ``radius`` reach.
 
-    ``radius`` None builds one catch-all cell holding every edge.
+    ``radius`` None builds one catch-all cell holding every edge; ``extra``
+    edge columns travel along in every candidate entry.
     """
-    edge = _edge_struct()
+    edge = _edge_struct(extra)
     if radius is None:
         return edges.groupBy().agg(F.collect_list(edge).alias("cand")).select(
             F.lit(0).cast("long").alias("cx"), F.lit(0).cast("long").alias("cy"), "cand")
