@@ -54,3 +54,23 @@ def test_stage_roads_stops_on_conflicting_rows(spark, data_root):
 def test_stage_roads_one_row_per_segment(spark, sf001):
     rows = jobs.stage_roads(spark, sf001).collect()
     assert len(rows) == len({r.segment for r in rows}) and all(r.geometry is not None for r in rows)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_duplicate_feed_files_match_python(spark, data_root, scale):
+    from collections import Counter
+
+    from curbscan.plans import feeds
+    from curbscan.sources.tables import read_table
+    folder = os.path.join(data_root, scale)
+    raw = read_table(spark, folder, "feed_a_raw")
+    content = [c for c in raw.columns if c not in ("src_file", "src_line")]
+    files = {}
+    for r in raw.collect():
+        files.setdefault(r.src_file, Counter())[tuple(r[c] for c in content)] += 1
+    names = sorted(files)
+    want = {(a, b, sum(files[a].values())) for i, a in enumerate(names) for b in names[i + 1:] if files[a] == files[b]}
+    got = {(r.file_a, r.file_b, r.rows) for r in feeds.duplicate_feed_files(spark, folder).collect()}
+    assert got == want
+    if scale == "sf0.01":
+        assert want
