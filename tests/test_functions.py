@@ -99,3 +99,29 @@ def test_projection_and_inverse(spark, lon, lat, e, n):
     r = df.first()
     assert abs(r.x - e) < 0.001 and abs(r.y - n) < 0.001
     assert abs(r.lon2 - lon) < 1e-9 and abs(r.lat2 - lat) < 1e-9
+
+
+def test_conform_feed_a_matches_python(spark, sf001):
+    from zoneinfo import ZoneInfo
+
+    from curbscan.plans import feeds
+    from curbscan.sources.tables import read_table
+    zone = ZoneInfo("America/Montreal")
+    step = decimal.Decimal("1e-10")
+
+    def rnd(v):
+        return None if v is None else decimal.Decimal(repr(v)).quantize(step, rounding=decimal.ROUND_HALF_EVEN)
+
+    want = {}
+    for r in read_table(spark, sf001, "feed_a_raw").collect():
+        local = None if r.TimestampUtc is None else r.TimestampUtc.replace(tzinfo=dt.timezone.utc).astimezone(zone)
+        want[(r.src_file, r.src_line)] = (
+            r.PatrollerId if r.PatrollerId is not None else "0",
+            None if local is None else local.date(), None if local is None else local.hour,
+            rnd(r.Latitude), rnd(r.Longitude),
+            r.LicensePlate[:15] if r.LicensePlate is not None else "NULL",
+            1 if r.Infraction == "O" else 0, r.LicensePlateState)
+    got = {(r.src_file, r.src_line): (r.sk_d_vehicule, r.date_lecture, r.heure_lecture, r.latitude, r.longitude,
+                                      r.plaque, r.ind_infraction, r.province_plaque)
+           for r in feeds.conform_feed_a(spark, sf001).collect()}
+    assert got == want
