@@ -125,3 +125,27 @@ def test_conform_feed_a_matches_python(spark, sf001):
                                       r.plaque, r.ind_infraction, r.province_plaque)
            for r in feeds.conform_feed_a(spark, sf001).collect()}
     assert got == want
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_conform_feed_b_matches_python(spark, data_root, scale):
+    import os
+    from zoneinfo import ZoneInfo
+
+    from curbscan.plans import feeds
+    from curbscan.sources.tables import read_table
+    folder = os.path.join(data_root, scale)
+    zone = ZoneInfo("America/Montreal")
+    want = {}
+    for r in read_table(spark, folder, "feed_b_raw").collect():
+        t = r.TIME_SEEN
+        instant = None if t is None else int(t.replace(tzinfo=zone, fold=0).timestamp() * 1_000_000)
+        side = 1 if r.SCAN_SIDE == "R" else -1 if r.SCAN_SIDE == "L" else 0
+        want[(r.src_file, r.src_line)] = (instant, None if t is None else t.date(), None if t is None else t.hour,
+                                          side, r.PLATE)
+    out = feeds.conform_feed_b(spark, folder).select(
+        "src_file", "src_line", F.unix_micros("horodatage_lecture").alias("us"), "date_lecture", "heure_lecture",
+        "cote_lecture", "plaque")
+    got = {(r.src_file, r.src_line): (r.us, r.date_lecture, r.heure_lecture, r.cote_lecture, r.plaque)
+           for r in out.collect()}
+    assert got == want
