@@ -131,3 +131,24 @@ def test_study_area_hull_matches_python(spark, sf0001):
         row = got[(w.sk_d_vehicule, w.swap_after)]
         assert row.points == len(pts)
         assert [(round(p.x * 1e10), round(p.y * 1e10)) for p in row.hull] == monotone_chain(list(pts))
+
+
+def test_road_side_matches_brute_force(spark, sf0001):
+    from curbscan.operators.roads import NEAR_LEVEL, nearest_road
+    edges = metric_edges(usable_roads(read_table(spark, sf0001, "road_segments"))).toPandas()
+    pts = read_points(read_table(spark, sf0001, "plate_reads"))
+    got = {r.sk_f_lect: (r.road.segment, r.road.i, r.road.side) for r in nearest_road(
+        pts, usable_roads(read_table(spark, sf0001, "road_segments")), levels=(NEAR_LEVEL,)).collect()
+        if r.road is not None}
+    ax, ay = edges["ax"].to_numpy(), edges["ay"].to_numpy()
+    dx, dy = edges["bx"].to_numpy() - ax, edges["by"].to_numpy() - ay
+    l2 = dx * dx + dy * dy
+    for r in pts.select("sk_f_lect", "x_m", "y_m").collect():
+        if r.sk_f_lect not in got:
+            continue
+        px, py = r.x_m, r.y_m
+        t = np.where(l2 > 0, np.clip(((px - ax) * dx + (py - ay) * dy) / np.where(l2 > 0, l2, 1), 0, 1), 0)
+        d2 = (px - ax - t * dx) ** 2 + (py - ay - t * dy) ** 2
+        k = min(range(len(d2)), key=lambda j: (d2[j], edges["segment"][j], edges["i"][j]))
+        side = int(np.sign(dx[k] * (py - ay[k]) - dy[k] * (px - ax[k])))
+        assert got[r.sk_f_lect] == (int(edges["segment"][k]), int(edges["i"][k]), side)
