@@ -142,3 +142,24 @@ def test_named_warehouse_is_reused_between_runs(spark, sf0001, tmp_path):
     finally:
         spark.conf.unset(feeds.READS_TABLE_SETTING)
     assert first > 0 and again == 0
+
+
+def test_plate_request_on_delivered_tables(spark, sf001, tmp_path):
+    from curbscan.plans import studies as jobs
+    from curbscan.sources.tables import read_table
+    spark.conf.set("curbscan.registry.path", str(tmp_path / "registry"))
+    try:
+        first = jobs.plate_request(spark, sf001).collect()
+        again = jobs.plate_request(spark, sf001).collect()
+    finally:
+        spark.conf.unset("curbscan.registry.path")
+    new = jobs.new_study_plates(spark, sf001).collect()
+    want = {}
+    for r in new:
+        key = (r.id_projet, r.plaque)
+        want[key] = min(want.get(key, r.no_demande), r.no_demande)
+    assert {(r.id_projet, r.plaque): r.no_demande for r in first} == want
+    top = max(r.id_plaque for r in read_table(spark, sf001, "plate_registry").collect())
+    ids = [r.id_plaque for r in first]
+    assert len(set(ids)) == len(ids) and min(ids) > top
+    assert again == []
