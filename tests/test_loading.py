@@ -163,3 +163,19 @@ def test_plate_request_on_delivered_tables(spark, sf001, tmp_path):
     ids = [r.id_plaque for r in first]
     assert len(set(ids)) == len(ids) and min(ids) > top
     assert again == []
+
+
+def test_reload_replaces_only_feed_a(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from curbscan.plans import feeds
+    from curbscan.sources.tables import read_table
+    out = feeds.reload_feed(spark, sf001)
+    before = read_table(spark, sf001, "plate_reads")
+    raw = read_table(spark, sf001, "feed_a_raw").filter(F.col("TimestampUtc").isNotNull())
+    rows = out.collect()
+    others = sorted(tuple(r) for r in out.filter(F.col("techno") != "feed_a").collect())
+    assert others == sorted(tuple(r) for r in before.filter(F.col("techno") != "feed_a").collect())
+    assert sum(1 for r in rows if r.techno == "feed_a") == raw.count()
+    ids = [r.sk_f_lect for r in rows]
+    assert len(set(ids)) == len(ids)
