@@ -83,3 +83,34 @@ def test_laps_direction_and_stays_match_python(spark, sf0001):
     got_stays = {(r.segment, r.plaque, r.fs, r.ls, r.laps) for r in jobs.plate_stays_on_segment(spark, sf0001).select(
         "segment", "plaque", F.unix_micros("first_seen").alias("fs"), F.unix_micros("last_seen").alias("ls"), "laps").collect()}
     assert got_stays == stays
+
+
+def test_pass_counts_and_occupancy_match_python(spark, sf0001):
+    from pyspark.sql import functions as F
+
+    from curbscan.operators.roads import reads_near_roads
+    from curbscan.plans import roads as jobs
+    from curbscan.sources.tables import read_table
+    table = read_table(spark, sf0001, "plate_reads")
+    reads = {r.sk_f_lect: r for r in table.select(
+        "sk_f_lect", "sk_d_vehicule", "plaque", "date_lecture", F.unix_micros("horodatage_lecture").alias("us")).collect()}
+    near = reads_near_roads(table, read_table(spark, sf0001, "road_segments")).select(
+        "sk_f_lect", F.col("road.segment").alias("segment")).collect()
+    laps = {}
+    for sk, ((veh, seg), tour) in _python_laps(near, reads).items():
+        laps.setdefault((veh, seg, tour), []).append(reads[sk])
+    occupancy, passes = {}, {}
+    for (veh, seg, tour), rows in laps.items():
+        rows.sort(key=lambda r: (r.us, r.sk_f_lect))
+        occupancy[(veh, seg, tour)] = (rows[0].us, len(rows), len({r.plaque for r in rows} - {"NULL"}))
+        p = passes.setdefault((seg, rows[0].date_lecture), [0, 0, set()])
+        p[0] += 1
+        p[1] += len(rows)
+        p[2].add(veh)
+    got_occ = {(r.sk_d_vehicule, r.segment, r.tour): (r.us, r.reads, r.plates) for r in jobs.segment_lap_occupancy(
+        spark, sf0001).select("sk_d_vehicule", "segment", "tour", F.unix_micros("lap_start").alias("us"), "reads",
+                              "plates").collect()}
+    assert got_occ == occupancy
+    got_pass = {(r.segment, r.date_lecture): (r.laps, r.reads, r.vehicles)
+                for r in jobs.segment_pass_counts(spark, sf0001).collect()}
+    assert got_pass == {k: (v[0], v[1], len(v[2])) for k, v in passes.items()}
