@@ -114,3 +114,40 @@ def test_pass_counts_and_occupancy_match_python(spark, sf0001):
     got_pass = {(r.segment, r.date_lecture): (r.laps, r.reads, r.vehicles)
                 for r in jobs.segment_pass_counts(spark, sf0001).collect()}
     assert got_pass == {k: (v[0], v[1], len(v[2])) for k, v in passes.items()}
+
+
+def test_weekly_right_share_matches_python(spark, sf0001):
+    import datetime as dtm
+
+    from pyspark.sql import functions as F
+
+    from curbscan.operators.roads import reads_near_roads
+    from curbscan.plans import roads as jobs
+    from curbscan.sources.tables import read_table
+    table = read_table(spark, sf0001, "plate_reads")
+    reads = {r.sk_f_lect: r for r in table.select(
+        "sk_f_lect", "sk_d_vehicule", "plaque", "date_lecture", F.unix_micros("horodatage_lecture").alias("us")).collect()}
+    near = reads_near_roads(table, read_table(spark, sf0001, "road_segments")).select(
+        "sk_f_lect", F.col("road.segment").alias("segment"), F.col("road.pos").alias("pos"),
+        F.col("road.side").alias("side")).collect()
+    info = {r.sk_f_lect: r for r in near}
+    laps = {}
+    for sk, ((veh, seg), tour) in _python_laps(near, reads).items():
+        laps.setdefault((veh, seg, tour), []).append(sk)
+    weeks = {}
+    for sks in laps.values():
+        sks.sort(key=lambda s: (reads[s].us, s))
+        d = info[sks[-1]].pos - info[sks[0]].pos
+        direction = (d > 0) - (d < 0)
+        for sk in sks:
+            side = info[sk].side
+            if direction == 0 or side == 0:
+                continue
+            day = reads[sk].date_lecture
+            key = (reads[sk].sk_d_vehicule, day - dtm.timedelta(days=day.weekday()))
+            w = weeks.setdefault(key, [0, 0])
+            w[0] += 1
+            w[1] += side * direction == -1
+    got = {(r.sk_d_vehicule, r.week_start): (r.reads, r.right_reads)
+           for r in jobs.side_share_by_vehicle_week(spark, sf0001).collect()}
+    assert got == {k: tuple(v) for k, v in weeks.items()}
