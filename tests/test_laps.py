@@ -151,3 +151,43 @@ def test_weekly_right_share_matches_python(spark, sf0001):
     got = {(r.sk_d_vehicule, r.week_start): (r.reads, r.right_reads)
            for r in jobs.side_share_by_vehicle_week(spark, sf0001).collect()}
     assert got == {k: tuple(v) for k, v in weeks.items()}
+
+
+def test_swap_window_side_share_matches_python(spark, sf0001):
+    import datetime as dtm
+    from zoneinfo import ZoneInfo
+
+    from pyspark.sql import functions as F
+
+    from curbscan.operators.roads import reads_near_roads
+    from curbscan.plans import roads as jobs
+    from curbscan.sources.tables import read_table
+    zone = ZoneInfo("America/Montreal")
+    table = read_table(spark, sf0001, "plate_reads")
+    reads = {r.sk_f_lect: r for r in table.select(
+        "sk_f_lect", "sk_d_vehicule", "plaque", F.unix_micros("horodatage_lecture").alias("us")).collect()}
+    near = reads_near_roads(table, read_table(spark, sf0001, "road_segments")).select(
+        "sk_f_lect", F.col("road.segment").alias("segment"), F.col("road.pos").alias("pos"),
+        F.col("road.side").alias("side")).collect()
+    info = {r.sk_f_lect: r for r in near}
+    laps = {}
+    for sk, ((veh, seg), tour) in _python_laps(near, reads).items():
+        laps.setdefault((veh, seg, tour), []).append(sk)
+    counted = []
+    for sks in laps.values():
+        sks.sort(key=lambda s: (reads[s].us, s))
+        d = info[sks[-1]].pos - info[sks[0]].pos
+        direction = (d > 0) - (d < 0)
+        for sk in sks:
+            if direction and info[sk].side:
+                local = dtm.datetime.fromtimestamp(reads[sk].us / 1e6, dtm.timezone.utc).astimezone(zone)
+                counted.append((reads[sk].sk_d_vehicule, local.replace(tzinfo=None), info[sk].side * direction == -1))
+    got = {(r.sk_d_vehicule, r.swap_after): r for r in jobs.swap_window_side_share(spark, sf0001).collect()}
+    for w in {(r.sk_d_vehicule, r.swap_after, r.swap_before) for r in read_table(spark, sf0001, "side_swaps").collect()}:
+        mine = [(t, right) for v, t, right in counted if v == w[0]]
+        inside = [right for t, right in mine if w[1] < t < w[2]]
+        outside = [right for t, right in mine if not (w[1] < t < w[2])]
+        row = got[(w[0], w[1])]
+        assert (row.inside_reads, row.outside_reads) == (len(inside), len(outside))
+        for share, flags in ((row.inside_right_share, inside), (row.outside_right_share, outside)):
+            assert (share is None) if not flags else abs(share - sum(flags) / len(flags)) < 1e-12
