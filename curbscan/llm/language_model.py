@@ -36,6 +36,16 @@ SCORED, TRAINED, KEPT_BACK = 0, 1, 2
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
+def planes(values: np.ndarray) -> bytes:
+    """Integers as bytes, the lowest byte of all first, so that unused high bytes compress to nothing."""
+    return values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
+
+
+def from_planes(data: bytes, kind: type) -> np.ndarray:
+    """The integers of type ``kind`` that ``planes`` wrote."""
+    return np.frombuffer(data, np.uint8).reshape(np.dtype(kind).itemsize, -1).T.copy().view(kind).ravel()
+
+
 def ngram_keys(tokens: np.ndarray, keys: np.ndarray, order: int) -> list[np.ndarray]:
     """For n from 1 to ``order``, the 64-bit key of the n-gram that ends at each token.
 
@@ -71,7 +81,7 @@ class TokenBlock:
     def packed(self) -> pd.DataFrame:
         keys = np.fromiter((xxhash.xxh64_intdigest(w) for w in (b"", *self.vocabulary)), np.uint64)
         return pd.DataFrame({"ids": [self.ids], "roles": [self.roles], "lengths": [self.lengths],
-                             "tokens": [np.concatenate(self.tokens).tobytes()], "keys": [keys.tobytes()]})
+                             "tokens": [planes(np.concatenate(self.tokens))], "keys": [keys.tobytes()]})
 
 
 def pack_blocks(batches):
@@ -90,7 +100,7 @@ def pack_blocks(batches):
 def block_grams(block, order: int) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
     """Role and length of a block's texts by token, and the n-gram keys of its tokens."""
     lengths = np.asarray(block.lengths)
-    tokens, keys = np.frombuffer(block.tokens, np.int32), np.frombuffer(block.keys, np.uint64)
+    tokens, keys = from_planes(block.tokens, np.int32), np.frombuffer(block.keys, np.uint64)
     return np.repeat(np.asarray(block.roles), lengths), lengths, ngram_keys(tokens, keys, order)
 
 
@@ -111,41 +121,39 @@ def ask_counts(order: int, parts: int):
                     yield pd.DataFrame({
                         "n": n, "part": [p for p, _, _ in rows], "block": block.block,
                         # Neighbours in order differ little, so their differences compress well.
-                        "keys": [np.diff(distinct[a:b], prepend=np.uint64(0)).view(np.uint8).reshape(-1, 8).T.tobytes()
-                                 for _, a, b in rows],
-                        "trained": [trained[a:b].tobytes() for _, a, b in rows],
-                        "back": [back[a:b].tobytes() for _, a, b in rows]})
+                        "keys": [planes(np.diff(distinct[a:b], prepend=np.uint64(0))) for _, a, b in rows],
+                        "trained": [planes(trained[a:b]) for _, a, b in rows],
+                        "back": [planes(back[a:b]) for _, a, b in rows]})
 
     return ask
 
 
 def answer_counts(asked: pd.DataFrame) -> pd.DataFrame:
-    """Sum one key range over all blocks and give each block the sums of its n-grams."""
-    keys = [np.cumsum(np.frombuffer(k, np.uint8).reshape(8, -1).T.copy().view(np.uint64).ravel(), dtype=np.uint64)
-            for k in asked["keys"]]
+    """Sum one key range over all blocks and give each block the sums of its n-grams.
+
+    ``others`` leaves out the kept-back texts.
+    """
+    keys = [np.cumsum(from_planes(k, np.uint64), dtype=np.uint64) for k in asked["keys"]]
     distinct, at = np.unique(np.concatenate(keys), return_inverse=True)
     sums = {}
     for name in ("trained", "back"):
-        values = np.concatenate([np.frombuffer(v, np.int32) for v in asked[name]])
+        values = np.concatenate([from_planes(v, np.int32) for v in asked[name]])
         sums[name] = np.bincount(at, values, len(distinct)).astype(np.int64)
+    sums["others"] = sums["trained"] - sums.pop("back")
     ends = np.cumsum([len(k) for k in keys])
-    answers = {name: [s[at[e - len(k):e]].tobytes() for k, e in zip(keys, ends)] for name, s in sums.items()}
+    answers = {name: [planes(s[at[e - len(k):e]]) for k, e in zip(keys, ends)] for name, s in sums.items()}
     # Each key is reported once per range, so these add up to the number of distinct n-grams.
     seen = [int((sums["trained"] > 0).sum())] + [0] * (len(keys) - 1)
     return pd.DataFrame({"n": asked["n"], "part": asked["part"], "block": asked["block"], "distinct_seen": seen, **answers})
 
 
-def token_counts(block, answers: pd.DataFrame, order: int):
-    """For each n, how often the n-gram ending at each token was trained on and kept back."""
-    roles, lengths, grams = block_grams(block, order)
-    answers = answers.sort_values(["n", "part"])
-    trained, back = [], []
-    for n, keys in enumerate(grams, 1):
+def token_counts(block, answers: pd.DataFrame, order: int, column: str) -> list[np.ndarray]:
+    """For each n, the count in ``column`` of the n-gram that ends at each token."""
+    answers, found = answers.sort_values(["n", "part"]), []
+    for n, keys in enumerate(block_grams(block, order)[2], 1):
         _, at = np.unique(keys, return_inverse=True)
-        own = answers[answers["n"] == n]
-        trained.append(np.frombuffer(b"".join(own["trained"]), np.int64)[at])
-        back.append(np.frombuffer(b"".join(own["back"]), np.int64)[at])
-    return roles, lengths, trained, back, np.frombuffer(block.tokens, np.int32) == 0
+        found.append(np.concatenate([from_planes(c, np.int64) for c in answers.loc[answers["n"] == n, column]])[at])
+    return found
 
 
 def estimates(counts: list[np.ndarray], ends: np.ndarray, total: float, texts: float) -> tuple[np.ndarray, np.ndarray]:
@@ -212,36 +220,37 @@ def score_texts(docs: DataFrame, is_trained: Column, id_col: str = "doc_id", tex
 
     asked = blocks.select("block", "roles", "lengths", "tokens", "keys").mapInPandas(
         ask_counts(order, parts), "n int, part int, block bigint, keys binary, trained binary, back binary")
-    answer = "n int, part int, block bigint, distinct_seen bigint, trained binary, back binary"
+    answer = "n int, part int, block bigint, distinct_seen bigint, trained binary, others binary"
     (asked.repartition(parts * order, "n", "part").groupBy("n", "part").applyInPandas(answer_counts, answer)
      .write.option("compression", "zstd").parquet(answers_path))
     answers = spark.read.parquet(answers_path)
     distinct = answers.filter("n = 1").agg(F.sum("distinct_seen")).first()[0] or 0
     floor = 1 / (distinct + 1)
 
-    def with_answers(blocks: DataFrame, function, schema: str) -> DataFrame:
-        own = answers.join(blocks.select("block"), "block", "left_semi")
+    def with_answers(blocks: DataFrame, columns: list[str], function, schema: str) -> DataFrame:
+        own = answers.join(blocks.select("block"), "block", "left_semi").select("block", "n", "part", *columns)
         return blocks.groupBy("block").cogroup(own.groupBy("block")).applyInPandas(function, schema)
 
     def kept_back_cells(block: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
         """Kept-back tokens by bucket and estimates in quarter powers of two: a table of bounded size."""
-        roles, _, trained, back, ends = token_counts(next(block.itertuples(index=False)), answers, order)
-        likely, bucket = estimates([t - b for t, b in zip(trained, back)], ends, total - n_tokens.get(KEPT_BACK, 0),
-                                   trained_texts - n_texts.get(KEPT_BACK, 0))
+        row = next(block.itertuples(index=False))
+        counts = token_counts(row, answers, order, "others")
+        likely, bucket = estimates(counts, from_planes(row.tokens, np.int32) == 0,
+                                   total - n_tokens.get(KEPT_BACK, 0), trained_texts - n_texts.get(KEPT_BACK, 0))
         steps = np.where(likely > 0, np.round(-4 * np.log2(np.maximum(likely, 1e-300))), -1).astype(np.int64)
-        cells = pd.DataFrame({"bucket": bucket, **{f"q{n}": q for n, q in enumerate(steps, 1)}})[roles == KEPT_BACK]
+        cells = pd.DataFrame({"bucket": bucket, **{f"q{n}": q for n, q in enumerate(steps, 1)}})
         return cells.groupby(list(cells.columns), as_index=False).size().rename(columns={"size": "tokens"})
 
     estimate_cols = [f"q{n}" for n in range(1, order + 1)]
     has_back = blocks.filter(F.array_contains("roles", KEPT_BACK))
-    cells = with_answers(has_back, kept_back_cells, ", ".join(f"{c} bigint" for c in ("bucket", *estimate_cols, "tokens")))
+    cells = with_answers(has_back, ["others"], kept_back_cells, ", ".join(f"{c} bigint" for c in ("bucket", *estimate_cols, "tokens")))
     cells = cells.groupBy("bucket", *estimate_cols).agg(F.sum("tokens").alias("tokens")).toPandas()
     weights = learn_weights(cells, order, floor)
 
     def scores(block: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
         row = next(block.itertuples(index=False))
-        _, lengths, trained, _, ends = token_counts(row, answers, order)
-        likely, bucket = estimates(trained, ends, total, trained_texts)
+        lengths, trained = np.asarray(row.lengths), token_counts(row, answers, order, "trained")
+        likely, bucket = estimates(trained, from_planes(row.tokens, np.int32) == 0, total, trained_texts)
         kinds, at = np.unique(bucket, return_inverse=True)
         w = np.array([weights.get(int(b), weights[-1]) for b in kinds])[at]
         mixed = w[:, 0] * floor + (w[:, 1:] * likely.T).sum(axis=1)
@@ -252,7 +261,7 @@ def score_texts(docs: DataFrame, is_trained: Column, id_col: str = "doc_id", tex
             "train_tokens": total, "base_score": np.add.reduceat(base, starts),
             "score": np.add.reduceat(np.log10(mixed), starts)})
 
-    result = with_answers(blocks, scores, f"id {id_type}, n_tokens bigint, n_known bigint, train_tokens bigint, "
+    result = with_answers(blocks, ["trained"], scores, f"id {id_type}, n_tokens bigint, n_known bigint, train_tokens bigint, "
                           "base_score double, score double")
     return result.withColumnRenamed("id", id_col)
 
