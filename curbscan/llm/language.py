@@ -102,7 +102,8 @@ def train_language_model(labelled: DataFrame, id_col: str = "doc_id", text_col:
     """Train on at most ``rows_per_language`` texts of each language, chosen by a hash of their ids.
 
     Rows without a language or a letter don't count; None if no rows are left.
-    Only hashed n-gram counts of the chosen rows reach the session's own process.
+    Only the chosen ids are broadcast, and only hashed n-gram counts of their rows
+    reach the session's own process; both are bounded by the number of languages.
     """
     letters = labelled.sparkSession.sparkContext.broadcast(letter_table())
     by_hash = Window.partitionBy("_lang").orderBy("_hash", "_id")
@@ -110,7 +111,7 @@ def train_language_model(labelled: DataFrame, id_col: str = "doc_id", text_col:
             .withColumn("_hash", F.xxhash64("_id")).withColumn("_n", F.row_number().over(by_hash))
             .filter(F.col("_n") <= rows_per_language).select("_id").distinct())
     texts = (labelled.select(quoted(id_col).alias("_id"), quoted(text_col).alias("_text"),
-                             quoted(lang_col).alias("_lang")).join(keys, "_id"))
+                             quoted(lang_col).alias("_lang")).join(F.broadcast(keys), "_id"))
 
     def make():
         return lambda text: dict(zip(("found", "counts"), ngram_counts(text, letters.value)))
