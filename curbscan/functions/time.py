@@ -24,8 +24,14 @@ def ntz_literal(text: str) -> Column:
 
 
 def utc_wall_to_instant(wall: Column) -> Column:
-    """Read a UTC wall time as the instant it names."""
-    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", epoch_ntz(), wall))
+    """Read a UTC wall time as the instant it names.
+
+    Built from the date and the clock's parts: a difference of two wall times
+    would be taken in the session's zone and jump with its daylight saving.
+    """
+    minutes = F.unix_date(F.to_date(wall)).cast("long") * 1440 + F.hour(wall) * 60 + F.minute(wall)
+    seconds = F.date_part(F.lit("SECOND"), wall)
+    return F.timestamp_micros(minutes * 60_000_000 + (seconds * 1_000_000).cast("long"))
 
 
 def instant_to_utc_wall(instant: Column) -> Column:
