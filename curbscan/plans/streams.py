@@ -6,20 +6,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from curbscan.session import new_work_path
 from curbscan import schemas
-from curbscan.sources.tables import read_table
+from curbscan.sources.tables import read_table, table_path
 from curbscan.streaming import jobs
 
 
 def stream_vehicle_day_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-vehicle, per-date read counts maintained over the reads as a stream."""
     work = new_work_path(spark, "vehicle_day_counts")
-    stream = jobs.read_stream(spark, data_dir, schemas.READS, "plate_reads.parquet")
+    stream = jobs.read_stream(spark, table_path(data_dir, "plate_reads"), schemas.READS)
     return jobs.vehicle_day_counts(spark, stream, work + "/out", work + "/checkpoint")
 
 
 def stream_new_plate_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Once-only alerts for plates that no project has registered."""
     work = new_work_path(spark, "new_plate_alerts")
-    stream = jobs.read_stream(spark, data_dir, schemas.READS, "plate_reads.parquet")
+    stream = jobs.read_stream(spark, table_path(data_dir, "plate_reads"), schemas.READS)
     return jobs.new_plate_alerts(spark, stream, read_table(spark, data_dir, "plate_registry"),
                                  work + "/out", work + "/checkpoint")
