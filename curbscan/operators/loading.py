@@ -108,15 +108,18 @@ class LoadResult:
 def _append_and_record(table: VersionedTable, batch: DataFrame, techno: str, mark_text: str) -> DataFrame | None:
     """Append ``batch`` and record the feed's new mark and the largest id.
 
-    The batch is persisted so the statistics come from it rather than from
-    another listing of the whole table; it is returned for the caller.
+    The ids are reserved before the append, so a load stopped after it can't
+    hand them out again. The batch is persisted so the statistics come from it
+    rather than from another listing of the whole table; it is returned for the
+    caller.
     """
     batch = batch.persist()
-    table.append(batch)
     done = batch.agg(F.max("sk_f_lect").alias("last"), F.date_format(
         tfn.instant_to_utc_wall(F.max("horodatage_lecture")), "yyyy-MM-dd HH:mm:ss.SSSSSS").alias("mark")).first()
     if done["last"] is None:
         return None
+    record_load(table, techno, mark_text, int(done["last"]))
+    table.append(batch)
     record_load(table, techno, max(mark_text, done["mark"]), int(done["last"]))
     return batch
 
@@ -175,14 +178,16 @@ def prepare_feed_a_batch(conformed: DataFrame, mark_wall_text: str, base_id: int
 def load_state(table: VersionedTable, techno: str, tz: str = LOCAL_TZ) -> tuple[str, int]:
     """(mark as UTC wall text, largest id) of ``table`` for feed ``techno``.
 
-    Loads record both after every committed append, so a load reads a few
-    bytes instead of scanning the warehouse; without a record (a new or
-    replaced table) they are computed from the table once.
+    Loads record both, so a load reads a few bytes and the newest dates instead
+    of scanning the warehouse: a load stopped between its append and its record
+    leaves reads newer than the recorded mark. Without a record (a new or
+    replaced table) both are computed from the table once.
     """
-    state = table.read_state("load")
+    state, stored = table.read_state("load"), table.read()
     if state is not None and techno in state.get("marks", {}):
-        return state["marks"][techno], int(state["max_id"])
-    stored = table.read()
+        mark = state["marks"][techno]
+        newest = stored.filter(F.col("date_lecture") >= F.date_sub(F.lit(mark[:10]).cast("date"), 1))
+        return max(mark, mark_utc_wall(newest, techno, tz)), int(state["max_id"])
     return mark_utc_wall(stored, techno, tz), max_id(stored, "sk_f_lect")
 
 

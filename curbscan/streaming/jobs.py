@@ -68,11 +68,11 @@ def _run(query) -> None:
         raise query.exception()
 
 
-def read_stream(spark: SparkSession, folder: str, schema: T.StructType, file_glob: str = "*.parquet",
-                files_per_batch: int = 64) -> DataFrame:
-    """A Parquet file stream over ``folder``, limited to files matching ``file_glob``."""
-    return (spark.readStream.schema(schema).option("pathGlobFilter", file_glob)
-            .option("maxFilesPerTrigger", files_per_batch).parquet(folder))
+def read_stream(spark: SparkSession, path: str, schema: T.StructType, files_per_batch: int = 64) -> DataFrame:
+    """A Parquet file stream over the table at ``path``, kept as one file or as a folder."""
+    # Streams take folders or patterns; this pattern matches the path itself, whichever it is.
+    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+            .parquet(f"{path[:-1]}[{path[-1]}]"))
 
 
 def vehicle_day_counts(spark: SparkSession, stream: DataFrame, out_dir: str, checkpoint: str) -> DataFrame:
@@ -189,14 +189,16 @@ def feed_a_file_stream(spark: SparkSession, landed_dir: str, table: VersionedTab
                                   lambda p, c: ~p["date_lecture"].eqNullSafe(c["date_lecture"]), "no_jour_lecture")
         rows = dense_index(numbered, ["src_file", "src_line"], F.col("src_file"), "_i")
         rows = loading.with_load_ids(rows, state["base"], "_i").select(*schemas.READS_COLUMNS).persist()
-        table.append(rows)
         done = rows.agg(F.count(F.lit(1)).alias("n"), F.date_format(
             tfn.instant_to_utc_wall(F.max("horodatage_lecture")), "yyyy-MM-dd HH:mm:ss.SSSSSS").alias("m")).first()
-        rows.unpersist()
         if done["n"]:
             state["base"] += done["n"]
+            # Ids are reserved first, so a stop after the append can't repeat them.
+            loading.record_load(table, FEED_A_NAME, state["mark"], state["base"])
+            table.append(rows)
             state["mark"] = max(state["mark"], done["m"])
             loading.record_load(table, FEED_A_NAME, state["mark"], state["base"])
+        rows.unpersist()
 
     _run(stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(load)
          .trigger(availableNow=True).start())
