@@ -13,6 +13,7 @@ from curbscan.operators.sequence import dense_index, hash_bucket
 from curbscan.operators.studies import REQUEST, new_plates, request_plates, request_reads, requests
 from curbscan.session import new_work_path
 from curbscan.settings import PLATE_SENTINEL
+from curbscan.sources import fs
 from curbscan.sources.tables import read_table
 from curbscan.sources.warehouse import VersionedTable, registry_table
 
@@ -123,6 +124,15 @@ class DuplicateCandidates(ValueError):
     """A request's candidate plates repeat, so the registry would get duplicates."""
 
 
+def _check_unregistered(new_rows: DataFrame, stored: DataFrame) -> None:
+    """Stop if a row to be registered repeats another one or a stored plate of its project."""
+    key = ["id_projet", "plaque"]
+    twice = new_rows.groupBy(*key).count().filter("count > 1").select(*key)
+    known = new_rows.select(*key).join(stored.select(*key), key, "left_semi")
+    if not twice.unionByName(known).isEmpty():
+        raise DuplicateCandidates("a plate would be registered twice for the same project")
+
+
 def register_new_plates(reads: DataFrame, studies: DataFrame, registry: VersionedTable,
                         export_dir: str, staging_dir: str) -> DataFrame:
     """Register each request's new plates and write one request file per request.
@@ -131,15 +141,12 @@ def register_new_plates(reads: DataFrame, studies: DataFrame, registry: Versione
     several requests of a project is registered by the first. New ids are
     dense and above every stored id. The new rows are written once to
     ``staging_dir`` and both the request files and the registry append read
-    that copy, so they always agree; the registry append comes last, and a
-    rerun after a stop recomputes the same rows because the registry has not
-    changed.
+    that copy, so they always agree. The files are written beside it and moved to
+    ``export_dir`` once the registry holds their ids: if the append fails, no
+    file appears, and a rerun recomputes the same rows.
     """
     stored = registry.read()
     candidates = new_plates(reads, studies, stored)
-    repeats = candidates.groupBy(*REQUEST, "plaque").count().filter(F.col("count") > 1).limit(1).count()
-    if repeats:
-        raise DuplicateCandidates("a request lists the same candidate plate twice")
     first = candidates.groupBy("id_projet", "plaque").agg(F.min("no_demande").alias("no_demande"))
     base = loading.max_id(stored, "id_plaque")
     buckets = int(reads.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -150,11 +157,14 @@ def register_new_plates(reads: DataFrame, studies: DataFrame, registry: Versione
         *[F.lit(None).cast(t).alias(c) for c, t in
           (("rta", "string"), ("udl", "string"), ("plaque_est_valide", "boolean"), ("municipalite", "string"))])
     new_rows.write.mode("errorifexists").parquet(staging_dir)
-    staged = reads.sparkSession.read.parquet(staging_dir)
+    spark = reads.sparkSession
+    staged = spark.read.parquet(staging_dir)
+    _check_unregistered(staged, stored)
     (staged.select(F.col("plaque").alias("NO_PLAQ"), F.col("id_plaque").alias("champ2"), *REQUEST)
      .repartition(*REQUEST).write.mode("errorifexists").partitionBy(*REQUEST)
-     .option("header", "true").csv(export_dir))
+     .option("header", "true").csv(staging_dir + "_files"))
     registry.append(staged.select(*schemas.REGISTRY_COLUMNS))
+    fs.rename(spark, staging_dir + "_files", export_dir)
     return staged.select("id_projet", "plaque", "no_demande", "id_plaque", "rta", "udl",
                          "plaque_est_valide", "municipalite")
 

@@ -47,6 +47,14 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         out.close()
 
 
+def rename(spark: SparkSession, source: str, target: str) -> None:
+    """Move a finished folder to a path that isn't taken yet."""
+    fs, p = _fs(spark, source)
+    _, to = _fs(spark, target)
+    if fs.exists(to) or not (fs.mkdirs(to.getParent()) and fs.rename(p, to)):
+        raise FileExistsError(f"can't move {source} to {target}")
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     fs, p = _fs(spark, path)
     stream = fs.open(p)
