@@ -256,38 +256,9 @@ def _search_level(df: DataFrame, cells_all: DataFrame, fits: list[bool], levels:
         "_kx", "_ky", f"_lcx{n}", f"_lcy{n}", "cand", "_d2s", "_k", "_e", "_best")
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Give CPU-heavy per-row work at least one partition per core.
-
-    A small input can arrive as a couple of file splits; it is then spread
-    round-robin over the cluster's parallelism. The decision uses the
-    optimizer's size estimate (nothing runs): an input big enough to be read
-    as at least one split per core, as any large table is, stays as it is.
-    """
-    spark = df.sparkSession
-    want = spark.sparkContext.defaultParallelism
-    split = _bytes(spark.conf.get("spark.sql.files.maxPartitionBytes", "128m"))
-    size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    return df.repartition(want) if size < want * split else df
-
-
-def _bytes(text: str) -> int:
-    """Bytes of a Spark size setting such as ``134217728b``, ``128m`` or ``1g``."""
-    text = str(text).strip().lower()
-    units = {"k": 1 << 10, "m": 1 << 20, "g": 1 << 30, "t": 1 << 40}
-    for suffix in ("kb", "mb", "gb", "tb", "b"):
-        if text.endswith(suffix):
-            text = text[: -len(suffix)] if suffix == "b" else text[: -len(suffix)] + suffix[0]
-            break
-    if text and text[-1] in units:
-        return int(float(text[:-1]) * units[text[-1]])
-    return int(text)
-
-
 def read_points(reads: DataFrame) -> DataFrame:
     """Reads with a usable position (latitude not 0) and their metric coordinates."""
-    usable = spread(reads.filter(F.col("latitude") != 0))
-    return geo.to_metres(usable, "longitude", "latitude", "x_m", "y_m")
+    return geo.to_metres(reads.filter(F.col("latitude") != 0), "longitude", "latitude", "x_m", "y_m")
 
 
 def reads_near_roads(reads: DataFrame, raw_roads: DataFrame, radius_level: Level = NEAR_LEVEL) -> DataFrame:

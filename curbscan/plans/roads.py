@@ -40,10 +40,11 @@ def stage_roads(spark: SparkSession, data_dir: str) -> DataFrame:
     conflicting rows stops the job before anything replaces the table.
     """
     staged, quarantine, conflicts = split_roads(_roads(spark, data_dir))
-    bad = conflicts.limit(5).collect()
-    if bad:
-        raise ConflictingRoads(f"segments with conflicting rows: {[r['segment'] for r in bad]}")
     target = new_work_path(spark, "roads")
+    conflicts.write.mode("errorifexists").parquet(target + "_conflicts")
+    bad = spark.read.parquet(target + "_conflicts").count()
+    if bad:
+        raise ConflictingRoads(f"{bad} segments have conflicting rows; see {target}_conflicts")
     quarantine.write.mode("errorifexists").parquet(target + "_quarantine")
     table = VersionedTable(spark, target, schemas.ROADS, "segment")
     (staged.select(*[F.col(f.name).cast(f.dataType) for f in schemas.ROADS.fields])
@@ -283,13 +284,14 @@ def study_area_hull(spark: SparkSession, data_dir: str) -> DataFrame:
 def road_records_from_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Road attribute records flattened from the landed open-data responses.
 
-    Unreadable bodies are written to a quarantine folder and failed fetches
-    are reported in the log before the records are returned.
+    Unreadable bodies and all failed fetches, with their error message, are
+    written to tables of their own before the records are returned.
     """
     from curbscan.sources import open_data
     pages = read_table(spark, data_dir, "open_data_pages")
     parsed = open_data.parse_pages(pages)
     open_data.unreadable_pages(parsed).write.mode("errorifexists").parquet(new_work_path(spark, "pages_quarantine"))
-    for r in open_data.failed_fetches(parsed).limit(1000).collect():
-        log.warning("fetch %s of page %s failed (%s): %s", r["fetch_id"], r["page_offset"], r["http_status"], r["message"])
+    failed = new_work_path(spark, "failed_fetches")
+    open_data.failed_fetches(parsed).write.mode("errorifexists").parquet(failed)
+    log.warning("%d fetches failed; see %s", spark.read.parquet(failed).count(), failed)
     return open_data.road_records(pages)
