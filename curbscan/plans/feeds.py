@@ -7,6 +7,8 @@ their warehouse tables under the session's shared work folder.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,9 +20,11 @@ from curbscan.session import new_work_path
 from curbscan.settings import FEED_A_NAME, LOCAL_TZ
 from curbscan.sources.feeds import conform_feed_a as conform_a
 from curbscan.sources.feeds import conform_feed_b as conform_b
+from curbscan.sources.feeds import land_csv_texts
 from curbscan.sources.tables import read_table
 from curbscan.sources.warehouse import VersionedTable, reads_table
 
+log = logging.getLogger(__name__)
 
 READS_TABLE_SETTING = "curbscan.reads.path"
 REGISTRY_TABLE_SETTING = "curbscan.registry.path"
@@ -82,6 +86,21 @@ def ingest_feed_a(spark: SparkSession, data_dir: str) -> DataFrame:
     return result.appended
 
 
+def load_feed_a_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load delivered feed A CSV files in one job: read, clean, keep what is new, append.
+
+    The files' rows are landed once; everything after that reads the landed copy.
+    Returns the appended rows.
+    """
+    table = warehouse_from(spark, data_dir)
+    landed = new_work_path(spark, "landed_feed_a")
+    land_csv_texts(read_table(spark, data_dir, "feed_a_files"), schemas.FEED_A_CSV).write.parquet(landed)
+    raw = spark.read.parquet(landed)
+    result = loading.load_feed_a(raw, conform_a(raw), table)
+    log.info("feed A files: %s, %d rows, %d new", result.status, result.raw_rows, result.new_rows)
+    return spark.createDataFrame([], schemas.READS) if result.appended is None else result.appended
+
+
 def ingest_feed_b(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load every storable feed B read; rows without time or plate go to quarantine."""
     table = warehouse_from(spark, data_dir)

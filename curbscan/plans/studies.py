@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from curbscan import schemas
@@ -80,6 +80,24 @@ def plate_sightings_per_study(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_distinct("sk_d_vehicule").alias("vehicles"))
 
 
+def plate_origins_per_study(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each request's plates come from: municipality and postal area of their owners.
+
+    A plate's origin is the newest answered registry row of the request's own
+    project; plates without an answer form a group with NULL origin.
+    """
+    reads, studies = _inputs(spark, data_dir)
+    seen = (request_reads(reads, studies).filter(F.col("plaque") != F.lit(PLATE_SENTINEL))
+            .groupBy(*REQUEST, "plaque").agg(F.count(F.lit(1)).alias("n")))
+    answers = (read_table(spark, data_dir, "plate_registry").filter(F.col("rta").isNotNull())
+               .groupBy("id_projet", "plaque").agg(F.max_by(F.struct("municipalite", "rta"), "id_plaque").alias("o")))
+    origins = seen.join(answers, ["id_projet", "plaque"], "left").groupBy(
+        *REQUEST, F.col("o.municipalite").alias("municipalite"), F.col("o.rta").alias("rta")).agg(
+        F.count(F.lit(1)).alias("plates"), F.sum("n").alias("reads"))
+    total = F.sum("plates").over(Window.partitionBy(*REQUEST))
+    return origins.withColumn("plate_share", F.col("plates") / total)
+
+
 def repeat_plates_across_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plates of each request seen on two or more local dates."""
     reads, studies = _inputs(spark, data_dir)

@@ -20,6 +20,31 @@ from curbscan.settings import (FEED_A_NAME, FEED_A_NO, FEED_B_NAME, FEED_B_NO, F
                                LOCAL_TZ)
 
 
+def land_csv_texts(files: DataFrame, schema: T.StructType) -> DataFrame:
+    """Landed rows of CSV files held as text: one row per file, ``src_file`` and ``body``.
+
+    Values bind to the columns of ``schema`` by the file's own header, so columns
+    may come in any order, be missing (NULL) or be unknown (ignored). Empty fields
+    are NULL; a value that its column's type can't hold stops the job.
+    """
+    def fields(line: Column) -> Column:
+        found = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(r',("(?:[^"]|"")*"|[^,]*)'), F.lit(1))
+        return F.transform(found, lambda f: F.when(f.startswith('"'), F.replace(
+            f.substr(F.lit(2), F.length(f) - 2), F.lit('""'), F.lit('"'))).otherwise(f))
+
+    lines = F.split(F.regexp_replace("body", "^\ufeff", ""), "\r?\n")
+    rows = (files.select("src_file", lines.alias("_lines")).withColumn("_names", fields(F.element_at("_lines", 1)))
+            .select("src_file", "_names", F.posexplode("_lines").alias("_at", "_line"))
+            .filter((F.col("_at") > 0) & (F.col("_line") != "")).withColumn("_fields", fields(F.col("_line"))))
+
+    def value(field: T.StructField) -> Column:
+        at = F.array_position("_names", F.lit(field.name)).cast("int")
+        text = F.when(at > 0, F.get("_fields", at - 1))
+        return F.nullif(text, F.lit("")).cast(field.dataType).alias(field.name)
+
+    return rows.select("src_file", (F.col("_at") + 1).cast("int").alias("src_line"), *map(value, schema.fields))
+
+
 def land_csv_folder(spark: SparkSession, folder: str, schema: T.StructType,
                     glob: str = "*.csv", recursive: bool = True) -> DataFrame:
     """Landed rows of every CSV file under ``folder``.
