@@ -58,10 +58,37 @@ def _fields(message: bytes) -> Iterator[tuple[int, int | bytes]]:
             at += length
 
 
+class _Sections(dict):
+    """Encoded sections of texts, found by the transducer when first asked for."""
+
+    def __init__(self, transducer: PieceTransducer):
+        super().__init__()
+        self.transducer, self.earlier = transducer, {}
+
+    def __missing__(self, section: str) -> bytes:
+        found = self.earlier.get(section)
+        if found is None:
+            found = self.encoded(section)
+        if len(section) <= CACHED_LENGTH:
+            # Sections still in use move on from the earlier half of the cache.
+            if len(self) >= CACHE_ENTRIES // 2:
+                self.earlier = self.copy()
+                self.clear()
+            self[section] = found
+        return found
+
+    def encoded(self, section: str) -> bytes:
+        joined = self.transducer.joined
+        cuts = [i for i in range(1, len(section)) if section[i - 1:i + 1] not in joined]
+        if cuts:
+            return b"".join([self[section[a:b]] for a, b in zip([0, *cuts], [*cuts, len(section)])])
+        return np.array(self.transducer.shortest_path(section), np.int32).tobytes()
+
+
 class PieceTransducer:
     """A SentencePiece BPE model compiled for encoding and decoding."""
 
-    def __init__(self, model: bytes, sections: dict[str, bytes] | None = None):
+    def __init__(self, model: bytes):
         self.scores: dict[str, float] = {}
         self.ids: dict[str, int] = {}
         self.bytes, self.texts = {}, []
@@ -83,12 +110,16 @@ class PieceTransducer:
             for letter in piece:
                 node = node.setdefault(letter, {})
             node[""] = piece
-        # No piece has a mark after another character, or a line break, so a text can be cut there.
-        if any(SPACE in p.lstrip(SPACE) or "\n" in p for p in self.ids):
+        # No piece has a mark after another character, a line break, or letters beside other
+        # characters, so a text can be cut there.
+        self.cut = re.compile(rf"{SPACE}*(?:[^\W\d_¹²³]+|(?:[\d_¹²³]|[^\w{SPACE}\n])+)|{SPACE}+|\n")
+        if any(self.cut.fullmatch(p) is None for p in self.ids):
             raise ValueError("pieces that span words are not supported")
-        self.cut = re.compile(f"{SPACE}*[^{SPACE}\n]+|{SPACE}+|\n")
-        self.sections = {} if sections is None else sections
+        #: Characters that stand side by side in some piece; a section can be cut between all others.
+        self.joined = {p[i:i + 2] for p in self.ids for i in range(len(p) - 1)}
+        self.sections = _Sections(self)
         self.open: dict[tuple[str, str], bool] = {}
+        self.ends: dict[str, tuple[list, list] | None] = {}
 
     def _add_piece(self, piece: dict) -> None:
         text, kind = piece[1].decode(), piece.get(3, _NORMAL)
@@ -103,63 +134,75 @@ class PieceTransducer:
             shown = text.replace(SPACE, " ")
         self.texts.append(shown)
 
-    def merged(self, text: str) -> list[str]:
-        """Pieces left when the best-scored neighbours are merged until none can be."""
-        parts = list(text)
+    def piece_ends(self, piece: str) -> tuple[list, list] | None:
+        """The parts that stand at a piece's left and right end while it is merged from characters.
+
+        Each comes with the score of the merge that takes it up. None if merging
+        the piece's text doesn't give the piece.
+        """
+        parts, left, right = list(piece), [], []
         while len(parts) > 1:
-            pairs = [self.scores.get(a + b, -np.inf) for a, b in zip(parts, parts[1:])]
-            best = max(pairs)
+            scores = [self.scores.get(a + b, -np.inf) for a, b in zip(parts, parts[1:])]
+            best = max(scores)
             if best == -np.inf:
-                break
-            i = pairs.index(best)
+                return None
+            i = scores.index(best)
+            if i == 0:
+                left.append((parts[0], best))
+            if i == len(parts) - 2:
+                right.append((parts[-1], best))
             parts[i:i + 2] = [parts[i] + parts[i + 1]]
-        return parts
+        return [*left, (piece, -np.inf)], [*right, (piece, -np.inf)]
 
     def _is_open(self, before: str, piece: str) -> bool:
-        key = (before, piece)
-        known = self.open.get(key)
-        if known is None:
-            if len(self.open) > CACHE_ENTRIES:
-                self.open.clear()
-            known = self.open[key] = self.merged(before + piece) == ([before, piece] if before else [piece])
-        return known
+        """Whether merging leaves ``piece`` after ``before``: no merge across their border comes first.
+
+        Of equal merges the leftmost comes first.
+        """
+        for text in (before, piece):
+            if text not in self.ends:
+                self.ends[text] = self.piece_ends(text)
+        if not before or not self.ends[before] or not self.ends[piece]:
+            return not before and self.ends[piece] is not None
+        scores = self.scores
+        return not any((score := scores.get(a + b)) is not None and score > a_taken and score >= b_taken
+                       for a, a_taken in self.ends[before][1] for b, b_taken in self.ends[piece][0])
 
     def shortest_path(self, section: str) -> list[int]:
-        """Ids along the best path of the lattice between a section's start and end."""
-        # Per position: total weight, last piece, and where that piece starts.
-        best: list[tuple[int, str, int] | None] = [None] * (len(section) + 1)
-        best[0] = (0, "", 0)
-        for start, state in enumerate(best[:-1]):
-            if best[start] is None:
-                continue
-            weight, before, _ = best[start]
-            node, end = self.tree, start
-            arcs = [] if section[start] in self.ids else [section[start]]
-            while end < len(section) and (node := node.get(section[end])):
-                end += 1
+        """Ids along the best path of the lattice between a section's start and end.
+
+        Every arc weighs the same and one open path leads to any position, so the
+        first one found to the end is the best. Long arcs are tried first.
+        """
+        known, tree, ids, length = self.open, self.tree, self.ids, len(section)
+        if len(known) > CACHE_ENTRIES:
+            known.clear()
+        # The piece that ends at each position reached, and the arcs still to try.
+        last, arcs, at, before = {}, [], 0, ""
+        while at < length:
+            node, end = tree.get(section[at]), at + 1
+            if node is None or "" not in node:
+                arcs.append((end, (before, section[at])))
+            while node is not None:
                 if "" in node:
-                    arcs.append(node[""])
-            for piece in arcs:
-                to = start + len(piece)
-                if (best[to] is None or weight + 1 < best[to][0]) and self._is_open(before, piece):
-                    best[to] = (weight + 1, piece, start)
-        pieces, at = [], len(section)
+                    arcs.append((end, (before, node[""])))
+                if end == length:
+                    break
+                node, end = node.get(section[end]), end + 1
+            is_open = False
+            while not is_open:
+                at, pair = arcs.pop()
+                is_open = known.get(pair)
+                if is_open is None:
+                    is_open = known[pair] = self._is_open(*pair)
+            last[at] = before = pair[1]
+        pieces = []
         while at:
-            _, piece, at = best[at]
-            pieces.append(piece)
-        ids: list[int] = []
+            pieces.append(last[at])
+            at -= len(last[at])
+        found: list[int] = []
         for piece in reversed(pieces):
-            ids += [self.ids[piece]] if piece in self.ids else [self.bytes[b] for b in piece.encode()]
-        return ids
-
-    def _section(self, section: str) -> bytes:
-        found = self.sections.get(section)
-        if found is None:
-            found = np.array(self.shortest_path(section), np.int32).tobytes()
-            if len(section) <= CACHED_LENGTH:
-                if len(self.sections) > CACHE_ENTRIES:
-                    self.sections.clear()
-                self.sections[section] = found
+            found += [ids[piece]] if piece in ids else [self.bytes[b] for b in piece.encode()]
         return found
 
     def encode(self, text: str | None) -> np.ndarray:
@@ -167,19 +210,26 @@ class PieceTransducer:
         if not text:
             return np.empty(0, np.int32)
         marked = (" " + text).replace(" ", SPACE)
-        return np.frombuffer(b"".join(map(self._section, self.cut.findall(marked))), np.int32)
+        return np.frombuffer(b"".join(map(self.sections.__getitem__, self.cut.findall(marked))), np.int32)
 
-    def decode(self, ids: list[int]) -> str:
+    def decode(self, ids: np.ndarray) -> str:
         """The text that piece ids spell; bytes that aren't UTF-8 become replacement characters."""
-        text = "".join(map(self.texts.__getitem__, ids))
+        text = "".join(map(self.texts.__getitem__, ids.tolist()))
         return text.removeprefix(" ").encode("utf-8", "surrogateescape").decode("utf-8", "replace")
 
 
 def _compiled(docs: DataFrame, model_path: str):
-    """A function that gives each task its transducer; cached sections last as long as the worker."""
+    """A function that gives each task its transducer, which lasts as long as the worker."""
     with open(model_path, "rb") as f:
-        shared = docs.sparkSession.sparkContext.broadcast((f.read(), {}))
-    return lambda: PieceTransducer(*shared.value)
+        shared = docs.sparkSession.sparkContext.broadcast((f.read(), []))
+
+    def transducer() -> PieceTransducer:
+        model, made = shared.value
+        if not made:
+            made.append(PieceTransducer(model))
+        return made[0]
+
+    return transducer
 
 
 def with_piece_ids(docs: DataFrame, model_path: str, text_col: str = "text", ids_col: str = "piece_ids") -> DataFrame:
@@ -199,7 +249,7 @@ def with_piece_ids(docs: DataFrame, model_path: str, text_col: str = "text", ids
 
 
 def with_decoded_text(docs: DataFrame, model_path: str, ids_col: str = "piece_ids", text_col: str = "decoded") -> DataFrame:
-    """``docs`` with the text spelled by each row's ids; null ids give a null text.
+    """``docs`` with the text spelled by each row's ids; a null list gives a null text, null ids in a list none.
 
     Every text comes back as it was, but for the character U+2581, which stands
     for a space in pieces and returns as one.

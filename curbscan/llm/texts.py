@@ -18,6 +18,13 @@ def quoted(name: str):
     return F.col("`" + name.replace("`", "``") + "`")
 
 
+def _value(scalar: pa.Scalar):
+    """A text as string, or the numbers of a list as array, without its nulls."""
+    if isinstance(scalar, pa.ListScalar):
+        return scalar.values.drop_null().to_numpy() if scalar.is_valid else None
+    return scalar.as_py()
+
+
 def with_text_columns(df: DataFrame, text_col: str, schema: StructType,
                       make: Callable[[], Callable[[str | None], dict]]) -> DataFrame:
     """``df`` with the fields of ``schema`` computed from each text.
@@ -31,7 +38,7 @@ def with_text_columns(df: DataFrame, text_col: str, schema: StructType,
     def run(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         function = make()
         for column in columns:
-            yield pa.array([function(text.as_py()) for text in column], type=arrow)
+            yield pa.array([function(_value(text)) for text in column], type=arrow)
 
     run.__annotations__ = {"columns": Iterator[pa.Array], "return": Iterator[pa.Array]}
     # Marked as non-deterministic so that the optimizer never evaluates it twice
