@@ -31,7 +31,7 @@ SPACE = "▁"
 #: Piece types and the model type in SentencePiece model files.
 _NORMAL, _BYTE, _BPE = 1, 6, 2
 #: Entries that a worker's caches keep before they start afresh, and the longest section kept.
-CACHE_ENTRIES, CACHED_LENGTH = 250_000, 48
+CACHE_ENTRIES, CACHED_LENGTH = 500_000, 48
 
 
 def _fields(message: bytes) -> Iterator[tuple[int, int | bytes]]:
