@@ -18,6 +18,7 @@ import os
 import re
 import struct
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -31,7 +32,7 @@ SPACE = "▁"
 #: Piece types and the model type in SentencePiece model files.
 _NORMAL, _BYTE, _BPE = 1, 6, 2
 #: Entries that a worker's caches keep before they start afresh, and the longest section kept.
-CACHE_ENTRIES, CACHED_LENGTH = 500_000, 48
+CACHE_ENTRIES, CACHED_LENGTH = 250_000, 48
 
 
 def _fields(message: bytes) -> Iterator[tuple[int, int | bytes]]:
@@ -218,18 +219,17 @@ class PieceTransducer:
         return text.removeprefix(" ").encode("utf-8", "surrogateescape").decode("utf-8", "replace")
 
 
-def _compiled(docs: DataFrame, model_path: str):
-    """A function that gives each task its transducer, which lasts as long as the worker."""
-    with open(model_path, "rb") as f:
-        shared = docs.sparkSession.sparkContext.broadcast((f.read(), []))
+@lru_cache(maxsize=1)
+def _transducer(model: bytes) -> PieceTransducer:
+    """The transducer of the model last used, kept with its caches as long as the worker."""
+    return PieceTransducer(model)
 
-    def transducer() -> PieceTransducer:
-        model, made = shared.value
-        if not made:
-            made.append(PieceTransducer(model))
-        return made[0]
 
-    return transducer
+def _compiled(docs: DataFrame, model_path: str):
+    """A function that gives each task its transducer."""
+    with open(model_path, "rb") as f:
+        shared = docs.sparkSession.sparkContext.broadcast(f.read())
+    return lambda: _transducer(shared.value)
 
 
 def with_piece_ids(docs: DataFrame, model_path: str, text_col: str = "text", ids_col: str = "piece_ids") -> DataFrame:
