@@ -110,9 +110,10 @@ def train_language_model(labelled: DataFrame, id_col: str = "doc_id", text_col:
     named = (labelled.select(quoted(id_col).alias("_id"), quoted(lang_col).alias("_lang")).filter("_lang is not null")
              .withColumn("_hash", F.xxhash64("_id")))
     # The chosen rows have the lowest hashes, so only a few times as many as needed are
-    # ranked, however common a language is.
+    # ranked, however common a language is. The bounds have one row per language; their
+    # broadcast applies them before rows move.
     lowest = named.groupBy("_lang").agg((4.0 * rows_per_language / F.count("*") * 2.0 ** 64 - 2.0 ** 63).alias("_upto"))
-    keys = (named.join(lowest, "_lang").filter(F.col("_hash").cast("double") <= F.col("_upto"))
+    keys = (named.join(F.broadcast(lowest), "_lang").filter(F.col("_hash").cast("double") <= F.col("_upto"))
             .withColumn("_n", F.row_number().over(by_hash))
             .filter(F.col("_n") <= rows_per_language).select("_id").distinct())
     texts = (labelled.select(quoted(id_col).alias("_id"), quoted(text_col).alias("_text"),
