@@ -52,11 +52,12 @@ def _to_int(values: pd.Series) -> list[int]:
 
 
 def _partial_hulls(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    groups: dict[int, set[tuple[int, int]]] = {}
+    groups: dict[int, list[tuple[int, int]]] = {}
     for pdf in batches:
         for wid, part in pdf.groupby("wid"):
-            groups.setdefault(int(wid), set()).update(zip(_to_int(part["x"]), _to_int(part["y"])))
-    rows = [(wid, x, y) for wid, pts in groups.items() for x, y in monotone_chain(list(pts))]
+            points = zip(_to_int(part["x"]), _to_int(part["y"]))
+            groups[int(wid)] = monotone_chain([*groups.get(int(wid), []), *points])
+    rows = [(wid, x, y) for wid, corners in groups.items() for x, y in corners]
     yield pd.DataFrame(rows, columns=["wid", "xi", "yi"]).astype({"wid": "int64", "xi": "int64", "yi": "int64"})
 
 

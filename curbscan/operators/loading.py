@@ -9,6 +9,7 @@ the batch partitioned by local date.
 
 from __future__ import annotations
 
+import os
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -57,24 +58,18 @@ def number_day_runs(rows: DataFrame, index_col: str | None = None) -> DataFrame:
     """``no_jour_lecture``: runs of equal ``date_lecture`` in (src_file, src_line) order, from 1.
 
     Each file is numbered on its own; files are stitched within groups
-    sharing the first ten characters of their path (the delivery date) and
-    those groups are then stitched in order, so no task holds more than one
-    file's rows or one group's file summaries.
+    sharing ten characters of their path (the delivery date) after what all
+    paths share, and those groups are then stitched in order, so no task holds
+    more than one file's rows or one group's file summaries.
     """
+    # Every path between the first and the last one starts with what these two share.
+    ends = rows.agg(F.min("src_file"), F.max("src_file")).first()
+    length = len(os.path.commonprefix([path or "" for path in ends])) + 10
     return ordered_groups(
         rows, keys=[], bucket=F.col("src_file"), order=["src_file", "src_line"],
         carry=["date_lecture"],
         starts=lambda prev, cur: ~prev["date_lecture"].eqNullSafe(cur["date_lecture"]),
-        group_col="no_jour_lecture", index_col=index_col, coarse=path_prefix)
-
-
-def path_prefix(src_file):
-    """The first ten characters of a delivered file path.
-
-    A fixed-length prefix never contradicts the order of the full text, so it
-    can group files for stitching; a prefix up to a separator could.
-    """
-    return F.substring(src_file, 1, 10)
+        group_col="no_jour_lecture", index_col=index_col, coarse=lambda path: F.substring(path, 1, length))
 
 
 def with_load_ids(rows: DataFrame, base_id: int, index_col: str = "_load_index") -> DataFrame:

@@ -178,6 +178,13 @@ UNBOUNDED_LEVELS = (NEAR_LEVEL, Level(400.0, 400.0), Level(10_000.0, 10_000.0),
                     Level(250_000.0, 250_000.0), Level(None, None))
 
 
+def broadcast_if_small(cells: DataFrame, bytes_per_edge: int = _BYTES_PER_CELL_EDGE) -> DataFrame:
+    """The persisted cell table, marked for broadcast if its measured size allows."""
+    cells = cells.persist()
+    listed = cells.agg(F.sum(F.size("cand")).alias("n")).first()["n"] or 0
+    return F.broadcast(cells) if listed * bytes_per_edge <= BROADCAST_LIMIT_BYTES else cells
+
+
 def level_index(edges: DataFrame, levels: tuple[Level, ...]) -> tuple[DataFrame, list[bool]]:
     """Cell tables of all levels in one persisted table (column ``lvl``), built with a
     single aggregation, and for each level whether its measured size allows a broadcast.
@@ -241,7 +248,10 @@ def _search_level(df: DataFrame, cells_all: DataFrame, fits: list[bool], levels:
         kx = F.floor(F.col(x) / F.lit(level.cell)).cast("long")
         ky = F.floor(F.col(y) / F.lit(level.cell)).cast("long")
     unresolved = F.col(out).isNull() & F.col(x).isNotNull() & F.col(y).isNotNull()
-    df = df.withColumn("_kx", F.when(unresolved, kx)).withColumn("_ky", F.when(unresolved, ky))
+    # The NULL ``_ky`` of a resolved read meets no cell; its ``_kx`` spreads such reads over
+    # all tasks when the join shuffles.
+    df = df.withColumn("_kx", F.when(unresolved, kx).otherwise(F.xxhash64(x, y))).withColumn(
+        "_ky", F.when(unresolved, ky))
     df = df.join(cells, (F.col("_kx") == F.col(f"_lcx{n}")) & (F.col("_ky") == F.col(f"_lcy{n}")), "left")
     # Only squared distances are computed per candidate; the chosen edge (first
     # minimum, so ties go to the lowest segment and edge) is then described once.

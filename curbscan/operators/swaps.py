@@ -28,22 +28,20 @@ def window_reads(reads: DataFrame, side_swaps: DataFrame, tz: str = LOCAL_TZ,
                  inclusive_end: bool = False) -> DataFrame:
     """(read, window) pairs where the read's vehicle and local time fall in the window.
 
-    The windows table is tiny (one row per known swap), so it is broadcast;
-    its vehicles and overall date span are also pushed to the reads scan.
+    The windows' vehicles, at most the fleet, and their overall date span are
+    pushed to the reads scan.
     """
     windows = swap_windows(side_swaps)
-    spans = windows.collect()
-    if not spans:
+    span = windows.agg(F.to_date(F.min("swap_after")).alias("lo"), F.to_date(F.max("swap_before")).alias("hi"),
+                       F.sort_array(F.collect_set("sk_d_vehicule")).alias("vehicles")).first()
+    if span["lo"] is None or span["hi"] is None:
         return reads.limit(0).select(*reads.columns, *[F.lit(None).cast(t).alias(c) for c, t in (
             ("swap_after", "timestamp_ntz"), ("swap_before", "timestamp_ntz"), ("local_time", "timestamp_ntz"))])
-    vehicles = sorted({r["sk_d_vehicule"] for r in spans})
-    lo = min(r["swap_after"] for r in spans).date()
-    hi = max(r["swap_before"] for r in spans).date()
-    pruned = reads.filter(F.col("sk_d_vehicule").isin(*vehicles)
-                          & F.col("date_lecture").between(F.date_sub(F.lit(lo), 1), F.date_add(F.lit(hi), 1)))
+    pruned = reads.filter(F.col("sk_d_vehicule").isin(*span["vehicles"]) & F.col("date_lecture").between(
+        F.date_sub(F.lit(span["lo"]), 1), F.date_add(F.lit(span["hi"]), 1)))
     local = pruned.withColumn("local_time", tfn.instant_to_local_wall(F.col("horodatage_lecture"), tz))
     upper = (F.col("local_time") <= F.col("swap_before")) if inclusive_end else (F.col("local_time") < F.col("swap_before"))
-    return local.join(F.broadcast(windows), "sk_d_vehicule").filter(
+    return local.join(windows, "sk_d_vehicule").filter(
         (F.col("local_time") > F.col("swap_after")) & upper)
 
 

@@ -4,9 +4,11 @@ side-of-street analysis and correction."""
 from __future__ import annotations
 
 import logging
+import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from curbscan import schemas
 from curbscan.functions import time as tfn
@@ -17,11 +19,15 @@ from curbscan.operators.roads import (ConflictingRoads, nearest_road, read_point
 from curbscan.operators.swaps import mirror, swap_windows, window_reads
 from curbscan.session import new_work_path
 from curbscan.settings import LOCAL_TZ, NEAR_ROAD_M, PLATE_SENTINEL
+from curbscan.sources import fs
 from curbscan.sources.tables import read_table
 from curbscan.sources.warehouse import VersionedTable
 
 log = logging.getLogger(__name__)
 
+_READ_KEY = ["date_lecture", "sk_f_lect"]
+_POSITION = ["latitude", "longitude", "geom_point"]
+
 
 def _reads(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "plate_reads")
@@ -113,8 +119,12 @@ def reads_off_network(spark: SparkSession, data_dir: str) -> DataFrame:
     return no_pos.unionByName(far)
 
 
-def _matched(spark: SparkSession, data_dir: str) -> DataFrame:
-    near = reads_near_roads(_reads(spark, data_dir), _roads(spark, data_dir))
+def _matched(spark: SparkSession, data_dir: str, vehicles: DataFrame | None = None) -> DataFrame:
+    """Reads within 10 m of a road, of the given ``vehicles`` only (default: all)."""
+    reads = _reads(spark, data_dir)
+    if vehicles is not None:
+        reads = reads.join(vehicles, "sk_d_vehicule", "left_semi")
+    near = reads_near_roads(reads, _roads(spark, data_dir))
     return near.select("sk_f_lect", "sk_d_vehicule", "horodatage_lecture", "date_lecture", "plaque",
                        "ind_infraction", F.col("road.segment").alias("segment"),
                        F.col("road.pos").alias("position_m"), F.col("road.side").alias("side"))
@@ -128,15 +138,23 @@ def infractions_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_segment_distinct_plates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated distinct plates per road among reads within 10 m."""
+    """Estimated distinct plates per road among reads within 10 m.
+
+    The sketches stay as small as the plates they have seen, so roads with few
+    reads cost little to shuffle.
+    """
     plate = F.when(F.col("plaque") != F.lit(PLATE_SENTINEL), F.col("plaque"))
     return _matched(spark, data_dir).groupBy("segment").agg(
-        F.approx_count_distinct(plate, 0.01).cast("double").alias("plates_est"))
+        F.hll_sketch_estimate(F.hll_sketch_agg(plate, 14)).cast("double").alias("plates_est"))
+
 
+def _laps(spark: SparkSession, data_dir: str, vehicles: DataFrame | None = None) -> DataFrame:
+    """Numbered lap reads.
 
-def _laps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Numbered lap reads, persisted because lap jobs read them more than once."""
-    return lapops.number_laps(_matched(spark, data_dir)).persist()
+    Numbering reads its input twice, so the matched reads are persisted: roads
+    are searched once.
+    """
+    return lapops.number_laps(_matched(spark, data_dir, vehicles).persist())
 
 
 def segment_laps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -162,13 +180,13 @@ def segment_pass_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def plate_stays_on_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated parking stays: runs of consecutive laps of a road that read a plate."""
-    laps = _laps(spark, data_dir)
+    laps = _laps(spark, data_dir).persist()
     return lapops.plate_stays(laps, lapops.lap_summary(laps))
 
 
 def side_share_by_vehicle_week(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly share of each vehicle's reads on the right of its travel direction."""
-    laps = _laps(spark, data_dir)
+    laps = _laps(spark, data_dir).persist()
     counted = lapops.right_of_travel(laps, lapops.lap_summary(laps))
     return counted.groupBy("sk_d_vehicule", lapops.week_start(F.col("date_lecture")).alias("week_start")).agg(
         F.count(F.lit(1)).alias("reads"), F.sum("right").cast("long").alias("right_reads")
@@ -179,11 +197,11 @@ def swap_window_side_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Right-of-travel share of each swapped vehicle inside versus outside its window."""
     swaps = read_table(spark, data_dir, "side_swaps")
     windows = swap_windows(swaps)
-    vehicles = [r["sk_d_vehicule"] for r in windows.select("sk_d_vehicule").distinct().collect()]
-    laps = _laps(spark, data_dir)
-    counted = lapops.right_of_travel(laps, lapops.lap_summary(laps)).filter(F.col("sk_d_vehicule").isin(*vehicles))
+    # Laps belong to one vehicle, so the other vehicles' reads are never matched to roads.
+    laps = _laps(spark, data_dir, windows.select("sk_d_vehicule")).persist()
+    counted = lapops.right_of_travel(laps, lapops.lap_summary(laps))
     counted = counted.withColumn("local_time", tfn.instant_to_local_wall(F.col("horodatage_lecture"), LOCAL_TZ))
-    flagged = counted.join(F.broadcast(windows), "sk_d_vehicule").withColumn(
+    flagged = counted.join(windows, "sk_d_vehicule").withColumn(
         "inside", (F.col("local_time") > F.col("swap_after")) & (F.col("local_time") < F.col("swap_before")))
     agg = flagged.groupBy("sk_d_vehicule", "swap_after").agg(
         F.count_if("inside").alias("inside_reads"), F.sum(F.when(F.col("inside"), F.col("right"))).alias("in_r"),
@@ -205,12 +223,13 @@ def mirrored_reads(reads: DataFrame, roads_raw: DataFrame, side_swaps: DataFrame
     """Swapped-window reads within 10 m of a road, mirrored across it (one row per read)."""
     in_window = window_reads(reads, side_swaps).select(*reads.columns).dropDuplicates(["sk_f_lect"])
     near = reads_near_roads(in_window, roads_raw)
-    return mirror(near).select("sk_f_lect", F.col("road.segment").alias("segment"), "longitude_new", "latitude_new")
+    return mirror(near).select(*_READ_KEY, F.col("road.segment").alias("segment"), "longitude_new", "latitude_new")
 
 
 def mirror_reads_across_road(spark: SparkSession, data_dir: str) -> DataFrame:
     """Swapped-window reads mirrored across their nearest road."""
-    return mirrored_reads(_reads(spark, data_dir), _roads(spark, data_dir), read_table(spark, data_dir, "side_swaps"))
+    return mirrored_reads(_reads(spark, data_dir), _roads(spark, data_dir), read_table(spark, data_dir, "side_swaps")
+                          ).drop("date_lecture")
 
 
 def corrected_rows(reads: DataFrame, corrections: DataFrame) -> DataFrame:
@@ -226,41 +245,59 @@ def corrected_rows(reads: DataFrame, corrections: DataFrame) -> DataFrame:
         "geom_point", geom).select(*schemas.READS_COLUMNS)
 
 
-def write_corrections(table: VersionedTable, original: DataFrame, corrections: DataFrame, staging: str) -> None:
-    """Rewrite only the dates touched by ``corrections`` (sk_f_lect, longitude_new, latitude_new).
+def _positions_path(table: VersionedTable) -> str:
+    return os.path.join(table.path, "positions", os.path.basename(table.location()))
+
+
+def delivered_positions(table: VersionedTable) -> DataFrame:
+    """Date, id and delivered position of every read of the table's current version corrected so far."""
+    schema = T.StructType([schemas.READS[c] for c in _READ_KEY + _POSITION])
+    path = _positions_path(table)
+    if not fs.exists(table.spark, path):
+        return table.spark.createDataFrame([], schema)
+    return table.spark.read.schema(schema).parquet(path)
+
+
+def uncorrected_reads(table: VersionedTable) -> DataFrame:
+    """The table's reads, each at the position it was delivered with."""
+    saved = delivered_positions(table).select(
+        *_READ_KEY, F.lit(True).alias("_moved"), *[F.col(c).alias(f"_{c}") for c in _POSITION])
+    position = {c: F.when(F.col("_moved"), F.col(f"_{c}")).otherwise(F.col(c)).alias(c) for c in _POSITION}
+    return table.read().join(saved, _READ_KEY, "left").select(*[position.get(c, c) for c in schemas.READS_COLUMNS])
+
+
+def write_corrections(table: VersionedTable, corrections: DataFrame, staging: str) -> None:
+    """Rewrite the dates touched by ``corrections`` (date_lecture, sk_f_lect, longitude_new, latitude_new).
 
-    Positions are first restored from ``original`` (uncorrected) reads, so
-    corrections never stack. The corrected rows of affected dates are written
-    to ``staging`` first, then those date partitions of the table are replaced.
+    Corrections replace earlier ones and never stack, as all start from the
+    delivered positions. Those are kept beside the table before its rows change,
+    so a stopped run can be repeated. The new rows are written to ``staging``
+    first, then the date partitions of the table are replaced.
     """
-    dates = (original.join(corrections.select("sk_f_lect"), "sk_f_lect", "left_semi")
-             .select("date_lecture").distinct())
-    affected = table.read().join(F.broadcast(dates), "date_lecture", "left_semi")
-    originals = original.join(F.broadcast(dates), "date_lecture", "left_semi")
-    restored = affected.join(originals.select(
-        "sk_f_lect", F.col("latitude").alias("_olat"), F.col("longitude").alias("_olon"),
-        F.col("geom_point").alias("_ogeom")), "sk_f_lect", "left")
-    restored = restored.withColumn("latitude", F.coalesce("_olat", "latitude")).withColumn(
-        "longitude", F.coalesce("_olon", "longitude")).withColumn(
-        "geom_point", F.coalesce("_ogeom", "geom_point")).select(*schemas.READS_COLUMNS)
-    corrected_rows(restored, corrections).write.mode("errorifexists").parquet(staging + "/rows")
+    original, saved = uncorrected_reads(table), delivered_positions(table)
+    # One row per date, so small enough for every executor.
+    dates = corrections.select("date_lecture").union(saved.select("date_lecture")).distinct()
+    affected = original.join(F.broadcast(dates), "date_lecture", "left_semi")
+    corrected_rows(affected, corrections).write.mode("errorifexists").parquet(staging + "/rows")
+    (affected.select(*_READ_KEY, *_POSITION).join(corrections, _READ_KEY, "left_semi")
+     .join(saved, _READ_KEY, "left_anti").write.mode("append").parquet(_positions_path(table)))
     table.replace_partitions(staging + "/rows")
 
 
-def apply_corrections(table: VersionedTable, original: DataFrame, roads_raw: DataFrame,
-                      side_swaps: DataFrame, staging: str) -> int:
+def apply_corrections(table: VersionedTable, roads_raw: DataFrame, side_swaps: DataFrame, staging: str) -> int:
     """Mirror swapped-window reads across their nearest road and rewrite the affected dates.
 
-    Corrections are computed from ``original`` (uncorrected) positions, so
-    running the job again never mirrors a read twice. Returns the number of
+    Works on the reads the table holds now, at their delivered positions, so
+    reads loaded or reloaded since the last run are corrected too and running
+    the job again never mirrors a read twice. Returns the number of
     swapped-window reads left unchanged for lack of a road within 10 m.
     """
-    spark = original.sparkSession
+    original = uncorrected_reads(table)
     mirrored_reads(original, roads_raw, side_swaps).write.mode("errorifexists").parquet(staging + "/corrections")
-    corrections = spark.read.parquet(staging + "/corrections")
+    corrections = table.spark.read.parquet(staging + "/corrections")
     in_window = window_reads(original, side_swaps).select("sk_f_lect").distinct()
     unchanged = in_window.join(corrections, "sk_f_lect", "left_anti").count()
-    write_corrections(table, original, corrections, staging)
+    write_corrections(table, corrections, staging)
     log.info("swapped-window reads left unchanged for lack of a road: %d", unchanged)
     return unchanged
 
@@ -269,8 +306,7 @@ def apply_position_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite the reads warehouse with mirrored positions for swapped-window reads."""
     from curbscan.plans.feeds import warehouse_from
     table = warehouse_from(spark, data_dir)
-    original = _reads(spark, data_dir)
-    apply_corrections(table, original, _roads(spark, data_dir), read_table(spark, data_dir, "side_swaps"),
+    apply_corrections(table, _roads(spark, data_dir), read_table(spark, data_dir, "side_swaps"),
                       staging=new_work_path(spark, "corrections"))
     return table.read()
 

@@ -4,11 +4,13 @@ import datetime as dt
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from curbscan.functions import geo
 from curbscan.functions import time as tfn
 from curbscan.operators import loading, mapmatch
 from curbscan.plans import streams
+from curbscan.plans.roads import apply_corrections, mirrored_reads
 from curbscan.plans.studies import register_new_plates
 from curbscan.sources import fs
 from curbscan.sources.feeds import conform_feed_a
@@ -115,3 +117,30 @@ def test_map_matching_does_not_depend_on_the_hour(spark):
     assert inside == across == [1] * 20
     # Reads of a shared vehicle come from many cars, so each takes its nearest road.
     assert _matched(spark, "1", dt.datetime(2024, 5, 1, 12, 59, 20, tzinfo=utc)) == [1] * 10 + [2] + [1] * 9
+
+
+def test_corrections_follow_the_table_and_never_stack(spark, sf0001, tmp_path):
+    roads, delivered = (read_table(spark, sf0001, name) for name in ("road_segments", "plate_reads"))
+    # Made-up windows: every vehicle had its cameras swapped all the time.
+    swaps = delivered.select("sk_d_vehicule", F.expr("timestamp_ntz'2000-01-01'").alias("swap_after"),
+                             F.expr("timestamp_ntz'2100-01-01'").alias("swap_before")).distinct()
+    table = reads_table(spark, str(tmp_path / "reads"))
+    days = F.dayofmonth("date_lecture") % 2
+
+    def correct(name):
+        apply_corrections(table, roads, swaps, str(tmp_path / name))
+        return {r.sk_f_lect: (r.latitude, r.longitude) for r in table.read().collect()}
+
+    everything = {r.sk_f_lect: (r.latitude, r.longitude) for r in delivered.collect()}
+    table.create(delivered.filter(days == 0))
+    first = correct("first")
+    table.append(delivered.filter(days == 1))
+    second = correct("second")
+    moved = {i for i in everything if second[i] != everything[i]}
+    expected = {r.sk_f_lect for r in mirrored_reads(delivered, roads, swaps).collect()}
+    assert moved and moved <= expected
+    assert first.items() <= second.items()
+    assert correct("third") == second
+    # A reload hands out new ids; the same reads are corrected under them.
+    table.replace(delivered.withColumn("sk_f_lect", F.col("sk_f_lect") + 1))
+    assert correct("reloaded") == {i + 1: position for i, position in second.items()}
