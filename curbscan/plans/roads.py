@@ -280,7 +280,8 @@ def write_corrections(table: VersionedTable, corrections: DataFrame, staging: st
     affected = original.join(F.broadcast(dates), "date_lecture", "left_semi")
     corrected_rows(affected, corrections).write.mode("errorifexists").parquet(staging + "/rows")
     (affected.select(*_READ_KEY, *_POSITION).join(corrections, _READ_KEY, "left_semi")
-     .join(saved, _READ_KEY, "left_anti").write.mode("append").parquet(_positions_path(table)))
+     .join(saved, _READ_KEY, "left_anti").dropDuplicates(_READ_KEY)
+     .write.mode("append").parquet(_positions_path(table)))
     table.replace_partitions(staging + "/rows")
 
 
