@@ -33,7 +33,8 @@ _HEX = re.compile(r"[0-9a-f]{16,}")
 #: A name and an assignment sign at the start of a value.
 _TARGET = re.compile(r"""([A-Za-z_][\w.\-]{0,127})["']?[ \t]*(?:=>|:=|[:=])[ \t]*""", re.ASCII)
 #: One part of a value: a quoted literal, or a bare one or name.
-_TERM = re.compile(r""""((?:[^"\\\n]|\\.)*)"|'((?:[^'\\\n]|\\.)*)'|([^\s"',;(){}\[\]]+)""")
+#: A bare one ends before the next field of a URL query.
+_TERM = re.compile(r""""((?:[^"\\\n]|\\.)*)"|'((?:[^'\\\n]|\\.)*)'|((?:[^\s"',;(){}\[\]&]|&(?![\w.\-]+=))+)""")
 _PLUS = re.compile(r"[ \t]*\+[ \t]*(?=[\w\"'])")
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])|\d+")
 #: How strongly parts of a name speak for a secret value.
@@ -57,8 +58,11 @@ def literal_strength(value: str) -> float:
     return min(1.0, bits * len(value) / 60) * (0.4 if classes == 1 else 1.0)
 
 
-def assigned_secrets(text: str, threshold: float = 0.5) -> list[tuple[int, int]]:
-    """Spans of literals that reach a sensitive name, directly or through other names."""
+def assigned_secrets(text: str, threshold: float = 0.5, begun: frozenset[int] = frozenset()) -> list[tuple[int, int]]:
+    """Spans of literals that reach a sensitive name, directly or through other names.
+
+    Quoted literals that start at an offset in ``begun`` are known to be secret.
+    """
     known: dict[str, list[tuple[int, int]]] = {}
     found: set[tuple[int, int]] = set()
     at = 0
@@ -70,6 +74,8 @@ def assigned_secrets(text: str, threshold: float = 0.5) -> list[tuple[int, int]]
                 spans += known[term[3]]
             else:
                 spans.append(term.span(group))
+                if group < 3 and term.start(group) in begun:
+                    found.add(term.span(group))
             at = term.end()
             if not (plus := _PLUS.match(text, at)):
                 break
@@ -94,8 +100,10 @@ def find_secrets(text: str | None) -> list[dict]:
     if signs:
         spans += [("assign", m.start(), m.end(), m.start(2)) for m in _ASSIGN.finditer(text) if len(m[2]) >= 12]
         base = list(spans)
-        spans += [("literal", a, b, a) for a, b in assigned_secrets(text)
-                  if not any(a < end and start < b for _, start, end, _ in base)]
+        begun = frozenset(value for kind, _, _, value in base if kind == "assign")
+        # A pattern's value may end within a literal, which then counts as well.
+        spans += [("literal", a, b, a) for a, b in assigned_secrets(text, begun=begun)
+                  if not any(value <= a and b <= end for _, _, end, value in base)]
     spans.sort(key=lambda s: (s[1], KINDS.index(s[0])))
     return [dict(zip(("kind", "start", "end", "value_start"), s)) for s in spans]
 
