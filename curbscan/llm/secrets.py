@@ -3,7 +3,8 @@
 Three patterns mark well-known forms: values assigned to secret-like names,
 access keys and long hexadecimal strings. Beyond them, assignments in source
 and configuration syntax (``name = "literal"``, ``name: literal``,
-``"name": "literal"``, ``name => literal``) are read as name-value pairs. Values
+``"name": "literal"``, ``name => literal``, ``name: type = "literal"``,
+``table["name"] = "literal"``) are read as name-value pairs. Values
 may be sums of literals and earlier names, so a literal is followed through the
 names it is passed to, and each target's name decides how sensitive it is.
 """
@@ -30,8 +31,14 @@ _ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 _HEX = re.compile(r"[0-9a-f]{16,}")
 
-#: A name and an assignment sign at the start of a value.
-_TARGET = re.compile(r"""([A-Za-z_][\w.\-]{0,127})["']?[ \t]*(?:=>|:=|[:=])[ \t]*""", re.ASCII)
+#: A type as in ``Optional[str]``, ``&'static str`` or ``string | null``.
+_TYPE = r"""[&*]?(?:'\w+[ ])?[A-Za-z_][\w.:]*(?:\[[^="\n]{0,80}\]|<[^="\n]{0,80}>)?[?!]?"""
+#: A name, maybe the end of a subscript, maybe a type, and an assignment sign at the start of a value.
+#: A sign after a type stands apart or before a quote; otherwise it belongs to a value such as ``a2V5=``.
+_TARGET = re.compile(rf"""([A-Za-z_][\w.\-]{{0,127}})["']?(?:[ \t]*\])?[?!]?(?:
+    [ \t]*:[ \t]*({_TYPE}(?:[ \t]*\|[ \t]*{_TYPE}){{0,8}})(?:[ \t]+=|=(?=[ \t]*["']))(?![=>])
+    |[ \t]+\*?string[ \t]*=(?!=)
+    |[ \t]*(?:=>|:=|[:=]))[ \t]*""", re.ASCII | re.VERBOSE)
 #: One part of a value: a quoted literal, or a bare one or name.
 #: A bare one ends before the next field of a URL query.
 _TERM = re.compile(r""""((?:[^"\\\n]|\\.)*)"|'((?:[^'\\\n]|\\.)*)'|((?:[^\s"',;(){}\[\]&]|&(?![\w.\-]+=))+)""")
@@ -84,7 +91,9 @@ def assigned_secrets(text: str, threshold: float = 0.5, begun: frozenset[int] =
             continue
         known[target[1]] = spans = list(dict.fromkeys(spans))[:64]
         value = "".join(text[a:b] for a, b in spans)
-        if (sensitive := name_sensitivity(target[1])) and sensitive * literal_strength(value) >= threshold:
+        # A type can say it too, as in ``key: SecretStr = ...``; after a label it is the name itself.
+        sensitive = max(name_sensitivity(target[1]), name_sensitivity(target[2] or ""))
+        if sensitive and sensitive * literal_strength(value) >= threshold:
             found.update(s for s in spans if s[1] > s[0])
     return sorted(found)
 
