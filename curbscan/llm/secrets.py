@@ -14,6 +14,8 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
+from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,7 +40,7 @@ _TYPE = r"""[&*]?(?:'\w+[ ])?[A-Za-z_][\w.:]*(?:\[[^="\n]{0,80}\]|<[^="\n]{0,80}
 _TARGET = re.compile(rf"""([A-Za-z_][\w.\-]{{0,127}})["']?(?:[ \t]*\])?[?!]?(?:
     [ \t]*:[ \t]*({_TYPE}(?:[ \t]*\|[ \t]*{_TYPE}){{0,8}})(?:[ \t]+=|=(?=[ \t]*["']))(?![=>])
     |[ \t]+\*?string[ \t]*=(?!=)
-    |[ \t]*(?:=>|:=|[:=]))[ \t]*""", re.ASCII | re.VERBOSE)
+    |[ \t]*(?:=>|:=|(\+=)|[:=]))[ \t]*""", re.ASCII | re.VERBOSE)
 #: One part of a value: a quoted literal, or a bare one or name.
 #: A bare one ends before the next field of a URL query.
 _TERM = re.compile(r""""((?:[^"\\\n]|\\.)*)"|'((?:[^'\\\n]|\\.)*)'|((?:[^\s"',;(){}\[\]&]|&(?![\w.\-]+=))+)""")
@@ -48,7 +50,9 @@ _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])|\d+")
 SENSITIVE = {"password": 1.0, "passwd": 1.0, "pwd": 1.0, "passphrase": 1.0, "pass": 0.8, "secret": 1.0,
              "token": 0.9, "apikey": 1.0, "credential": 0.9, "credentials": 0.9, "auth": 0.7, "private": 0.6,
              "access": 0.4, "api": 0.4, "key": 0.5, "client": 0.2, "signing": 0.5, "encryption": 0.5}
-_PLACEHOLDER = re.compile(r"^[<$%{\[]|example|changeme|placeholder|your[_-]|^(.)\1*$|://", re.IGNORECASE)
+#: Marks of placeholders, addresses and prose; none is longer than ``EDGE`` + 1.
+_WEAK = re.compile(r"example|changeme|placeholder|your[_-]|://|\s", re.IGNORECASE)
+EDGE = 10
 
 
 def name_sensitivity(name: str) -> float:
@@ -56,45 +60,91 @@ def name_sensitivity(name: str) -> float:
     return min(1.0, sum(SENSITIVE.get(part.lower(), 0.0) for part in set(_NAME_PART.findall(name))))
 
 
-def literal_strength(value: str) -> float:
-    """0 to 1: how much a literal looks like a generated or chosen secret."""
-    if len(value) < 8 or _PLACEHOLDER.search(value) or any(c.isspace() for c in value):
-        return 0.0
-    bits = -sum(n / len(value) * math.log2(n / len(value)) for n in Counter(value).values())
-    classes = sum(bool(re.search(p, value)) for p in ("[a-z]", "[A-Z]", "[0-9]", "[^A-Za-z0-9]"))
-    return min(1.0, bits * len(value) / 60) * (0.4 if classes == 1 else 1.0)
+class Traits(NamedTuple):
+    """What the strength of a value depends on; that of a sum follows from its parts'."""
+
+    counts: Counter
+    head: str
+    tail: str
+    weak: bool
+
+    @classmethod
+    def of(cls, value: str) -> Traits:
+        return cls(Counter(value), value[:EDGE], value[-EDGE:], bool(_WEAK.search(value)))
+
+    def plus(self, other: Traits) -> Traits:
+        counts = Counter(self.counts)
+        counts.update(other.counts)
+        if counts.total() > 2 ** 40:  # sums of sums can double without end; only the proportions matter then
+            counts = Counter({c: -(-n // 2 ** 20) for c, n in counts.items()})
+        return Traits(counts, (self.head + other.head)[:EDGE], (self.tail + other.tail)[-EDGE:],
+                      self.weak or other.weak or bool(_WEAK.search(self.tail + other.head)))
+
+    def strength(self) -> float:
+        """0 to 1: how much a value looks like a generated or chosen secret."""
+        size = self.counts.total()
+        if size < 8 or self.weak or self.head[0] in "<$%{[" or len({c.lower() for c in self.counts}) == 1:
+            return 0.0
+        bits = -sum(n / size * math.log2(n / size) for n in self.counts.values())
+        found = "".join(self.counts)
+        classes = sum(bool(re.search(p, found)) for p in ("[a-z]", "[A-Z]", "[0-9]", "[^A-Za-z0-9]"))
+        return min(1.0, bits * size / 60) * (0.4 if classes == 1 else 1.0)
+
+
+class Sum:
+    """A value made of several parts: spans of literals and earlier sums."""
+
+    __slots__ = ("parts", "traits")
+
+    def __init__(self, parts: list, traits: Traits):
+        self.parts, self.traits = parts, traits
 
 
 def assigned_secrets(text: str, threshold: float = 0.5, begun: frozenset[int] = frozenset()) -> list[tuple[int, int]]:
     """Spans of literals that reach a sensitive name, directly or through other names.
 
     Quoted literals that start at an offset in ``begun`` are known to be secret.
+    Sums refer to the values they are made of, so each literal is read and
+    reported once, however many sums it is part of.
     """
-    known: dict[str, list[tuple[int, int]]] = {}
+    known: dict[str, tuple[int, int] | Sum] = {}
     found: set[tuple[int, int]] = set()
+
+    def traits(part: tuple[int, int] | Sum) -> Traits:
+        return part.traits if isinstance(part, Sum) else Traits.of(text[slice(*part)])
+
     at = 0
     while target := _TARGET.search(text, at):
-        at, spans = target.end(), []
+        at, name = target.end(), target[1]
+        parts = [known[name]] if target[3] and name in known else []
         while term := _TERM.match(text, at):
             group = term.lastindex or 1
             if group == 3 and term[3] in known:
-                spans += known[term[3]]
+                parts.append(known[term[3]])
             else:
-                spans.append(term.span(group))
+                parts.append(term.span(group))
                 if group < 3 and term.start(group) in begun:
                     found.add(term.span(group))
             at = term.end()
             if not (plus := _PLUS.match(text, at)):
                 break
             at = plus.end()
-        if not spans:
+        if not parts:
             continue
-        known[target[1]] = spans = list(dict.fromkeys(spans))[:64]
-        value = "".join(text[a:b] for a, b in spans)
+        parts = list(dict.fromkeys(parts))
+        value = parts[0] if len(parts) == 1 else Sum(parts, reduce(Traits.plus, map(traits, parts)))
+        known[name] = value
         # A type can say it too, as in ``key: SecretStr = ...``; after a label it is the name itself.
-        sensitive = max(name_sensitivity(target[1]), name_sensitivity(target[2] or ""))
-        if sensitive and sensitive * literal_strength(value) >= threshold:
-            found.update(s for s in spans if s[1] > s[0])
+        sensitive = max(name_sensitivity(name), name_sensitivity(target[2] or ""))
+        if sensitive and sensitive * traits(value).strength() >= threshold:
+            reached = [value]
+            while reached:
+                part = reached.pop()
+                if isinstance(part, Sum):
+                    reached += part.parts
+                    part.parts = []  # reported now
+                elif part[1] > part[0]:
+                    found.add(part)
     return sorted(found)
 
 
