@@ -1,8 +1,9 @@
 """Quality verdicts from rule statistics and an isolation forest.
 
 Every text gets the statistics that quality rules look at: length, symbols,
-repeated lines and repeated passages. Two fixed rules reject texts outright. An
-isolation forest judges the rest: random splits separate an unusual document
+repeated lines and repeated passages. Two fixed rules reject texts outright. Of
+the rest, texts that repeat more than labelled good ones do are rejected, and an
+isolation forest judges their style: random splits separate an unusual document
 from good ones after few steps, and the threshold on that path length comes
 from labelled rows.
 """
@@ -14,7 +15,7 @@ from collections import Counter
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -23,7 +24,9 @@ from curbscan.session import ensure_checkpoint_dir
 from curbscan.sources.tables import read_table
 
 SYMBOLS = "#*$%&|<>"
-STATISTICS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_upper")
+#: Least share of labelled good texts that is kept.
+KEEP_GOOD = 0.99
+STATISTICS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_upper", "n_lines")
 
 
 def repeated_words(found: list[bytes], window: int = 5) -> int:
@@ -46,7 +49,7 @@ def rule_statistics(text: str | None) -> dict[str, int]:
     lines = [line for line in text.split("\n") if line.encode().split()]
     return dict(zip(STATISTICS, (
         len(found), len(b"".join(found).decode()), sum(map(text.count, SYMBOLS)), len(lines) - len(set(lines)),
-        repeated_words(found), sum(map(text.count, "ABCDEFGHIJKLMNOPQRSTUVWXYZ")))))
+        repeated_words(found), sum(map(text.count, "ABCDEFGHIJKLMNOPQRSTUVWXYZ")), len(lines))))
 
 
 def with_rule_statistics(docs: DataFrame, text_col: str = "text") -> DataFrame:
@@ -58,14 +61,28 @@ def with_rule_statistics(docs: DataFrame, text_col: str = "text") -> DataFrame:
 def features(stats: pd.DataFrame) -> np.ndarray:
     """What the forest looks at: word length, symbols and capitals, free of a text's length.
 
-    Lengths and repeats are left to the fixed rules; good texts vary in them
-    so much that they would pass for anomalies.
+    Repeats have a limit of their own, see ``repetition``: most texts have none,
+    so that beside them the forest would separate bad texts less well.
     """
     s = {c: stats[c].to_numpy(np.float64) for c in STATISTICS}
     n, chars = np.maximum(s["n_words"], 1), np.maximum(s["word_chars"], 1)
     return np.column_stack([chars / n, np.log1p(100 * s["n_symbols"] / n), s["n_upper"] / chars])
 
 
+def repetition() -> Column:
+    """Thousandths of a text that are repeated: its lines or its words in repeated passages, whichever are more."""
+    def share(part, whole):
+        return F.ceil(1000 * F.col(part) / F.greatest(F.col(whole), F.lit(1)))
+
+    return F.greatest(share("n_dup_lines", "n_lines"), share("n_repeat_words", "n_words"))
+
+
+def repetition_limit(known: DataFrame, keep_good: float) -> int:
+    """The least ``repetition`` that at least ``keep_good`` of the good rows stay within."""
+    return known.filter("good").select(repetition().alias("r")).agg(
+        F.expr(f"percentile_disc({keep_good}) within group (order by r)")).first()[0]
+
+
 def _expected_path(n: np.ndarray) -> np.ndarray:
     """Mean path length of an unsuccessful search in a random tree of ``n`` rows."""
     n = np.maximum(np.asarray(n, np.float64), 1)
@@ -118,7 +135,7 @@ def with_anomaly(stats: DataFrame, forest: IsolationForest) -> DataFrame:
     return stats.withColumn("anomaly", score(F.struct(*STATISTICS)))
 
 
-def anomaly_threshold(scored: DataFrame, keep_good: float = 0.99) -> float:
+def anomaly_threshold(scored: DataFrame, keep_good: float = KEEP_GOOD) -> float:
     """Score above which a document is rejected, from all labelled rows (``anomaly``, ``good``).
 
     Among thresholds that keep at least ``keep_good`` of the good rows it is the
@@ -141,7 +158,8 @@ def judge_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", te
     ``labels`` marks known documents in ``good_col`` (1 good, 0 bad; null is
     ignored). The forest is grown on at most ``train_rows`` good ones and a
     ``bad_share`` of bad ones, few enough to stay anomalies; the threshold counts
-    all labelled ones that pass the fixed rules. Without a good
+    all labelled ones that pass the fixed rules. It and the limit on repetition
+    may each reject half of the good ones that ``KEEP_GOOD`` gives up. Without a good
     label among them only the fixed rules decide and ``anomaly`` is null. Null
     and empty texts have no words and fail. Repeated rows give repeated rows,
     and further input columns are left out.
@@ -159,8 +177,10 @@ def judge_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", te
     if len(good):
         bad = shuffled.filter("not good").limit(math.ceil(bad_share * len(good))).toPandas()
         forest = IsolationForest(features(pd.concat([good, bad])))
-        limit = anomaly_threshold(with_anomaly(known, forest))
-        judged = with_anomaly(stats, forest).withColumn("kept", ~F.col("base_failed") & (F.col("anomaly") <= limit))
+        keep = (1 + KEEP_GOOD) / 2
+        limit, most_repeated = anomaly_threshold(with_anomaly(known, forest), keep), repetition_limit(known, keep)
+        judged = with_anomaly(stats, forest).withColumn(
+            "kept", ~F.col("base_failed") & (F.col("anomaly") <= limit) & (repetition() <= most_repeated))
     else:
         judged = stats.withColumn("anomaly", F.lit(None).cast("double")).withColumn("kept", ~F.col("base_failed"))
     return judged.withColumnRenamed("_id", id_col)
