@@ -142,7 +142,7 @@ def top_k_inner_product(vectors: DataFrame, is_query: Column, k: int = 5, id_col
     Components become floor(``scale`` * x); scores are integer inner products, and
     ties go to the smaller id. Vectors that are null or hold a null or non-finite
     component take no part, nor do rows with a null id. Shorter vectors count as
-    padded with zeros. Queries with fewer than ``k`` other rows return those there
+    padded with zeros. Rows that repeat an id and its vector count once. Queries with fewer than ``k`` other rows return those there
     are. Among equal vectors only the ``k`` + 1 smallest ids can be in any answer,
     so only they are indexed, however often a vector repeats.
     """
@@ -169,12 +169,14 @@ def top_k_inner_product(vectors: DataFrame, is_query: Column, k: int = 5, id_col
         return pd.DataFrame({"ids": [rows["id"].to_numpy(np.int64).tobytes()], "v": [data.tobytes()],
                              "width": [data.shape[1]]})
 
-    (rows.select("id", "v").withColumn("_n", nth).filter(F.col("_n") <= k + 1).select("id", "v")
+    (rows.select("id", "v").distinct().withColumn("_n", nth).filter(F.col("_n") <= k + 1).select("id", "v")
      .mapInPandas(blocks, "ids binary, v binary, width int").write.parquet(index_path))
     index = spark.read.parquet(index_path)
-    queries = rows.filter("query").select("id", "v")
+    queries = rows.filter("query").select("id", "v").distinct()
     parts = max(1, -(-queries.count() // QUERY_ROWS))
-    seeds = rows.select("id", "v").orderBy(F.xxhash64("id"), "id").limit(SEED_ROWS).toPandas()
+    # Ids are chosen first, so that only the seeds' vectors are compared for repeats.
+    seed_ids = rows.select("id").distinct().orderBy(F.xxhash64("id"), "id").limit(SEED_ROWS)
+    seeds = rows.join(F.broadcast(seed_ids), "id", "left_semi").select("id", "v").distinct().limit(SEED_ROWS).toPandas()
 
     def answers(part: int) -> DataFrame:
         own = queries.filter(F.pmod(F.xxhash64("id"), F.lit(parts)) == part).toPandas()
