@@ -20,8 +20,14 @@ from curbscan.llm.texts import quoted
 from curbscan.sources.tables import read_table
 
 UNKNOWN = "unknown"
-#: A paragraph without any of these is no licence notice.
+#: A line with one of these is reported even if its family isn't known.
 NOTICE_WORDS = ("licens", "licenc", "copyright", "permission", "redistribut", "rights reserved", "public domain")
+#: A word of an n-gram.
+WORD = r"[a-z0-9]+(?:[.-][a-z0-9]+)*"
+#: What surrounds the words of a commented line.
+COMMENT_MARKS = r"^(?:\s|[#*/;%!>|]|--|<!--|(?i:rem|dnl)\s)+|(?:\s|\*/|[#*|]|-->)+$"
+#: Most lines that a notice is wrapped over.
+MOST_LINES = 12
 
 #: Common notices of each licence family.
 NOTICES = {
@@ -64,14 +70,14 @@ OTHER_SENTENCES = [
 
 def ngrams(paragraph: Column) -> Column:
     """Distinct lower-case words and word pairs of a paragraph."""
-    words = F.regexp_extract_all(F.lower(paragraph), F.lit(r"[a-z0-9]+(?:[.-][a-z0-9]+)*"), F.lit(0))
+    words = F.regexp_extract_all(F.lower(paragraph), F.lit(WORD), F.lit(0))
     pairs = F.zip_with(words, F.slice(words, 2, F.greatest(F.size(words), F.lit(1))),
                        lambda a, b: F.concat_ws(" ", a, b))
     return F.array_distinct(F.concat(words, F.filter(pairs, lambda p: p.contains(" "))))
 
 
 def names_licence(paragraph: Column) -> Column:
-    """Whether a paragraph has a word that every notice has one of."""
+    """Whether a paragraph has one of ``NOTICE_WORDS``."""
     lower, found = F.lower(paragraph), F.lit(False)
     for word in NOTICE_WORDS:
         found = found | lower.contains(word)
@@ -126,28 +132,72 @@ class LicenceClassifier:
                 .drop("features", "rawPrediction", "probability", "prediction", "_p"))
 
 
+def passages(text: Column) -> Column:
+    """Runs of lines that may hold one notice: ``start`` and ``end`` (lines from 0, inclusive) and the joined ``text``.
+
+    A run starts at any line, never crosses a blank one, and grows until the
+    lines before its last are as long as the longest known notice. Comment marks
+    around lines are left out.
+    """
+    longest = max(len(n) for notices in NOTICES.values() for n in notices)
+    lines = F.transform(F.split(text, "\n"), lambda line: F.regexp_replace(line, COMMENT_MARKS, ""))
+
+    def runs(lines: Column) -> Column:
+        def from_line(line, start):
+            def joined(n):
+                return F.concat_ws(" ", F.slice(lines, start + 1, n))
+
+            more = F.filter(F.sequence(F.lit(2), F.lit(MOST_LINES)), lambda n: (start + n <= F.size(lines)) & (
+                F.length(joined(n - 1)) < longest) & ~F.array_contains(F.slice(lines, start + 1, n), ""))
+            return F.transform(F.concat(F.array(F.lit(1)), more), lambda n: F.struct(
+                start.alias("start"), (start + n - 1).alias("end"), joined(n).alias("text")))
+
+        return F.flatten(F.transform(lines, from_line))
+
+    # Bound once, as the lines are looked at many times.
+    return F.flatten(F.transform(F.array(lines), runs))
+
+
+def without_overlaps(found: Column) -> Column:
+    """Of passages in order of preference, those that share no line with a preferred one."""
+    def add(taken, p):
+        shared = F.exists(taken, lambda t: (t["start"] <= p["end"]) & (p["start"] <= t["end"]))
+        return F.when(shared, taken).otherwise(F.concat(taken, F.array(p)))
+
+    return F.aggregate(found, F.filter(found, lambda p: F.lit(False)), add)
+
+
 def find_licences(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                   min_similarity: float = 0.6) -> DataFrame:
-    """One row per paragraph that names a licence: id, ``paragraph`` (from 0), ``family``, and why.
-
-    ``family_probability`` is the classifier's, ``similarity`` the share of the
-    nearest known notice of that family found in the paragraph. ``family`` is
-    "unknown" if either is too low. Paragraphs end at line breaks. Null and empty
-    texts have none, repeated rows give repeated rows, and further input columns
-    are left out.
+    """One row per passage that names a licence: id, ``paragraph``, ``family``, and why.
+
+    A passage is a line or several that a notice is wrapped over; ``paragraph`` is
+    its first line, from 0. ``family_probability`` is the classifier's, ``similarity``
+    the share of the nearest known notice of that family found in the passage. Where
+    either is too low, lines with one of ``NOTICE_WORDS`` are "unknown". Null and
+    empty texts have none, repeated rows give repeated rows, and further input
+    columns are left out.
     """
     spark = docs.sparkSession
     classifier = LicenceClassifier(spark)
-    named = docs.select(quoted(id_col).alias("_id"), quoted(text_col).alias("_text")).filter(names_licence(F.col("_text")))
-    paragraphs = (named.select("_id", F.posexplode(F.split("_text", "\n")).alias("paragraph", "text"))
-                  .filter(names_licence(F.col("text"))).withColumn("ngrams", ngrams(F.col("text"))))
+    named = (docs.select(quoted(id_col).alias("_id"), quoted(text_col).alias("_text")).filter(names_licence(F.col("_text")))
+             .withColumn("_row", F.monotonically_increasing_id()))
+    parts = (named.select("_id", "_row", F.explode(passages(F.col("_text"))).alias("p")).select("_id", "_row", "p.*")
+             .filter(names_licence(F.col("text"))).withColumn("ngrams", ngrams(F.col("text"))))
     notices = known_notices(spark).groupBy("family").agg(F.collect_list(ngrams(F.col("notice"))).alias("notices"))
     # One row per family of the list above.
-    compared = classifier.predict(paragraphs).join(F.broadcast(notices), "family").withColumn(
+    compared = classifier.predict(parts).join(F.broadcast(notices), "family").withColumn(
         "similarity", F.array_max(F.transform("notices", lambda n: F.size(F.array_intersect(n, F.col("ngrams"))) / F.size(n))))
     sure = (F.col("family_probability") >= classifier.threshold) & (F.col("similarity") >= min_similarity)
-    return compared.select(F.col("_id").alias(id_col), "paragraph", F.when(sure, F.col("family")).otherwise(
-        UNKNOWN).alias("family"), "family_probability", "similarity", "text")
+    found = compared.withColumn("unsure", ~sure).filter(
+        ~F.col("unsure") | ((F.col("start") == F.col("end")) & names_licence(F.col("text"))))
+    # The fullest match comes first, then the shortest passage.
+    best = F.struct("unsure", (-F.col("similarity")).alias("_order"), (F.col("end") - F.col("start")).alias("_more"),
+                    "start", "end", "family", "family_probability", "similarity", "text")
+    kept = found.groupBy("_row").agg(F.first("_id").alias("_id"), F.sort_array(F.collect_list(best)).alias("found")).select(
+        "_id", F.explode(without_overlaps(F.col("found"))).alias("p")).select("_id", "p.*")
+    return kept.select(F.col("_id").alias(id_col), F.col("start").alias("paragraph"), F.when(
+        F.col("unsure"), UNKNOWN).otherwise(F.col("family")).alias("family"), "family_probability", "similarity", "text")
 
 
 def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:
