@@ -10,6 +10,8 @@ Everything runs as DataFrame operations.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.functions import vector_to_array
@@ -21,7 +23,8 @@ from curbscan.sources.tables import read_table
 
 UNKNOWN = "unknown"
 #: A line with one of these is reported even if its family isn't known.
-NOTICE_WORDS = ("licens", "licenc", "copyright", "permission", "redistribut", "rights reserved", "public domain")
+NOTICE_WORDS = ("licens", "licenc", "lizenz", "copyright", "permission", "redistribut", "rights reserved", "public domain",
+                "(c) 19", "(c) 20", "\N{COPYRIGHT SIGN}", "gpl", "cc by", "cc-by", "apache-2.0", "creative commons")
 #: A word of an n-gram.
 WORD = r"[a-z0-9]+(?:[.-][a-z0-9]+)*"
 #: What surrounds the words of a commented line.
@@ -35,21 +38,24 @@ NOTICES = {
                "Licensed under the Apache License, Version 2.0 (the License); you may not use this file except in "
                "compliance with the License.",
                "SPDX-License-Identifier: Apache-2.0",
-               "This project is distributed under the terms of the Apache License 2.0."],
+               "This project is distributed under the terms of the Apache License 2.0.",
+               "Lizenziert unter der Apache-Lizenz, Version 2.0."],
     "BSD": ["Redistribution and use in source and binary forms, with or without modification, are permitted provided "
             "that the following conditions are met:",
             "Use of this source code is governed by a BSD-style license that can be found in the LICENSE file.",
             "Released under the BSD 3-Clause License.", "SPDX-License-Identifier: BSD-3-Clause"],
     "Creative Commons": ["Licensed under CC BY-NC 4.0.", "Licensed under CC BY 4.0.", "Licensed under CC BY-SA 4.0.",
                          "This work is licensed under a Creative Commons Attribution 4.0 International License.",
-                         "SPDX-License-Identifier: CC-BY-4.0"],
+                         "SPDX-License-Identifier: CC-BY-4.0", "CC BY-SA 4.0", "CC BY 4.0"],
     "GPL": ["This work is licensed under the GNU General Public License, version 3.",
             "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
             "Public License as published by the Free Software Foundation.",
-            "Released under the GPL license, version 2 or later.", "SPDX-License-Identifier: GPL-3.0-or-later"],
+            "Released under the GPL license, version 2 or later.", "SPDX-License-Identifier: GPL-3.0-or-later",
+            "Released under GPLv3.", "Licensed under GPLv2.", "Lizenziert unter der GPL."],
     "MIT": ["Released under the MIT License.", "This software is licensed under the MIT license.",
             "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
-            "associated documentation files.", "SPDX-License-Identifier: MIT"],
+            "associated documentation files.", "SPDX-License-Identifier: MIT",
+            "Lizenziert unter der MIT-Lizenz."],
     "Mozilla": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
                 "Released under the Mozilla Public License 2.0.", "SPDX-License-Identifier: MPL-2.0"],
     "All rights reserved": ["All rights reserved.", "Copyright by the author. All rights reserved.",
@@ -158,6 +164,21 @@ def passages(text: Column) -> Column:
     return F.flatten(F.transform(F.array(lines), runs))
 
 
+def telling_words(min_similarity: float) -> list[str]:
+    """Words of which every text has one that shares ``min_similarity`` of its n-grams with a known notice."""
+    telling = set()
+    for notice in (n for notices in NOTICES.values() for n in notices):
+        words = re.findall(WORD, notice.lower())
+        grams = {(w,) for w in words} | set(zip(words, words[1:]))
+        left = grams
+        for word in sorted(set(words), key=lambda w: (-len(w), w)):  # long words are rare in other texts
+            if len(left) < min_similarity * len(grams) or not left:
+                break
+            telling.add(word)
+            left = {g for g in left if word not in g}
+    return sorted(telling)
+
+
 def without_overlaps(found: Column) -> Column:
     """Of passages in order of preference, those that share no line with a preferred one."""
     def add(taken, p):
@@ -180,10 +201,15 @@ def find_licences(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     """
     spark = docs.sparkSession
     classifier = LicenceClassifier(spark)
-    named = (docs.select(quoted(id_col).alias("_id"), quoted(text_col).alias("_text")).filter(names_licence(F.col("_text")))
+    telling = F.array(*map(F.lit, telling_words(min_similarity)))
+
+    def may_name(text: Column) -> Column:
+        return names_licence(text) | F.arrays_overlap(F.regexp_extract_all(F.lower(text), F.lit(WORD), F.lit(0)), telling)
+
+    named = (docs.select(quoted(id_col).alias("_id"), quoted(text_col).alias("_text")).filter(may_name(F.col("_text")))
              .withColumn("_row", F.monotonically_increasing_id()))
     parts = (named.select("_id", "_row", F.explode(passages(F.col("_text"))).alias("p")).select("_id", "_row", "p.*")
-             .filter(names_licence(F.col("text"))).withColumn("ngrams", ngrams(F.col("text"))))
+             .filter(may_name(F.col("text"))).withColumn("ngrams", ngrams(F.col("text"))))
     notices = known_notices(spark).groupBy("family").agg(F.collect_list(ngrams(F.col("notice"))).alias("notices"))
     # One row per family of the list above.
     compared = classifier.predict(parts).join(F.broadcast(notices), "family").withColumn(
