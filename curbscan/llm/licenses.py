@@ -27,6 +27,8 @@ NOTICE_WORDS = ("licens", "licenc", "lizenz", "copyright", "permission", "redist
                 "(c) 19", "(c) 20", "\N{COPYRIGHT SIGN}", "gpl", "cc by", "cc-by", "apache-2.0", "creative commons")
 #: A word of an n-gram.
 WORD = r"[a-z0-9]+(?:[.-][a-z0-9]+)*"
+#: Words found in most texts, looked for only if a notice has too few others.
+COMMON_WORDS = frozenset("a all and are be by can der for from in is it may of or that the this to under unter use with you".split())
 #: What surrounds the words of a commented line.
 COMMENT_MARKS = r"^(?:\s|[#*/;%!>|]|--|<!--|(?i:rem|dnl)\s)+|(?:\s|\*/|[#*|]|-->)+$"
 #: Most lines that a notice is wrapped over.
@@ -153,8 +155,11 @@ def passages(text: Column) -> Column:
             def joined(n):
                 return F.concat_ws(" ", F.slice(lines, start + 1, n))
 
-            more = F.filter(F.sequence(F.lit(2), F.lit(MOST_LINES)), lambda n: (start + n <= F.size(lines)) & (
-                F.length(joined(n - 1)) < longest) & ~F.array_contains(F.slice(lines, start + 1, n), ""))
+            def size(n):
+                return F.aggregate(F.slice(lines, start + 1, n), F.lit(0), lambda total, part: total + F.length(part))
+
+            more = F.filter(F.sequence(F.lit(2), F.lit(MOST_LINES)), lambda n: (F.length(line) < longest) & (
+                start + n <= F.size(lines)) & (size(n - 1) < longest) & ~F.array_contains(F.slice(lines, start + 1, n), ""))
             return F.transform(F.concat(F.array(F.lit(1)), more), lambda n: F.struct(
                 start.alias("start"), (start + n - 1).alias("end"), joined(n).alias("text")))
 
@@ -171,7 +176,7 @@ def telling_words(min_similarity: float) -> list[str]:
         words = re.findall(WORD, notice.lower())
         grams = {(w,) for w in words} | set(zip(words, words[1:]))
         left = grams
-        for word in sorted(set(words), key=lambda w: (-len(w), w)):  # long words are rare in other texts
+        for word in sorted(set(words), key=lambda w: (w in COMMON_WORDS, -len(w), w)):  # rare ones first
             if len(left) < min_similarity * len(grams) or not left:
                 break
             telling.add(word)
