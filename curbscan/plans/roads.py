@@ -16,9 +16,9 @@ from curbscan.functions.clean import make_point, point_wkt, round_coordinate, wk
 from curbscan.operators import laps as lapops
 from curbscan.operators.roads import (ConflictingRoads, nearest_road, read_points, reads_near_roads,
                                       stage_roads as split_roads, usable_roads)
-from curbscan.operators.swaps import mirror, swap_windows, window_reads
+from curbscan.operators.swaps import mirror, strongest_spans, swap_windows, window_reads
 from curbscan.session import new_work_path
-from curbscan.settings import LOCAL_TZ, NEAR_ROAD_M, PLATE_SENTINEL
+from curbscan.settings import LOCAL_TZ, NEAR_ROAD_M, PLATE_SENTINEL, SHARED_VEHICLES
 from curbscan.sources import fs
 from curbscan.sources.tables import read_table
 from curbscan.sources.warehouse import VersionedTable
@@ -119,9 +119,15 @@ def reads_off_network(spark: SparkSession, data_dir: str) -> DataFrame:
     return no_pos.unionByName(far)
 
 
-def _matched(spark: SparkSession, data_dir: str, vehicles: DataFrame | None = None) -> DataFrame:
-    """Reads within 10 m of a road, of the given ``vehicles`` only (default: all)."""
+def _matched(spark: SparkSession, data_dir: str, vehicles: DataFrame | None = None,
+             shared: bool = True) -> DataFrame:
+    """Reads within 10 m of a road, of the given ``vehicles`` only (default: all).
+
+    Without ``shared``, reads under ids that stand for several cars are left out.
+    """
     reads = _reads(spark, data_dir)
+    if not shared:
+        reads = reads.filter(~F.col("sk_d_vehicule").isin(*SHARED_VEHICLES))
     if vehicles is not None:
         reads = reads.join(vehicles, "sk_d_vehicule", "left_semi")
     near = reads_near_roads(reads, _roads(spark, data_dir))
@@ -217,6 +223,18 @@ def swap_window_side_share(spark: SparkSession, data_dir: str) -> DataFrame:
         F.coalesce(F.col("outside_reads"), F.lit(0)).alias("outside_reads"), share("outside_reads", "out_r").alias("outside_right_share"))
 
 
+def find_swap_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each vehicle's cameras were most likely swapped, judged by its reads alone.
+
+    Cameras read mostly on the right of travel, so the span in which reads on the
+    left exceed those on the right by most is the likeliest window; its counts
+    inside and outside tell how clear it is.
+    """
+    laps = lapops.number_laps(_matched(spark, data_dir, shared=False).persist()).persist()
+    counted = lapops.right_of_travel(laps, lapops.lap_summary(laps))
+    return strongest_spans(counted.withColumn("left", 1 - F.col("right")))
+
+
 # -- side-of-street correction ----------------------------------------------
 
 def mirrored_reads(reads: DataFrame, roads_raw: DataFrame, side_swaps: DataFrame) -> DataFrame:

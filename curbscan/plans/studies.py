@@ -151,6 +151,28 @@ def _check_unregistered(new_rows: DataFrame, stored: DataFrame) -> None:
         raise DuplicateCandidates("a plate would be registered twice for the same project")
 
 
+def _undelivered(registry: VersionedTable) -> DataFrame | None:
+    """Registered rows of a run that stopped before its request files appeared."""
+    run = registry.read_state("request")
+    if not run or not run["rows"] or fs.exists(registry.spark, run["export"]):
+        return None
+    rows = registry.spark.read.parquet(*run["rows"])
+    return rows.join(registry.read(), ["id_projet", "plaque", "id_plaque"], "left_semi").select(*rows.columns)
+
+
+def _write_request_files(rows: DataFrame, folder: str) -> None:
+    """One CSV file per request in ``folder``, named ``<project>_<request>.csv``."""
+    spark, parts = rows.sparkSession, folder + "_parts"
+    (rows.select(F.col("plaque").alias("NO_PLAQ"), F.col("id_plaque").alias("champ2"), *REQUEST)
+     .repartition(*REQUEST).write.mode("errorifexists").partitionBy(*REQUEST).option("header", "true").csv(parts))
+    for project in fs.list_dirs(spark, parts):
+        for request in fs.list_dirs(spark, os.path.join(parts, project)):
+            source = os.path.join(parts, project, request)
+            name = f"{project.split('=', 1)[1]}_{request.split('=', 1)[1]}.csv"
+            for file in (f for f in fs.list_files(spark, source) if f.startswith("part-")):
+                fs.rename(spark, os.path.join(source, file), os.path.join(folder, name))
+
+
 def register_new_plates(reads: DataFrame, studies: DataFrame, registry: VersionedTable,
                         export_dir: str, staging_dir: str) -> DataFrame:
     """Register each request's new plates and write one request file per request.
@@ -158,16 +180,20 @@ def register_new_plates(reads: DataFrame, studies: DataFrame, registry: Versione
     Requests are taken in (project, request number) order: a plate seen by
     several requests of a project is registered by the first. New ids are
     dense and above every stored id. The new rows are written once to
-    ``staging_dir`` and both the request files and the registry append read
-    that copy, so they always agree. The files are written beside it and moved to
-    ``export_dir`` once the registry holds their ids: if the append fails, no
-    file appears, and a rerun recomputes the same rows.
+    ``staging_dir``; the request files and the registry append both read
+    that copy, so they always agree.
+
+    The run is recorded with the registry before the append and closed once its
+    files stand in ``export_dir``. If it stops in between, the next run finds the
+    record and writes the files of the plates already registered along with its
+    own; if the append never happened, it registers them anew. Returns the rows
+    whose files this run delivered. Without any, ``export_dir`` isn't made.
     """
-    stored = registry.read()
+    spark, stored = reads.sparkSession, registry.read()
     candidates = new_plates(reads, studies, stored)
     first = candidates.groupBy("id_projet", "plaque").agg(F.min("no_demande").alias("no_demande"))
     base = loading.max_id(stored, "id_plaque")
-    buckets = int(reads.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     numbered = dense_index(first, order=["id_projet", "plaque"], bucket=hash_bucket(["id_projet", "plaque"], buckets),
                            index_col="_i")
     new_rows = numbered.select(
@@ -175,16 +201,21 @@ def register_new_plates(reads: DataFrame, studies: DataFrame, registry: Versione
         *[F.lit(None).cast(t).alias(c) for c, t in
           (("rta", "string"), ("udl", "string"), ("plaque_est_valide", "boolean"), ("municipalite", "string"))])
     new_rows.write.mode("errorifexists").parquet(staging_dir)
-    spark = reads.sparkSession
     staged = spark.read.parquet(staging_dir)
     _check_unregistered(staged, stored)
-    (staged.select(F.col("plaque").alias("NO_PLAQ"), F.col("id_plaque").alias("champ2"), *REQUEST)
-     .repartition(*REQUEST).write.mode("errorifexists").partitionBy(*REQUEST)
-     .option("header", "true").csv(staging_dir + "_files"))
+    late, parts = _undelivered(registry), [staging_dir]
+    if late is not None:
+        parts.append(staging_dir + "_late")
+        late.write.mode("errorifexists").parquet(parts[1])
+    delivered = spark.read.parquet(*parts)
+    _write_request_files(delivered, staging_dir + "_files")
+    registry.write_state("request", {"rows": parts, "export": export_dir})
     registry.append(staged.select(*schemas.REGISTRY_COLUMNS))
-    fs.rename(spark, staging_dir + "_files", export_dir)
-    return staged.select("id_projet", "plaque", "no_demande", "id_plaque", "rta", "udl",
-                         "plaque_est_valide", "municipalite")
+    if fs.exists(spark, staging_dir + "_files"):
+        fs.rename(spark, staging_dir + "_files", export_dir)
+    registry.write_state("request", {"rows": [], "export": export_dir})
+    return delivered.select("id_projet", "plaque", "no_demande", "id_plaque", "rta", "udl",
+                            "plaque_est_valide", "municipalite")
 
 
 def plate_request(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,6 +17,9 @@ FEED_B_NO, FEED_B_NAME = 1, "feed_b"
 MISSING_VEHICLE = "0"
 FEED_B_VEHICLE = "1"
 
+# Vehicle ids that stand for several cars.
+SHARED_VEHICLES = (MISSING_VEHICLE, FEED_B_VEHICLE)
+
 # Text stored for a missing plate, and the stored plate length of feed A.
 PLATE_SENTINEL = "NULL"
 PLATE_MAX_LEN = 15

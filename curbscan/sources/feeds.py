@@ -20,6 +20,10 @@ from curbscan.settings import (FEED_A_NAME, FEED_A_NO, FEED_B_NAME, FEED_B_NO, F
                                LOCAL_TZ)
 
 
+# A comma and the field after it. The possessive loops take no stack, so a quoted field may have any length.
+_CSV_FIELD = r',("[^"]*+(?:""[^"]*+)*+"|[^,]*)'
+
+
 def land_csv_texts(files: DataFrame, schema: T.StructType) -> DataFrame:
     """Landed rows of CSV files held as text: one row per file, ``src_file`` and ``body``.
 
@@ -28,7 +32,7 @@ def land_csv_texts(files: DataFrame, schema: T.StructType) -> DataFrame:
     are NULL; a value that its column's type can't hold stops the job.
     """
     def fields(line: Column) -> Column:
-        found = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(r',("(?:[^"]|"")*"|[^,]*)'), F.lit(1))
+        found = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_CSV_FIELD), F.lit(1))
         return F.transform(found, lambda f: F.when(f.startswith('"'), F.replace(
             f.substr(F.lit(2), F.length(f) - 2), F.lit('""'), F.lit('"'))).otherwise(f))
 

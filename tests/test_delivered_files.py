@@ -13,8 +13,9 @@ from curbscan.sources.tables import read_table
 
 
 def test_landed_rows_equal_a_csv_reader(spark, sf0001):
-    # Made-up files: reordered and quoted columns, an unknown one, commas and quotes in a plate.
-    made_up = [("x.csv", 'LicensePlate,Odd,Latitude\r\n"A,""1""",z,45.5\r\n ,,\r\n"",q,"1"\r\n'), ("e.csv", ""), ("h.csv", "Latitude\n")]
+    # Made-up files: reordered and quoted columns, an unknown one, commas and quotes in a plate, a long field.
+    made_up = [("x.csv", 'LicensePlate,Odd,Latitude\r\n"A,""1""",z,45.5\r\n ,,\r\n"",q,"1"\r\n'), ("e.csv", ""), ("h.csv", "Latitude\n"),
+               ("l.csv", 'Odd,LicensePlate,Latitude\n"' + 'long ""text"", ' * 7000 + '",B2,45.5\n')]
     files = read_table(spark, sf0001, "feed_a_files").unionByName(spark.createDataFrame(made_up, "src_file string, body string"))
     want = Counter()
     for f in files.collect():

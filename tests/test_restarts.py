@@ -73,8 +73,20 @@ def test_no_request_file_without_a_registered_plate(spark, tmp_path, monkeypatch
         register_new_plates(reads, studies, registry, str(tmp_path / "files"), str(tmp_path / "rows"))
     assert not fs.exists(spark, str(tmp_path / "files"))
     monkeypatch.undo()
-    register_new_plates(reads, studies, registry, str(tmp_path / "files"), str(tmp_path / "rows2"))
-    assert fs.exists(spark, str(tmp_path / "files")) and registry.read().count() == 1
+
+    # The next run stops after the append, before the files appear.
+    rename = fs.rename
+    monkeypatch.setattr(fs, "rename", lambda s, a, b: stopping(a) if b == str(tmp_path / "files") else rename(s, a, b))
+    with pytest.raises(Stop):
+        register_new_plates(reads, studies, registry, str(tmp_path / "files"), str(tmp_path / "rows2"))
+    assert registry.read().count() == 1 and not fs.exists(spark, str(tmp_path / "files"))
+    monkeypatch.undo()
+
+    row, = register_new_plates(reads, studies, registry, str(tmp_path / "files"), str(tmp_path / "rows3")).collect()
+    assert (row.plaque, registry.read().count()) == ("A1", 1)
+    assert fs.read_text(spark, str(tmp_path / "files" / "10_1.csv")) == f"NO_PLAQ,champ2\nA1,{row.id_plaque}"
+    assert register_new_plates(reads, studies, registry, str(tmp_path / "more"), str(tmp_path / "rows4")).count() == 0
+    assert not fs.exists(spark, str(tmp_path / "more"))
 
 
 def test_instants_do_not_depend_on_a_session_with_daylight_saving(spark):
