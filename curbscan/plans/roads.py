@@ -284,23 +284,27 @@ def uncorrected_reads(table: VersionedTable) -> DataFrame:
     return table.read().join(saved, _READ_KEY, "left").select(*[position.get(c, c) for c in schemas.READS_COLUMNS])
 
 
-def write_corrections(table: VersionedTable, corrections: DataFrame, staging: str) -> None:
+def write_corrections(table: VersionedTable, corrections: DataFrame, original: DataFrame | None = None,
+                      replaced: DataFrame | None = None) -> None:
     """Rewrite the dates touched by ``corrections`` (date_lecture, sk_f_lect, longitude_new, latitude_new).
 
     Corrections replace earlier ones and never stack, as all start from the
     delivered positions. Those are kept beside the table before its rows change,
-    so a stopped run can be repeated. The new rows are written to ``staging``
-    first, then the date partitions of the table are replaced.
+    so a stopped run can be repeated. All dates then change together.
+
+    ``original`` holds the reads at their delivered positions, by default those of
+    the table. If it differs from them on further dates, ``replaced`` names these (date_lecture).
     """
-    original, saved = uncorrected_reads(table), delivered_positions(table)
-    # One row per date, so small enough for every executor.
-    dates = corrections.select("date_lecture").union(saved.select("date_lecture")).distinct()
+    original, saved = uncorrected_reads(table) if original is None else original, delivered_positions(table)
+    dates = corrections.select("date_lecture").union(saved.select("date_lecture"))
+    dates = (dates if replaced is None else dates.union(replaced.select("date_lecture"))).distinct().persist()
+    # One row per date, so small enough for every executor and for the commit.
     affected = original.join(F.broadcast(dates), "date_lecture", "left_semi")
-    corrected_rows(affected, corrections).write.mode("errorifexists").parquet(staging + "/rows")
+    folder = table.stage_partitions(corrected_rows(affected, corrections))
     (affected.select(*_READ_KEY, *_POSITION).join(corrections, _READ_KEY, "left_semi")
      .join(saved, _READ_KEY, "left_anti").dropDuplicates(_READ_KEY)
      .write.mode("append").parquet(_positions_path(table)))
-    table.replace_partitions(staging + "/rows")
+    table.switch_partitions(folder, [str(r.date_lecture) for r in dates.collect()])
 
 
 def apply_corrections(table: VersionedTable, roads_raw: DataFrame, side_swaps: DataFrame, staging: str) -> int:
@@ -316,7 +320,7 @@ def apply_corrections(table: VersionedTable, roads_raw: DataFrame, side_swaps: D
     corrections = table.spark.read.parquet(staging + "/corrections")
     in_window = window_reads(original, side_swaps).select("sk_f_lect").distinct()
     unchanged = in_window.join(corrections, "sk_f_lect", "left_anti").count()
-    write_corrections(table, corrections, staging)
+    write_corrections(table, corrections)
     log.info("swapped-window reads left unchanged for lack of a road: %d", unchanged)
     return unchanged
 

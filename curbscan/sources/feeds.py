@@ -43,7 +43,8 @@ def land_csv_texts(files: DataFrame, schema: T.StructType) -> DataFrame:
 
     def value(field: T.StructField) -> Column:
         at = F.array_position("_names", F.lit(field.name)).cast("int")
-        text = F.when(at > 0, F.get("_fields", at - 1))
+        # Later filters may run before the header is dropped, and its names can't be cast.
+        text = F.when((at > 0) & (F.col("_at") > 0), F.get("_fields", at - 1))
         return F.nullif(text, F.lit("")).cast(field.dataType).alias(field.name)
 
     return rows.select("src_file", (F.col("_at") + 1).cast("int").alias("src_line"), *map(value, schema.fields))

@@ -9,8 +9,10 @@ visible all at once and readers never see a half-written table.
 * ``append`` adds files to the current version through Spark's commit
   protocol; a failed job leaves nothing visible.
 * ``replace`` writes a new version.
-* ``replace_partitions`` overwrites only the given partitions of the current
-  version from rows that were first written to a separate staging location.
+* ``stage_partitions`` and ``switch_partitions`` replace some partitions of the
+  current version. Their new rows are written to a *layer* beside the old
+  ones and stay invisible until one small file names the layer and the
+  partitions that it takes over: readers see all of them old or all new.
 """
 
 from __future__ import annotations
@@ -62,10 +64,24 @@ class VersionedTable:
         return os.path.join(self.path, version)
 
     # -- reads --------------------------------------------------------------
+    def _layers(self) -> list[tuple[str, list[str]]]:
+        """Folders that hold rows of the current version, oldest first, each with the partitions it took over."""
+        version = self.location()
+        root = os.path.join(version, "_layers")
+        commits = [json.loads(fs.read_text(self.spark, os.path.join(root, f)))
+                   for f in fs.list_files(self.spark, root) if f.endswith(".json")]
+        return [(version, []), *[(os.path.join(root, c["folder"]), c["partitions"]) for c in commits]]
+
     def read(self) -> DataFrame:
         """The current version, columns in declared order."""
-        df = self.spark.read.schema(self.schema).parquet(self.location())
-        return df.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields])
+        kind, found, taken = self.schema[self.partition_col].dataType, None, set()
+        for folder, partitions in reversed(self._layers()):
+            rows = self.spark.read.schema(self.schema).parquet(folder)
+            if taken:
+                rows = rows.filter(~F.col(self.partition_col).isin(*[F.lit(v).cast(kind) for v in sorted(taken)]))
+            found = rows if found is None else rows.unionByName(found)
+            taken |= set(partitions)
+        return found.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields])
 
     # -- writes -------------------------------------------------------------
     def _writer(self, df: DataFrame):
@@ -83,7 +99,7 @@ class VersionedTable:
         self.replace(df)
 
     def append(self, df: DataFrame) -> None:
-        self._writer(df).mode("append").parquet(self.location())
+        self._writer(df).mode("append").parquet(self._layers()[-1][0])
 
     def replace(self, df: DataFrame) -> str:
         """Write ``df`` as a new version; it becomes current when its commit ends."""
@@ -108,11 +124,19 @@ class VersionedTable:
         stamp = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
         fs.write_text(self.spark, os.path.join(self.location(), "_state", f"{name}-{stamp}.json"), json.dumps(record))
 
-    def replace_partitions(self, staged_path: str) -> None:
-        """Overwrite, in the current version, exactly the partitions present at ``staged_path``."""
-        staged = self.spark.read.schema(self.schema).parquet(staged_path)
-        (self._writer(staged).mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").parquet(self.location()))
+    def stage_partitions(self, df: DataFrame) -> str:
+        """Write rows that will replace partitions of the current version; readers don't see them yet."""
+        folder = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+        self._writer(df).mode("errorifexists").parquet(os.path.join(self.location(), "_layers", folder))
+        return folder
+
+    def switch_partitions(self, folder: str, partitions: list[str]) -> None:
+        """Put the staged rows in the place of all ``partitions`` (values as text), at once."""
+        root = os.path.join(self.location(), "_layers")
+        number = sum(f.endswith(".json") for f in fs.list_files(self.spark, root)) + 1
+        draft = os.path.join(root, folder + ".draft")
+        fs.write_text(self.spark, draft, json.dumps({"folder": folder, "partitions": sorted(partitions)}))
+        fs.rename(self.spark, draft, os.path.join(root, f"{number:08d}.json"))
 
 
 def reads_table(spark: SparkSession, path: str) -> VersionedTable:
