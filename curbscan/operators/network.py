@@ -73,3 +73,32 @@ def connected_components(nodes: DataFrame, links: DataFrame, max_rounds: int = 1
         "segment", F.coalesce(F.least("p", "segment"), F.col("segment")).alias("component"))
     sizes = labelled.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
     return labelled.join(sizes, "component").select("segment", "component", "size")
+
+
+def road_distances(ends: DataFrame, reach: float) -> DataFrame:
+    """(a, b, metres): the shortest way along the roads between two road ends, up to ``reach`` metres.
+
+    ``ends`` has s, e (a road's end vertices), total (its length) and way (1 or -1 for
+    roads that may only be driven along or against their vertex order, else 0).
+    Each round joins the ways known so far end to end, which doubles the number of
+    roads they may span; only short ways are kept, so their number grows with the
+    roads, not with pairs of them.
+    """
+    ensure_checkpoint_dir(ends.sparkSession)
+    along = ends.filter(F.col("way") >= 0).select(F.col("s").alias("a"), F.col("e").alias("b"), F.col("total").alias("metres"))
+    against = ends.filter(F.col("way") <= 0).select(F.col("e").alias("a"), F.col("s").alias("b"), F.col("total").alias("metres"))
+
+    def shortest(ways: DataFrame) -> DataFrame:
+        return ways.filter((F.col("a") != F.col("b")) & (F.col("metres") <= reach)).groupBy("a", "b").agg(
+            F.min("metres").alias("metres")).checkpoint()
+
+    def state(ways: DataFrame) -> tuple:
+        # Whole micrometres add up to the same sum in any order.
+        return tuple(ways.agg(F.count("*"), F.sum(F.round(F.col("metres") * 1e6).cast("long"))).first())
+
+    ways, before = shortest(along.unionByName(against)), None
+    while before != (before := state(ways)):
+        onward = ways.select(F.col("a").alias("b"), F.col("b").alias("c"), F.col("metres").alias("more"))
+        joined = ways.join(onward, "b").select("a", F.col("c").alias("b"), (F.col("metres") + F.col("more")).alias("metres"))
+        ways = shortest(ways.unionByName(joined))
+    return ways

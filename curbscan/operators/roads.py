@@ -47,6 +47,16 @@ def usable_roads(raw: DataFrame) -> DataFrame:
     return roads.select(F.col("segment").cast("long"), "geometry").distinct()
 
 
+def driven_roads(raw: DataFrame) -> DataFrame:
+    """``usable_roads`` with ``way``: 1 or -1 where traffic may only follow or oppose the vertex order, else 0.
+
+    Rows that disagree about a road leave it open both ways.
+    """
+    roads = normalise_roads(raw).filter(F.col("geometry").isNotNull())
+    way = F.when(F.min("sens_cir") == F.max("sens_cir"), F.min("sens_cir")).otherwise(0)
+    return usable_roads(raw).join(roads.groupBy(F.col("segment").cast("long").alias("segment")).agg(way.alias("way")), "segment")
+
+
 def stage_roads(raw: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Split delivered roads into (staged roads, quarantined rows, conflicting ids).
 
