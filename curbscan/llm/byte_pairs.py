@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import json
 import os
+import struct
 import unicodedata
 from functools import lru_cache
 
@@ -31,7 +32,7 @@ from curbscan.sources.tables import read_table
 #: Pre-tokens of byte-level tokenizers: English clitics, words, numbers, other characters, white space.
 PRE_TOKEN = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 #: Pre-tokens kept by a worker before it starts afresh, and the longest one it keeps.
-CACHE_ENTRIES, CACHED_LENGTH = 300_000, 64
+CACHE_ENTRIES, CACHED_LENGTH = 600_000, 64
 _NEVER = 1 << 62
 
 
@@ -53,7 +54,8 @@ class _PackedIds(dict):
         self.encode = encode
 
     def __missing__(self, pre_token: str) -> bytes:
-        ids = np.array(self.encode(pre_token.encode()), "<u4").tobytes()
+        ids = self.encode(pre_token)
+        ids = struct.pack(f"<{len(ids)}I", *ids)
         if len(pre_token) <= CACHED_LENGTH:
             if len(self) >= CACHE_ENTRIES:
                 self.clear()
@@ -88,6 +90,9 @@ class BytePairs:
             if i not in self.special.values() and (len(text) == 1 or i in self.parts):
                 self.endings.add_word(text.decode("latin-1"), (i, len(text)))
         self.endings.make_automaton()
+        # With a token for every byte, every prefix has an encoding.
+        if len({t for t in self.texts.values() if len(t) == 1}) < 256:
+            raise ValueError("the vocabulary lacks some bytes")
         self.compatible = lru_cache(1 << 18)(self._compatible)
         self.packed = _PackedIds(self.token_ids)
         #: Characters met so far that have a category in Unicode.
@@ -115,21 +120,20 @@ class BytePairs:
             else:
                 right, right_ends = first, right_born
 
-    def token_ids(self, pre_token: bytes) -> list[int]:
+    def token_ids(self, pre_token: str) -> list[int]:
         """The ids of one pre-token."""
-        last = [(-1, 0)] * (len(pre_token) + 1)
-        compatible = self.compatible
-        for end, (token, length) in self.endings.iter(pre_token.decode("latin-1")):
-            before, known = end + 1 - length, last[end + 1][1]
-            if not known and (before == 0 or last[before][1] and compatible(last[before][0], token)):
-                last[end + 1] = token, length
-        ids, at = [], len(pre_token)
+        # The automaton takes text, so each byte is passed as the character of its value.
+        text = pre_token if pre_token.isascii() else pre_token.encode().decode("latin-1")
+        tokens, starts, compatible, done = [0] * (len(text) + 1), [0] * (len(text) + 1), self.compatible, -1
+        for end, (token, length) in self.endings.iter(text):
+            if end != done:  # no token found yet that ends here
+                start = end + 1 - length
+                if not start or compatible(tokens[start], token):
+                    tokens[end + 1], starts[end + 1], done = token, start, end
+        ids, at = [], len(text)
         while at:
-            token, length = last[at]
-            if not length:
-                raise ValueError("the vocabulary has no encoding for a text")
-            ids.append(token)
-            at -= length
+            ids.append(tokens[at])
+            at = starts[at]
         return ids[::-1]
 
     def _pre_tokens(self, text: str) -> list[str]:
