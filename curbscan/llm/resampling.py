@@ -15,14 +15,14 @@ all documents and the weights need them.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
-from itertools import islice
+from collections.abc import Iterable, Iterator
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, LongType, StructType
+from pyspark.sql.types import LongType, StructType
 
 from curbscan.llm.texts import quoted, with_text_columns
 from curbscan.session import new_work_path
@@ -67,31 +67,48 @@ def text_words(text: str | None) -> list[bytes]:
     return text.encode().translate(_WORD_BYTES).split() if text else []
 
 
-def features(words: list[bytes], longest: int = 2) -> Iterator[bytes]:
+def features(words: list[bytes], longest: int = 2) -> list[bytes]:
     """All runs of 1 to ``longest`` consecutive words, joined by a space."""
-    yield from words
-    for n in range(2, longest + 1):
-        yield from map(b" ".join, zip(*(words[i:] for i in range(n))))
+    runs = [map(b" ".join, zip(*(words[i:] for i in range(n)))) for n in range(2, longest + 1)]
+    return list(chain(words, *runs))
 
 
-def feature_buckets(words: list[bytes], buckets: int, longest: int = 2) -> np.ndarray:
+def feature_buckets(found: Iterable[bytes], buckets: int) -> np.ndarray:
     """The bucket of every feature, repeats included."""
-    found, rest = [np.empty(0, "<u4")], features(words, longest)
+    hashed, rest = [np.empty(0, "<u4")], iter(found)
     while chunk := list(islice(rest, _CHUNK)):
         distinct = dict.fromkeys(chunk)
-        hashed = (checksums(list(distinct)) % np.uint32(buckets)).astype("<u4")
+        numbers = (checksums(list(distinct)) % np.uint32(buckets)).astype("<u4")
         distinct.update(zip(distinct, range(len(distinct))))
-        found.append(hashed[np.fromiter(map(distinct.__getitem__, chunk), np.int64, len(chunk))])
-    return np.concatenate(found)
+        hashed.append(numbers[np.fromiter(map(distinct.__getitem__, chunk), np.int64, len(chunk))])
+    return np.concatenate(hashed)
 
 
 def with_buckets(docs: DataFrame, text_col: str = "text", buckets: int = 10_000, longest: int = 2) -> DataFrame:
-    """``docs`` with ``n_words`` and ``buckets``, the packed buckets (four bytes each) of each whole text's features."""
-    def of(text: str | None) -> dict:
-        words = text_words(text)
-        return {"n_words": len(words), "buckets": feature_buckets(words, buckets, longest).tobytes()}
+    """The columns of ``docs`` but the text, with ``n_words`` and ``buckets``: packed, four bytes for each feature.
 
-    return with_text_columns(docs, text_col, StructType().add("n_words", LongType()).add("buckets", BinaryType()), lambda: of)
+    Features of many texts are hashed together, as that is what makes long matrices.
+    """
+    def run(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in columns:
+            words, sizes = [], []
+
+            def of(text: pa.Scalar) -> list[bytes]:
+                own = text_words(text.as_py())
+                found = features(own, longest)
+                words.append(len(own))
+                sizes.append(len(found))
+                return found
+
+            packed = feature_buckets(chain.from_iterable(map(of, texts)), buckets).tobytes()
+            ends = (4 * np.cumsum([0, *sizes])).tolist()
+            yield pa.StructArray.from_arrays([pa.array(words, pa.int64()), pa.array(
+                [packed[a:b] for a, b in zip(ends, ends[1:])], pa.binary())], ["n_words", "buckets"])
+
+    run.__annotations__ = {"columns": Iterator[pa.Array], "return": Iterator[pa.Array]}
+    parse = F.arrow_udf(run, "n_words long, buckets binary").asNondeterministic()
+    kept = [quoted(c) for c in docs.columns if c != text_col]
+    return docs.select(*kept, parse(quoted(text_col)).alias("_hashed")).select(*kept, "_hashed.n_words", "_hashed.buckets")
 
 
 def bucket_counts(hashed: DataFrame, buckets: int) -> dict[int, int]:
@@ -170,8 +187,7 @@ def resample(docs: DataFrame, target: DataFrame, id_col: str = "doc_id", text_co
     """
     spark = docs.sparkSession
     path = new_work_path(spark, "feature-buckets")
-    with_buckets(docs.select(quoted(id_col).alias("id"), quoted(text_col).alias("text")), "text", buckets, longest).select(
-        "id", "n_words", "buckets").write.parquet(path)
+    with_buckets(docs.select(quoted(id_col).alias("id"), quoted(text_col).alias("text")), "text", buckets, longest).write.parquet(path)
     hashed = spark.read.parquet(path)
     wanted = with_buckets(target.select(quoted(text_col).alias("text")), "text", buckets, longest)
     gains = bucket_gains(bucket_counts(hashed, buckets), bucket_counts(wanted, buckets), buckets)
