@@ -9,18 +9,15 @@ The candidate edges of a cell travel as one array, so the join yields one
 row per read and the closest edge is chosen with array functions inside the
 row: no shuffle and no per-pair rows.
 
-For an unbounded nearest road the search runs a short chain of levels with
-growing radius; a read resolved at one level passes a NULL key to the next
-levels, so only unresolved reads do more work. The last level holds every
-edge in a single cell. The cell tables derive from the roads alone (a fixed,
-city-sized input); each is broadcast when its measured size allows, and
-joined with a shuffle otherwise.
+For a nearest road at any distance, reads without one nearby look up a second
+table: for every cell that holds a read, the edges that can be nearest to some
+point of the cell. It is found by descending through nested cells of roads, see
+``nearest_cells``. The cell tables are broadcast when their measured size
+allows, and joined with a shuffle otherwise.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -124,17 +121,12 @@ def once(df: DataFrame, expr: Column, name: str) -> DataFrame:
     return df.select("*", F.explode_outer(F.array(expr)).alias(name))
 
 
-def cell_index(edges: DataFrame, radius: float | None, cell: float | None,
-               extra: tuple[str, ...] = ()) -> DataFrame:
+def cell_index(edges: DataFrame, radius: float, cell: float, extra: tuple[str, ...] = ()) -> DataFrame:
     """Cell table (cx, cy, cand) where ``cand`` lists the edges within ``radius`` reach.
 
-    ``radius`` None builds one catch-all cell holding every edge; ``extra``
-    edge columns travel along in every candidate entry.
+    ``extra`` edge columns travel along in every candidate entry.
     """
     edge = _edge_struct(extra)
-    if radius is None:
-        return edges.groupBy().agg(F.collect_list(edge).alias("cand")).select(
-            F.lit(0).cast("long").alias("cx"), F.lit(0).cast("long").alias("cy"), "cand")
 
     def span(lo: Column, hi: Column) -> Column:
         return F.sequence(F.floor((lo - F.lit(radius)) / F.lit(cell)).cast("long"),
@@ -175,17 +167,11 @@ ROAD_TYPE = ("struct<d2:double,segment:bigint,i:int,t:double,qx:double,qy:double
              "side:int,d:double>")
 
 
-@dataclass(frozen=True)
-class Level:
-    radius: float | None
-    cell: float | None
-
-
-# Search levels: the first answers "within 10 m" questions alone; later levels
-# widen the radius for reads with no road nearby; the last holds every edge.
-NEAR_LEVEL = Level(10.0, 100.0)
-UNBOUNDED_LEVELS = (NEAR_LEVEL, Level(400.0, 400.0), Level(10_000.0, 10_000.0),
-                    Level(250_000.0, 250_000.0), Level(None, None))
+# Search radius and cell size that answer "within 10 m" questions, and the cell size for any distance.
+NEAR_RADIUS, NEAR_CELL = 10.0, 100.0
+ANY_CELL = 200.0
+# Cells nest eight by eight; this many times over, four of them hold every place on Earth.
+_NEST, _DEPTH = 8, 6
 
 
 def broadcast_if_small(cells: DataFrame, bytes_per_edge: int = _BYTES_PER_CELL_EDGE) -> DataFrame:
@@ -195,74 +181,84 @@ def broadcast_if_small(cells: DataFrame, bytes_per_edge: int = _BYTES_PER_CELL_E
     return F.broadcast(cells) if listed * bytes_per_edge <= BROADCAST_LIMIT_BYTES else cells
 
 
-def level_index(edges: DataFrame, levels: tuple[Level, ...]) -> tuple[DataFrame, list[bool]]:
-    """Cell tables of all levels in one persisted table (column ``lvl``), built with a
-    single aggregation, and for each level whether its measured size allows a broadcast.
+def _can_be_nearest(pairs: DataFrame, cell: float) -> DataFrame:
+    """Pairs of a cell (cx, cy) and a box (x0, y0, x1, y1) that may hold the nearest road of some point of the cell.
 
-    A level without a radius is one catch-all cell (0, 0) holding every edge.
+    Every point of a cell has a road no farther than the far side of any box, so
+    a box whose near side is farther than that can't hold its nearest one.
     """
-    specs = F.array(*[F.struct(F.lit(n).alias("lvl"), F.lit(lv.radius).cast("double").alias("r"),
-                               F.lit(lv.cell).cast("double").alias("c")) for n, lv in enumerate(levels)])
-    rows = edges.select(_edge_struct().alias("e"), F.least("ax", "bx").alias("x0"), F.greatest("ax", "bx").alias("x1"),
-                        F.least("ay", "by").alias("y0"), F.greatest("ay", "by").alias("y1"))
-    rows = rows.select("*", F.explode(specs).alias("L"))
-
-    def span(lo: str, hi: str):
-        r, c = F.col("L.r"), F.col("L.c")
-        return F.when(r.isNull(), F.array(F.lit(0).cast("long"))).otherwise(
-            F.sequence(F.floor((F.col(lo) - r) / c).cast("long"), F.floor((F.col(hi) + r) / c).cast("long")))
-
-    rows = rows.select("e", F.col("L.lvl").alias("lvl"), F.explode(span("x0", "x1")).alias("cx"), "L", "y0", "y1")
-    rows = rows.select("e", "lvl", "cx", F.explode(span("y0", "y1")).alias("cy"))
-    # Candidates sorted by (segment, edge): the first minimum is then the tie-break winner.
-    cells = rows.groupBy("lvl", "cx", "cy").agg(F.array_sort(F.collect_list("e")).alias("cand")).persist()
-    sizes = {r["lvl"]: r["n"] for r in cells.groupBy("lvl").agg(F.sum(F.size("cand")).alias("n")).collect()}
-    fits = [(sizes.get(n) or 0) * _BYTES_PER_CELL_EDGE <= BROADCAST_LIMIT_BYTES for n in range(len(levels))]
-    return cells, fits
+    def gaps(axis: str) -> tuple[Column, Column]:
+        lo, hi = F.col(f"c{axis}") * cell, (F.col(f"c{axis}") + 1) * cell
+        return (F.greatest(F.col(f"{axis}0") - hi, lo - F.col(f"{axis}1"), F.lit(0.0)),
+                F.greatest(F.col(f"{axis}1") - lo, hi - F.col(f"{axis}0")))
+
+    (near_x, far_x), (near_y, far_y) = gaps("x"), gaps("y")
+    farthest = F.min(F.hypot(far_x, far_y)).over(Window.partitionBy("cx", "cy"))
+    # A millimetre covers rounding.
+    return pairs.withColumn("_bound", farthest).filter(F.hypot(near_x, near_y) <= F.col("_bound") + 0.001).drop("_bound")
+
+
+def nearest_cells(points: DataFrame, edges: DataFrame, x: str = "x_m", y: str = "y_m", cell: float = ANY_CELL) -> DataFrame:
+    """Cell table (cx, cy, cand) of the cells that hold points: ``cand`` lists the edges that can be nearest there.
+
+    The search starts at the largest nested cells of roads and goes on only within
+    those that can hold a nearest road, so neither a cell nor a task meets the
+    whole network, however far away the points are.
+    """
+    def place(column: Column, size: float = 1) -> Column:
+        return F.floor(column / size).cast("long")
+
+    found = points.filter(F.col(x).isNotNull() & F.col(y).isNotNull()).select(
+        place(F.col(x), cell).alias("cx"), place(F.col(y), cell).alias("cy")).distinct()
+    corners = F.array(*[F.struct(F.lit(i).cast("long").alias("px"), F.lit(j).cast("long").alias("py"))
+                        for i in (-1, 0) for j in (-1, 0)])
+    found = found.select("cx", "cy", F.inline(corners))
+    ends = {f"{a}{n}": f(f"a{a}", f"b{a}") for a in "xy" for n, f in ((0, F.least), (1, F.greatest))}
+    boxes = edges.select(_edge_struct().alias("e"), *[c.alias(n) for n, c in ends.items()]).withColumns(
+        {f"p{a}": place((F.col(f"{a}0") + F.col(f"{a}1")) / 2, cell) for a in "xy"}).persist()
+    for level in reversed(range(_DEPTH)):
+        inner = boxes.groupBy(place(F.col("px"), _NEST ** level).alias("nx"), place(F.col("py"), _NEST ** level).alias("ny")).agg(
+            F.min("x0").alias("x0"), F.min("y0").alias("y0"), F.max("x1").alias("x1"), F.max("y1").alias("y1"))
+        inner = inner.withColumns({"px": place(F.col("nx"), _NEST), "py": place(F.col("ny"), _NEST)})
+        found = _can_be_nearest(found.join(inner, ["px", "py"]), cell).select(
+            "cx", "cy", F.col("nx").alias("px"), F.col("ny").alias("py"))
+    return _can_be_nearest(found.join(boxes, ["px", "py"]), cell).groupBy("cx", "cy").agg(
+        F.array_sort(F.collect_list("e")).alias("cand"))
 
 
 def nearest_road(points: DataFrame, roads: DataFrame, x: str = "x_m", y: str = "y_m",
-                 levels: tuple[Level, ...] = UNBOUNDED_LEVELS, out: str = "road") -> DataFrame:
+                 near_only: bool = False, out: str = "road") -> DataFrame:
     """Add struct ``out`` describing each point's nearest road (NULL when none qualifies).
 
-    With the default levels every point gets its nearest road whatever the
-    distance; ``levels=(NEAR_LEVEL,)`` only finds roads within 10 m. Fields:
+    Every point gets its nearest road whatever the distance; with ``near_only``,
+    only roads within 10 m count. Fields:
     d (metres), segment, i (edge), t, qx, qy (closest point, metres), pos
     (metres along the road), total (road length), side (+1 left, -1 right of
     the edge direction, 0 on it).
     """
-    return nearest_edge(points, metric_edges(roads).persist(), x, y, levels, out)
+    return nearest_edge(points, metric_edges(roads).persist(), x, y, near_only, out)
 
 
 def nearest_edge(points: DataFrame, edges: DataFrame, x: str = "x_m", y: str = "y_m",
-                 levels: tuple[Level, ...] = UNBOUNDED_LEVELS, out: str = "road") -> DataFrame:
+                 near_only: bool = False, out: str = "road") -> DataFrame:
     """``nearest_road`` over prepared metric edges (see ``metric_edges``)."""
-    cells_all, fits = level_index(edges, levels)
-    df = points.withColumn(out, F.lit(None).cast(ROAD_TYPE))
-    # A read resolved at one level passes NULL keys to the later ones, so only
-    # unresolved reads probe the wider levels.
-    for n in range(len(levels)):
-        df = _search_level(df, cells_all, fits, levels, n, x, y, out)
-    return df
-
-
-def _search_level(df: DataFrame, cells_all: DataFrame, fits: list[bool], levels: tuple[Level, ...], n: int,
-                  x: str, y: str, out: str) -> DataFrame:
-    level = levels[n]
-    cells = cells_all.filter(F.col("lvl") == n).drop("lvl")
-    cells = (F.broadcast(cells) if fits[n] else cells).withColumnRenamed("cx", f"_lcx{n}").withColumnRenamed(
-        "cy", f"_lcy{n}")
-    if level.radius is None:
-        kx = ky = F.lit(0).cast("long")
-    else:
-        kx = F.floor(F.col(x) / F.lit(level.cell)).cast("long")
-        ky = F.floor(F.col(y) / F.lit(level.cell)).cast("long")
+    # Candidates sorted by (segment, edge): the first minimum is then the tie-break winner.
+    near = cell_index(edges, NEAR_RADIUS, NEAR_CELL).withColumn("cand", F.array_sort("cand"))
+    df = _search(points.withColumn(out, F.lit(None).cast(ROAD_TYPE)), broadcast_if_small(near), NEAR_CELL, NEAR_RADIUS, x, y, out)
+    if near_only:
+        return df
+    return _search(df, broadcast_if_small(nearest_cells(points, edges, x, y)), ANY_CELL, None, x, y, out)
+
+
+def _search(df: DataFrame, cells: DataFrame, cell: float, radius: float | None, x: str, y: str, out: str) -> DataFrame:
+    """Give points without a road yet the nearest edge of their cell, if it lies within ``radius``."""
+    cells = cells.withColumnRenamed("cx", "_lcx").withColumnRenamed("cy", "_lcy")
     unresolved = F.col(out).isNull() & F.col(x).isNotNull() & F.col(y).isNotNull()
     # The NULL ``_ky`` of a resolved read meets no cell; its ``_kx`` spreads such reads over
     # all tasks when the join shuffles.
-    df = df.withColumn("_kx", F.when(unresolved, kx).otherwise(F.xxhash64(x, y))).withColumn(
-        "_ky", F.when(unresolved, ky))
-    df = df.join(cells, (F.col("_kx") == F.col(f"_lcx{n}")) & (F.col("_ky") == F.col(f"_lcy{n}")), "left")
+    df = df.withColumn("_kx", F.when(unresolved, F.floor(F.col(x) / cell).cast("long")).otherwise(F.xxhash64(x, y))).withColumn(
+        "_ky", F.when(unresolved, F.floor(F.col(y) / cell).cast("long")))
+    df = df.join(cells, (F.col("_kx") == F.col("_lcx")) & (F.col("_ky") == F.col("_lcy")), "left")
     # Only squared distances are computed per candidate; the chosen edge (first
     # minimum, so ties go to the lowest segment and edge) is then described once.
     df = once(df, F.when(F.col("cand").isNotNull(), _squared_distances(F.col("cand"), F.col(x), F.col(y))), "_d2s")
@@ -270,10 +266,10 @@ def _search_level(df: DataFrame, cells_all: DataFrame, fits: list[bool], levels:
     df = once(df, F.when(F.col("_k") > 0, F.element_at(F.col("cand"), F.col("_k").cast("int"))), "_e")
     df = df.withColumn("_best", F.when(F.col("_e").isNotNull(), _closest_on(F.col("_e"), F.col(x), F.col(y))))
     best = F.col("_best")
-    if level.radius is not None:
-        best = F.when(best["d"] <= F.lit(level.radius), best)
+    if radius is not None:
+        best = F.when(best["d"] <= F.lit(radius), best)
     return df.withColumn(out, F.coalesce(F.col(out), best)).drop(
-        "_kx", "_ky", f"_lcx{n}", f"_lcy{n}", "cand", "_d2s", "_k", "_e", "_best")
+        "_kx", "_ky", "_lcx", "_lcy", "cand", "_d2s", "_k", "_e", "_best")
 
 
 def read_points(reads: DataFrame) -> DataFrame:
@@ -281,7 +277,7 @@ def read_points(reads: DataFrame) -> DataFrame:
     return geo.to_metres(reads.filter(F.col("latitude") != 0), "longitude", "latitude", "x_m", "y_m")
 
 
-def reads_near_roads(reads: DataFrame, raw_roads: DataFrame, radius_level: Level = NEAR_LEVEL) -> DataFrame:
+def reads_near_roads(reads: DataFrame, raw_roads: DataFrame) -> DataFrame:
     """Reads within 10 m of their nearest road, with the ``road`` struct."""
-    located = nearest_road(read_points(reads), usable_roads(raw_roads), levels=(radius_level,))
+    located = nearest_road(read_points(reads), usable_roads(raw_roads), near_only=True)
     return located.filter(F.col("road").isNotNull())

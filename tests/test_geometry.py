@@ -1,13 +1,14 @@
 """Nearest-road search, positions along roads and mirroring."""
 
 import math
+import random
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from curbscan.functions import geo
-from curbscan.operators.roads import NEAR_LEVEL, metric_edges, nearest_edge, read_points, usable_roads
+from curbscan.operators.roads import metric_edges, nearest_cells, nearest_edge, read_points, usable_roads
 from curbscan.plans import roads as road_jobs
 from curbscan.sources.tables import read_table
 
@@ -34,7 +35,7 @@ def test_closest_point_fraction_and_mirror(spark, p, q, d, frac, m):
 
 def test_within_radius_keeps_ten_and_drops_eleven(spark):
     pts = spark.createDataFrame([(30.0, 10.0), (30.0, 11.0)], "x_m double, y_m double")
-    got = [r.road is not None for r in nearest_edge(pts, _line_edges(spark), levels=(NEAR_LEVEL,)).collect()]
+    got = [r.road is not None for r in nearest_edge(pts, _line_edges(spark), near_only=True).collect()]
     assert got == [True, False]
 
 
@@ -134,11 +135,11 @@ def test_study_area_hull_matches_python(spark, sf0001):
 
 
 def test_road_side_matches_brute_force(spark, sf0001):
-    from curbscan.operators.roads import NEAR_LEVEL, nearest_road
+    from curbscan.operators.roads import nearest_road
     edges = metric_edges(usable_roads(read_table(spark, sf0001, "road_segments"))).toPandas()
     pts = read_points(read_table(spark, sf0001, "plate_reads"))
     got = {r.sk_f_lect: (r.road.segment, r.road.i, r.road.side) for r in nearest_road(
-        pts, usable_roads(read_table(spark, sf0001, "road_segments")), levels=(NEAR_LEVEL,)).collect()
+        pts, usable_roads(read_table(spark, sf0001, "road_segments")), near_only=True).collect()
         if r.road is not None}
     ax, ay = edges["ax"].to_numpy(), edges["ay"].to_numpy()
     dx, dy = edges["bx"].to_numpy() - ax, edges["by"].to_numpy() - ay
@@ -152,3 +153,28 @@ def test_road_side_matches_brute_force(spark, sf0001):
         k = min(range(len(d2)), key=lambda j: (d2[j], edges["segment"][j], edges["i"][j]))
         side = int(np.sign(dx[k] * (py - ay[k]) - dy[k] * (px - ax[k])))
         assert got[r.sk_f_lect] == (int(edges["segment"][k]), int(edges["i"][k]), side)
+
+
+def test_nearest_road_at_any_distance(spark):
+    rng = random.Random(11)
+    # Made-up edges in metres: a dense town, some country roads and one far away; points in town, between and far beyond.
+    spots = [(rng.uniform(0, 3000), rng.uniform(5_000_000, 5_003_000), 80) for _ in range(300)]
+    spots += [(rng.uniform(-60_000, 60_000), rng.uniform(4_950_000, 5_050_000), 3000) for _ in range(60)] + [(2_000_000.0, 9_000_000.0, 50)]
+    lines = [(n, x, y, x + rng.uniform(-s, s), y + rng.uniform(-s, s)) for n, (x, y, s) in enumerate(spots)]
+    edges = spark.createDataFrame(lines, "segment long, ax double, ay double, bx double, by double").withColumns(
+        {"i": F.lit(0), "len": F.hypot(F.col("bx") - F.col("ax"), F.col("by") - F.col("ay")), "start": F.lit(0.0), "total": F.lit(1.0)})
+    spread = [3000, 80_000, 3_000_000]
+    points = [(k, rng.uniform(-1, 1) * s, 5_000_000 + rng.uniform(-1, 1) * s) for k in range(300) for s in [rng.choice(spread)]]
+
+    def gap(px, py, ax, ay, bx, by):
+        dx, dy = bx - ax, by - ay
+        t = max(0.0, min(1.0, ((px - ax) * dx + (py - ay) * dy) / (dx * dx + dy * dy)))
+        return math.hypot(px - ax - t * dx, py - ay - t * dy)
+
+    df = spark.createDataFrame(points, "id long, x_m double, y_m double")
+    got = {r.id: r.road for r in nearest_edge(df, edges).collect()}
+    for k, px, py in points:
+        want = min((gap(px, py, *line[1:]), line[0]) for line in lines)
+        assert (got[k].d, got[k].segment) == (pytest.approx(want[0], abs=1e-6), want[1])
+    most = nearest_cells(df, edges).agg(F.max(F.size("cand"))).first()[0]
+    assert most < len(lines) / 2
