@@ -11,6 +11,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from curbscan import schemas
 from curbscan.functions import time as tfn
@@ -20,7 +21,7 @@ from curbscan.session import new_work_path
 from curbscan.settings import FEED_A_NAME, LOCAL_TZ
 from curbscan.sources.feeds import conform_feed_a as conform_a
 from curbscan.sources.feeds import conform_feed_b as conform_b
-from curbscan.sources.feeds import land_csv_texts
+from curbscan.sources.feeds import csv_files, land_csv_texts
 from curbscan.sources.tables import read_table
 from curbscan.sources.warehouse import VersionedTable, reads_table
 
@@ -81,6 +82,7 @@ def ingest_feed_a(spark: SparkSession, data_dir: str) -> DataFrame:
     table = warehouse_from(spark, data_dir)
     raw = read_table(spark, data_dir, "feed_a_raw")
     result = loading.load_feed_a(raw, conform_a(raw), table)
+    log.info("feed A: %s, %d rows, %d new", result.status, result.raw_rows, result.new_rows)
     if result.appended is None:
         return spark.createDataFrame([], schemas.READS)
     return result.appended
@@ -101,6 +103,35 @@ def load_feed_a_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame([], schemas.READS) if result.appended is None else result.appended
 
 
+def load_feed_a_folder(table: VersionedTable, folder: str, tz: str = LOCAL_TZ) -> DataFrame:
+    """Load the CSV files directly in ``folder`` into ``table`` and report each file's outcome.
+
+    A file is ``skipped``, unread but for its first data row, if that row's local
+    time lies before the mark; ``empty`` without a data row; else ``read``.
+    ``appended`` counts the reads it added. A rerun finds the mark past them and adds none.
+    """
+    spark = table.spark
+    mark, _ = loading.load_state(table, FEED_A_NAME, tz)
+    mark_local = F.convert_timezone(F.lit("UTC"), F.lit(tz), tfn.ntz_literal(mark))
+    starts, landed = new_work_path(spark, "feed_a_starts"), new_work_path(spark, "landed_feed_a")
+    csv_files(spark, folder).write.parquet(starts)
+    files = spark.read.parquet(starts)
+    first = land_csv_texts(files, T.StructType([schemas.FEED_A_CSV["TimestampLocal"]])).select("src_file", "TimestampLocal")
+    files = files.join(first.withColumn("_row", F.lit(True)), "src_file", "left").select("path", "src_file", F.when(
+        F.col("_row").isNull(), "empty").when(F.col("TimestampLocal") < mark_local, "skipped").otherwise("read").alias("outcome"))
+    kept = [r.path for r in files.filter("outcome = 'read'").select("path").collect()]
+    if not kept:
+        log.info("feed A folder: %s", "nothing new" if files.filter("outcome = 'skipped'").count() else "no input")
+        return files.select("src_file", "outcome", F.lit(0).cast("long").alias("appended"))
+    bodies = spark.read.text(kept, wholetext=True).select(F.col("_metadata.file_name").alias("src_file"), F.col("value").alias("body"))
+    land_csv_texts(bodies, schemas.FEED_A_CSV).write.parquet(landed)
+    raw = spark.read.parquet(landed)
+    result = loading.load_feed_a(raw, conform_a(raw), table, tz)
+    log.info("feed A folder: %s, %d rows, %d new", result.status, result.raw_rows, result.new_rows)
+    added = raw.filter(F.col("TimestampUtc") > tfn.ntz_literal(mark)).groupBy("src_file").agg(F.count("*").alias("appended"))
+    return files.join(added, "src_file", "left").select("src_file", "outcome", F.coalesce("appended", F.lit(0)).alias("appended"))
+
+
 def ingest_feed_b(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load every storable feed B read; rows without time or plate go to quarantine."""
     table = warehouse_from(spark, data_dir)

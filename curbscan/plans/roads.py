@@ -21,10 +21,11 @@ from curbscan.session import new_work_path
 from curbscan.settings import LOCAL_TZ, NEAR_ROAD_M, PLATE_SENTINEL, SHARED_VEHICLES
 from curbscan.sources import fs
 from curbscan.sources.tables import read_table
-from curbscan.sources.warehouse import VersionedTable
+from curbscan.sources.warehouse import VersionedTable, roads_table
 
 log = logging.getLogger(__name__)
 
+ROADS_TABLE_SETTING = "curbscan.roads.path"
 _READ_KEY = ["date_lecture", "sk_f_lect"]
 _POSITION = ["latitude", "longitude", "geom_point"]
 
@@ -40,22 +41,22 @@ def _roads(spark: SparkSession, data_dir: str) -> DataFrame:
 # -- roads ------------------------------------------------------------------
 
 def stage_roads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the normalised roads table (one row per segment) and return it.
+    """Replace the roads table by the normalised delivered roads (one row per segment) and return it.
 
-    Rows without geometry are quarantined beside it; a segment id with
+    The table is the one named by the session setting ``curbscan.roads.path``, else
+    a new one. Rows without geometry are quarantined; a segment id with
     conflicting rows stops the job before anything replaces the table.
     """
     staged, quarantine, conflicts = split_roads(_roads(spark, data_dir))
-    target = new_work_path(spark, "roads")
-    conflicts.write.mode("errorifexists").parquet(target + "_conflicts")
-    bad = spark.read.parquet(target + "_conflicts").count()
+    run = new_work_path(spark, "roads")
+    conflicts.write.mode("errorifexists").parquet(run + "_conflicts")
+    bad = spark.read.parquet(run + "_conflicts").count()
     if bad:
-        raise ConflictingRoads(f"{bad} segments have conflicting rows; see {target}_conflicts")
-    quarantine.write.mode("errorifexists").parquet(target + "_quarantine")
-    table = VersionedTable(spark, target, schemas.ROADS, "segment")
-    (staged.select(*[F.col(f.name).cast(f.dataType) for f in schemas.ROADS.fields])
-     .write.mode("errorifexists").parquet(target + "/v000001"))
-    return spark.read.schema(schemas.ROADS).parquet(table.location())
+        raise ConflictingRoads(f"{bad} segments have conflicting rows; see {run}_conflicts")
+    quarantine.write.mode("errorifexists").parquet(run + "_quarantine")
+    table = roads_table(spark, spark.conf.get(ROADS_TABLE_SETTING, None) or run)
+    table.replace(staged)
+    return table.read()
 
 
 def reproject_roads(spark: SparkSession, data_dir: str) -> DataFrame:

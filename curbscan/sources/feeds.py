@@ -9,6 +9,10 @@ do. Zero-byte and header-only files contribute no rows.
 
 from __future__ import annotations
 
+import re
+from urllib.parse import quote
+
+from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -16,9 +20,12 @@ from pyspark.sql import types as T
 from curbscan import schemas
 from curbscan.functions import clean
 from curbscan.functions import time as tfn
+from curbscan.functions.udf import ship_by_value
 from curbscan.settings import (FEED_A_NAME, FEED_A_NO, FEED_B_NAME, FEED_B_NO, FEED_B_VEHICLE,
                                LOCAL_TZ)
+from curbscan.sources import fs
 
+ship_by_value(__name__)
 
 # A comma and the field after it. The possessive loops take no stack, so a quoted field may have any length.
 _CSV_FIELD = r',("[^"]*+(?:""[^"]*+)*+"|[^,]*)'
@@ -90,6 +97,36 @@ def land_csv_folder(spark: SparkSession, folder: str, schema: T.StructType,
     return out.select(rel.alias("src_file"), "src_line", *typed.keys())
 
 
+def _first_lines(path: str, block: int = 1 << 16) -> str:
+    """A file's header and first data line; nothing beyond their block is read."""
+    source, name = FileSystem.from_uri(quote(re.sub("^file:/+", "file:///", path), safe=":/@"))
+    text = b""
+    with source.open_input_stream(name) as stream:
+        while more := stream.read(block):
+            text += more
+            lines = text.lstrip(b"\r\n").split(b"\n")
+            whole = [line for line in lines[1:-1] if line.strip(b"\r")]
+            if whole:
+                return b"\n".join([lines[0], whole[0]]).decode("utf-8", "replace")
+    return text.decode("utf-8", "replace")
+
+
+def csv_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The CSV files directly in ``folder``: ``path``, ``src_file`` and ``body``, their header and first data line.
+
+    Only names are listed first; the two lines are then read file by file, by many tasks.
+    """
+    names = [n for n in fs.list_files(spark, folder) if n.endswith(".csv")]
+    root = fs.qualified(spark, folder).rstrip("/")
+    found = spark.createDataFrame([(f"{root}/{n}", n) for n in names], "path string, src_file string")
+
+    def start(batches):
+        for batch in batches:
+            yield batch.assign(body=[_first_lines(p) for p in batch["path"]])
+
+    return found.repartition(spark.sparkContext.defaultParallelism).mapInPandas(start, "path string, src_file string, body string")
+
+
 def _uri(path: str) -> str:
     return path if "://" in path or path.startswith("file:") else "file:" + path
 

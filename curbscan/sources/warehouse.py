@@ -31,9 +31,9 @@ from curbscan.sources import fs
 
 
 class VersionedTable:
-    """A partitioned Parquet table with atomic whole-table replacement."""
+    """A Parquet table, partitioned unless small, with atomic replacement of all or of some partitions."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: T.StructType, partition_col: str):
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType, partition_col: str | None = None):
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = schema
@@ -74,10 +74,11 @@ class VersionedTable:
 
     def read(self) -> DataFrame:
         """The current version, columns in declared order."""
-        kind, found, taken = self.schema[self.partition_col].dataType, None, set()
+        found, taken = None, set()
         for folder, partitions in reversed(self._layers()):
             rows = self.spark.read.schema(self.schema).parquet(folder)
             if taken:
+                kind = self.schema[self.partition_col].dataType
                 rows = rows.filter(~F.col(self.partition_col).isin(*[F.lit(v).cast(kind) for v in sorted(taken)]))
             found = rows if found is None else rows.unionByName(found)
             taken |= set(partitions)
@@ -88,6 +89,8 @@ class VersionedTable:
         ordered = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in self.schema.fields])
         # Rebalance lets adaptive execution split a hot partition value over several
         # writers and merge small ones, instead of one task per value.
+        if self.partition_col is None:
+            return ordered.write
         return ordered.hint("rebalance", self.partition_col).write.partitionBy(self.partition_col)
 
     def create(self, df: DataFrame | None = None) -> None:
@@ -147,3 +150,8 @@ def reads_table(spark: SparkSession, path: str) -> VersionedTable:
 def registry_table(spark: SparkSession, path: str) -> VersionedTable:
     """The plate registry, partitioned by project."""
     return VersionedTable(spark, path, schemas.REGISTRY, "id_projet")
+
+
+def roads_table(spark: SparkSession, path: str) -> VersionedTable:
+    """The normalised road centrelines."""
+    return VersionedTable(spark, path, schemas.ROADS)
