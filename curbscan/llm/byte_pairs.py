@@ -31,8 +31,8 @@ from curbscan.sources.tables import read_table
 
 #: Pre-tokens of byte-level tokenizers: English clitics, words, numbers, other characters, white space.
 PRE_TOKEN = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-#: Pre-tokens kept by a worker before it starts afresh, and the longest one it keeps.
-CACHE_ENTRIES, CACHED_LENGTH = 600_000, 64
+#: Pre-tokens that a worker keeps, the first ones it meets, and the longest one it keeps.
+CACHE_ENTRIES, CACHED_LENGTH = 250_000, 64
 _NEVER = 1 << 62
 
 
@@ -56,18 +56,18 @@ class _PackedIds(dict):
     def __missing__(self, pre_token: str) -> bytes:
         ids = self.encode(pre_token)
         ids = struct.pack(f"<{len(ids)}I", *ids)
-        if len(pre_token) <= CACHED_LENGTH:
-            if len(self) >= CACHE_ENTRIES:
-                self.clear()
+        if len(pre_token) <= CACHED_LENGTH and len(self) < CACHE_ENTRIES:
             self[pre_token] = ids
         return ids
 
 
 class BytePairs:
-    """Encodes and decodes texts under a byte-level BPE tokenizer definition (JSON)."""
+    """Encodes and decodes texts under a byte-level BPE tokenizer definition (JSON).
+
+    What only encoding needs is built when the first text is encoded.
+    """
 
     def __init__(self, definition: str):
-        import ahocorasick
         spec = json.loads(definition)
         split, model = spec.get("pre_tokenizer") or {}, spec["model"]
         if (split.get("type") != "ByteLevel" or not split.get("use_regex", True) or split.get("add_prefix_space")
@@ -78,6 +78,16 @@ class BytePairs:
         self.special = {t["content"]: t["id"] for t in spec.get("added_tokens") or []}
         self.texts = {i: bytes(map(byte.__getitem__, t)) for t, i in vocab.items() if t not in self.special}
         self.texts.update((i, t.encode()) for t, i in self.special.items())
+        # With a token for every byte, every prefix has an encoding.
+        if len({t for t in self.texts.values() if len(t) == 1}) < 256:
+            raise ValueError("the vocabulary lacks some bytes")
+        self.cut = regex.compile("|".join(map(regex.escape, sorted(self.special, key=len, reverse=True)))) if self.special else None
+        self.definition, self.packed = definition, None
+
+    def _prepare(self) -> None:
+        import ahocorasick
+        model = json.loads(self.definition)["model"]
+        vocab = model["vocab"]
         #: Each merge's rank by its pair, and each merged token's parts and rank.
         self.rank, self.parts = {}, {}
         for rank, merge in enumerate(model["merges"]):
@@ -90,14 +100,10 @@ class BytePairs:
             if i not in self.special.values() and (len(text) == 1 or i in self.parts):
                 self.endings.add_word(text.decode("latin-1"), (i, len(text)))
         self.endings.make_automaton()
-        # With a token for every byte, every prefix has an encoding.
-        if len({t for t in self.texts.values() if len(t) == 1}) < 256:
-            raise ValueError("the vocabulary lacks some bytes")
-        self.compatible = lru_cache(1 << 18)(self._compatible)
-        self.packed = _PackedIds(self.token_ids)
+        self.compatible = lru_cache(1 << 17)(self._compatible)
         #: Characters met so far that have a category in Unicode.
         self.assigned: set[str] = set()
-        self.cut = regex.compile("|".join(map(regex.escape, sorted(self.special, key=len, reverse=True)))) if self.special else None
+        self.packed = _PackedIds(self.token_ids)
 
     def _compatible(self, left: int, right: int) -> bool:
         """Does the text of two tokens, one after the other, encode to just these two?
@@ -155,6 +161,8 @@ class BytePairs:
         """The ids of a whole text; a special string in it is one token."""
         if not text:
             return b""
+        if self.packed is None:
+            self._prepare()
         parts, at = [], 0
         for found in self.cut.finditer(text) if self.cut else ():
             parts += self._plain(text[at:found.start()]), self.special[found[0]].to_bytes(4, "little")
