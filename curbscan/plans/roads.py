@@ -14,6 +14,7 @@ from curbscan import schemas
 from curbscan.functions import time as tfn
 from curbscan.functions.clean import make_point, point_wkt, round_coordinate, wkt_point_x, wkt_point_y
 from curbscan.operators import laps as lapops
+from curbscan.operators.cars import separate_cars
 from curbscan.operators.roads import (ConflictingRoads, nearest_road, read_points, reads_near_roads,
                                       stage_roads as split_roads, usable_roads)
 from curbscan.operators.swaps import mirror, strongest_spans, swap_windows, window_reads
@@ -88,6 +89,12 @@ def reproject_reads(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_points(_reads(spark, data_dir)).select("sk_f_lect", "x_m", "y_m")
 
 
+def separate_shared_cars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The car behind every read whose vehicle id stands for several cars."""
+    shared = _reads(spark, data_dir).filter(F.col("sk_d_vehicule").isin(*SHARED_VEHICLES))
+    return separate_cars(read_points(shared))
+
+
 def reads_as_wkt(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each read's point as WKT and parsed back."""
     out = _reads(spark, data_dir).select("sk_f_lect", point_wkt(F.col("longitude"), F.col("latitude")).alias("wkt"))

@@ -62,7 +62,8 @@ def latest_snapshot(spark: SparkSession, out_dir: str, schema: T.StructType) ->
     return spark.read.schema(schema).parquet(done[max(done)])
 
 
-def _run(query) -> None:
+def run_to_end(query) -> None:
+    """Wait for a stream to end and raise what stopped it, if anything did."""
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
@@ -83,7 +84,7 @@ def vehicle_day_counts(spark: SparkSession, stream: DataFrame, out_dir: str, che
     """
     counts = stream.groupBy("sk_d_vehicule", "date_lecture").agg(
         F.count(F.lit(1)).alias("reads"), F.count_if(F.col("ind_infraction") == 1).alias("infractions"))
-    _run(counts.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
+    run_to_end(counts.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
          .foreachBatch(_snapshot_writer(spark, out_dir)).trigger(availableNow=True).start())
     schema = T.StructType([T.StructField("sk_d_vehicule", T.StringType()), T.StructField("date_lecture", T.DateType()),
                            T.StructField("reads", T.LongType()), T.StructField("infractions", T.LongType())])
@@ -122,7 +123,7 @@ def new_plate_alerts(spark: SparkSession, stream: DataFrame, registry: DataFrame
                 fresh = fresh.join(spark.read.schema(ALERT_SCHEMA).parquet(*logged).select("plaque"), "plaque", "left_anti")
             write_batch_once(spark, fresh, alerts_dir, batch_id)
 
-    _run(state.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
+    run_to_end(state.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
          .foreachBatch(write).trigger(availableNow=True).start())
     done = list(committed(spark, alerts_dir).values())
     alerts = spark.read.schema(ALERT_SCHEMA).parquet(*done) if done else spark.createDataFrame([], ALERT_SCHEMA)
@@ -150,7 +151,7 @@ def hourly_counts_with_watermark(spark: SparkSession, landed_dir: str, out_dir:
     def write(batch: DataFrame, batch_id: int) -> None:
         write_batch_once(spark, batch, out_dir, batch_id)
 
-    _run(hourly.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
+    run_to_end(hourly.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
          .foreachBatch(write).trigger(availableNow=True).start())
     done = list(committed(spark, out_dir).values())
     schema = "window_start timestamp, window_end timestamp, reads long"
@@ -200,6 +201,6 @@ def feed_a_file_stream(spark: SparkSession, landed_dir: str, table: VersionedTab
             loading.record_load(table, FEED_A_NAME, state["mark"], state["base"])
         rows.unpersist()
 
-    _run(stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(load)
+    run_to_end(stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(load)
          .trigger(availableNow=True).start())
     return table.read().filter(F.col("sk_f_lect") > F.lit(start_id))

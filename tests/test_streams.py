@@ -2,8 +2,9 @@
 
 from pyspark.sql import functions as F
 
-from curbscan.plans import reports, streams
+from curbscan.plans import reports, roads, streams
 from curbscan.sources.tables import read_table
+from curbscan.streaming import jobs, laps
 
 
 def test_vehicle_day_counts_equal_batch_counts(spark, sf0001):
@@ -28,3 +29,39 @@ def test_new_plate_alerts_once_per_unregistered_plate(spark, sf0001):
     for r in got:
         first, n = want[r.plaque]
         assert (r.first_id, r.sk_d_vehicule, r.reads) == (first.sk_f_lect, first.sk_d_vehicule, n)
+
+
+def _laps(rows):
+    return {(r.sk_d_vehicule, r.segment, r.horodatage_tour): (r.last_read, r.reads, r.plates) for r in rows}
+
+
+def test_laps_of_a_stream_equal_batch_laps_across_restarts(spark, sf0001, tmp_path):
+    reads = read_table(spark, sf0001, "plate_reads")
+    near = roads.segment_laps(spark, sf0001).join(reads.select("sk_f_lect", "horodatage_lecture", "plaque"), "sk_f_lect")
+    want = _laps(near.groupBy("sk_d_vehicule", "segment", "horodatage_tour").agg(
+        F.max("horodatage_lecture").alias("last_read"), F.count("*").alias("reads"),
+        F.count_distinct(F.when(F.col("plaque") != "NULL", F.col("plaque"))).alias("plates")).collect())
+    source, out, checkpoint = (str(tmp_path / name) for name in ("reads", "out", "checkpoint"))
+    seen = []
+    for part in range(2):  # every other read comes late, after a restart
+        reads.filter(F.col("sk_f_lect") % 2 == part).coalesce(1).write.mode("append").parquet(source)
+        stream = jobs.read_stream(spark, source, reads.schema)
+        jobs.run_to_end(laps.follow_laps(stream, read_table(spark, sf0001, "road_segments"), out, checkpoint, availableNow=True))
+        seen.append(_laps(laps.laps_so_far(spark, out).collect()))
+    assert seen[0] and seen[0] != want and seen[1] == want
+
+
+def test_late_reads_join_laps(spark, tmp_path):
+    out = str(tmp_path / "slots")
+    second = 1_000_000
+
+    def arrive(batch_id, *times):
+        rows = [("v", 7, t // 120, t * second, t * second, 1, [f"P{t % 2}"]) for t in times]
+        jobs.write_batch_once(spark, spark.createDataFrame(rows, laps.SLOTS), out, batch_id)
+        return sorted((r.reads, r.plates) for r in laps.laps_so_far(spark, out).collect())
+
+    assert arrive(0, 1000, 1241) == [(1, 1), (1, 1)]
+    assert arrive(1, 1361) == [(1, 1), (2, 1)]  # 120 seconds don't split
+    assert arrive(1, 1361) == [(1, 1), (2, 1)]  # a replayed batch
+    assert arrive(2, 1121) == [(1, 1), (3, 1)]  # 121 seconds do
+    assert arrive(3, 1060) == [(5, 2)]
