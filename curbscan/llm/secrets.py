@@ -4,9 +4,12 @@ Three patterns mark well-known forms: values assigned to secret-like names,
 access keys and long hexadecimal strings. Beyond them, assignments in source
 and configuration syntax (``name = "literal"``, ``name: literal``,
 ``"name": "literal"``, ``name => literal``, ``name: type = "literal"``,
-``table["name"] = "literal"``) are read as name-value pairs. Values
-may be sums of literals and earlier names, so a literal is followed through the
-names it is passed to, and each target's name decides how sensitive it is.
+``table["name"] = "literal"``, ``a, b = "literal", "literal"``) are read as
+name-value pairs. Values may be sums of literals and earlier names, in brackets or
+not, arguments of a call or blocks of indented lines, so a literal is followed
+through the names it is passed to, and each target's name decides how sensitive it
+is. Arguments of calls such as ``set_password("literal")`` and passwords in
+addresses count as well.
 """
 
 from __future__ import annotations
@@ -37,19 +40,37 @@ _HEX = re.compile(r"[0-9a-f]{16,}")
 _TYPE = r"""[&*]?(?:'\w+[ ])?[A-Za-z_][\w.:]*(?:\[[^="\n]{0,80}\]|<[^="\n]{0,80}>)?[?!]?"""
 #: A name, maybe the end of a subscript, maybe a type, and an assignment sign at the start of a value.
 #: A sign after a type stands apart or before a quote; otherwise it belongs to a value such as ``a2V5=``.
-_TARGET = re.compile(rf"""([A-Za-z_][\w.\-]{{0,127}})["']?(?:[ \t]*\])?[?!]?(?:
+_TARGET = re.compile(rf"""(?<![\w.\-])([\w.\-]++)["']?(?:[ \t]*\])?[?!]?(?:
     [ \t]*:[ \t]*({_TYPE}(?:[ \t]*\|[ \t]*{_TYPE}){{0,8}})(?:[ \t]+=|=(?=[ \t]*["']))(?![=>])
     |[ \t]+\*?string[ \t]*=(?!=)
     |[ \t]*(?:=>|:=|(\+=)|[:=]))[ \t]*""", re.ASCII | re.VERBOSE)
-#: One part of a value: a quoted literal, or a bare one or name.
+#: One part of a value: a quoted literal, maybe with a prefix as in ``f"..."``, or a bare one or name.
 #: A bare one ends before the next field of a URL query.
-_TERM = re.compile(r""""((?:[^"\\\n]|\\.)*)"|'((?:[^'\\\n]|\\.)*)'|((?:[^\s"',;(){}\[\]&]|&(?![\w.\-]+=))+)""")
+_TERM = re.compile(r"""(?:[bfruBFRU]{1,2}(?=["']))?(?:
+    "{3}(?P<long>(?:[^"\\]|\\.|"(?!""))*+)"{3}|'{3}(?P<long_single>(?:[^'\\]|\\.|'(?!''))*+)'{3}
+    |"(?P<double>(?:[^"\\\n]|\\.)*)"|'(?P<single>(?:[^'\\\n]|\\.)*)'
+    |(?P<bare>(?:[^\s"',;(){}\[\]&]|&(?![\w.\-]+=))+))""", re.VERBOSE | re.DOTALL)
 _PLUS = re.compile(r"[ \t]*\+[ \t]*(?=[\w\"'])")
+#: In round brackets, a sum goes on over lines and literals may stand side by side.
+_OPEN = re.compile(r"\(\s*")
+_PLUS_IN_BRACKETS = re.compile(r"\s*(?:\+\s*(?=[\w\"'])|(?=[bfruBFRU]{0,2}[\"']))")
+_COMMA = re.compile(r"\s*,\s*")
+#: A call whose first argument is a literal, and parts of names of functions whose first argument is only a name.
+_CALL = re.compile(r"""(?<![\w.\-])([\w.\-]++)\((?=["'])""", re.ASCII)
+_LOOKUP = {"get", "getenv", "env", "environ", "lookup", "fetch", "find", "read", "load", "has"}
+#: Names before the last one of ``a, b = ...``.
+_NAMES_BEFORE = re.compile(r"[ \t]*(?:[A-Za-z_]\w*[ \t]*,[ \t]*)+", re.ASCII)
+#: The start of a YAML block, whose lines are indented further than its name.
+_BLOCK = re.compile(r"[|>][+\-\d]*[ \t]*\n")
+_LINE = re.compile(r"([ \t]*)([^\n]*?)[ \t\r]*(?:\n|\Z)")
+#: The password in ``scheme://user:password@host``.
+_ADDRESS = re.compile(r"""://[^\s/:@"']*:([^\s/@"']+)@""")
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])|\d+")
 #: How strongly parts of a name speak for a secret value.
 SENSITIVE = {"password": 1.0, "passwd": 1.0, "pwd": 1.0, "passphrase": 1.0, "pass": 0.8, "secret": 1.0,
              "token": 0.9, "apikey": 1.0, "credential": 0.9, "credentials": 0.9, "auth": 0.7, "private": 0.6,
-             "access": 0.4, "api": 0.4, "key": 0.5, "client": 0.2, "signing": 0.5, "encryption": 0.5}
+             "access": 0.4, "api": 0.4, "key": 0.4, "client": 0.2, "signing": 0.5, "encryption": 0.5, "ssh": 0.3,
+             "master": 0.3}
 #: Marks of placeholders, addresses and prose; none is longer than ``EDGE`` + 1.
 _WEAK = re.compile(r"example|changeme|placeholder|your[_-]|://|\s", re.IGNORECASE)
 EDGE = 10
@@ -60,6 +81,11 @@ def name_sensitivity(name: str) -> float:
     return min(1.0, sum(SENSITIVE.get(part.lower(), 0.0) for part in set(_NAME_PART.findall(name))))
 
 
+def is_lookup(function: str) -> bool:
+    """Does a function look up what its first argument names, as in ``os.getenv("PASSWORD")``?"""
+    return not _LOOKUP.isdisjoint(part.lower() for part in _NAME_PART.findall(function))
+
+
 class Traits(NamedTuple):
     """What the strength of a value depends on; that of a sum follows from its parts'."""
 
@@ -113,29 +139,61 @@ def assigned_secrets(text: str, threshold: float = 0.5, begun: frozenset[int] =
     def traits(part: tuple[int, int] | Sum) -> Traits:
         return part.traits if isinstance(part, Sum) else Traits.of(text[slice(*part)])
 
-    at = 0
-    while target := _TARGET.search(text, at):
-        at, name = target.end(), target[1]
-        parts = [known[name]] if target[3] and name in known else []
+    def arguments(function: str, at: int) -> tuple[list, int]:
+        """The literals and known names that a call is given, up to its first argument with a name."""
+        parts, skipped = [], is_lookup(function)
+        while (term := _TERM.match(text, at)) and "=" not in (term["bare"] or ""):
+            if not skipped:
+                if term["bare"] is None:
+                    parts.append(term.span(term.lastgroup))
+                elif term["bare"] in known:
+                    parts.append(known[term["bare"]])
+            skipped, at = False, term.end()
+            if not (comma := _COMMA.match(text, at)):
+                break
+            at = comma.end()
+        return parts, at
+
+    def value_at(at: int) -> tuple[list, int]:
+        """The parts of the value that starts at ``at``, and where it ends."""
+        parts, more = [], _PLUS
+        if opened := _OPEN.match(text, at):
+            at, more = opened.end(), _PLUS_IN_BRACKETS
         while term := _TERM.match(text, at):
-            group = term.lastindex or 1
-            if group == 3 and term[3] in known:
-                parts.append(known[term[3]])
+            at, bare = term.end(), term["bare"]
+            if bare is None:
+                parts.append(term.span(term.lastgroup))
+                if parts[-1][0] in begun:
+                    found.add(parts[-1])
+            elif text.startswith("(", at):
+                given, at = arguments(bare, at + 1)
+                parts += given
+                at += text.startswith(")", at)
             else:
-                parts.append(term.span(group))
-                if group < 3 and term.start(group) in begun:
-                    found.add(term.span(group))
-            at = term.end()
-            if not (plus := _PLUS.match(text, at)):
+                parts.append(known.get(bare) or term.span("bare"))
+            if not (plus := more.match(text, at)):
                 break
             at = plus.end()
-        if not parts:
-            continue
+        return parts, at + (opened is not None and text.startswith(")", at))
+
+    def block_at(at: int, name_at: int) -> tuple[list, int]:
+        """The lines of a block; marks around a key are no part of it."""
+        parts, outer = [], _LINE.match(text, text.rfind("\n", 0, name_at) + 1).end(1)
+        outer -= text.rfind("\n", 0, name_at) + 1
+        while at < len(text) and (line := _LINE.match(text, at)) and (not line[2] or len(line[1]) > outer):
+            if line[2] and not line[2].startswith("-----"):
+                parts.append(line.span(2))
+            at = line.end()
+        return parts, at
+
+    def assign(name: str, kind: str, parts: list) -> None:
         parts = list(dict.fromkeys(parts))
+        if not parts:
+            return
         value = parts[0] if len(parts) == 1 else Sum(parts, reduce(Traits.plus, map(traits, parts)))
         known[name] = value
         # A type can say it too, as in ``key: SecretStr = ...``; after a label it is the name itself.
-        sensitive = max(name_sensitivity(name), name_sensitivity(target[2] or ""))
+        sensitive = max(name_sensitivity(name), name_sensitivity(kind))
         if sensitive and sensitive * traits(value).strength() >= threshold:
             reached = [value]
             while reached:
@@ -145,6 +203,33 @@ def assigned_secrets(text: str, threshold: float = 0.5, begun: frozenset[int] =
                     part.parts = []  # reported now
                 elif part[1] > part[0]:
                     found.add(part)
+
+    at = 0
+    while target := _TARGET.search(text, at):
+        before, at, name = at, target.end(), target[1]
+        line = max(before, text.rfind("\n", before, target.start()) + 1)
+        if _NAMES_BEFORE.fullmatch(text, line, target.start()):
+            for other in text[line:target.start()].split(",")[:-1]:
+                parts, at = value_at(at)
+                assign(other.strip(), "", parts)
+                if not (comma := _COMMA.match(text, at)):
+                    break
+                at = comma.end()
+            else:
+                parts, at = value_at(at)
+                assign(name, "", parts)
+        elif block := _BLOCK.match(text, at):
+            parts, at = block_at(block.end(), target.start())
+            assign(name, "", parts)
+        else:
+            parts, at = value_at(at)
+            assign(name, target[2] or "", ([known[name]] if target[3] and name in known else []) + parts)
+    for call in _CALL.finditer(text):
+        if name_sensitivity(call[1]) and not is_lookup(call[1]):
+            for part in arguments(call[1], call.end())[0]:
+                if not isinstance(part, Sum) and name_sensitivity(call[1]) * traits(part).strength() >= threshold:
+                    found.add(part)
+    found.update(m.span(1) for m in _ADDRESS.finditer(text) if traits(m.span(1)).strength() >= threshold)
     return sorted(found)
 
 
@@ -152,7 +237,7 @@ def find_secrets(text: str | None) -> list[dict]:
     """All spans of a text in order of start and kind; offsets count code points, ends are exclusive."""
     if not text:
         return []
-    signs = ":" in text or "=" in text
+    signs = ":" in text or "=" in text or "(" in text
     spans = [("hex", m.start(), m.end(), m.start()) for m in _HEX.finditer(text)]
     if "AKIA" in text:
         spans += [("access", m.start(), m.end(), m.start()) for m in _ACCESS.finditer(text)]
