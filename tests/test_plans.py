@@ -28,4 +28,4 @@ def test_study_dates_and_swap_vehicles_reach_the_scan(spark, sf0001):
 
 def test_nearest_road_scans_candidates_once(spark, sf0001):
     plan = _plan(roads.reads_near_road(spark, sf0001))
-    assert plan.count("array_min") == 1
+    assert plan.count("ArrowEvalPython") == 1
