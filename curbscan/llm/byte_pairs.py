@@ -32,7 +32,7 @@ from curbscan.sources.tables import read_table
 #: Pre-tokens of byte-level tokenizers: English clitics, words, numbers, other characters, white space.
 PRE_TOKEN = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 #: Pre-tokens that a worker keeps, the first ones it meets, and the longest one it keeps.
-CACHE_ENTRIES, CACHED_LENGTH = 250_000, 64
+CACHE_ENTRIES, CACHED_LENGTH = 100_000, 64
 _NEVER = 1 << 62
 
 
@@ -100,7 +100,7 @@ class BytePairs:
             if i not in self.special.values() and (len(text) == 1 or i in self.parts):
                 self.endings.add_word(text.decode("latin-1"), (i, len(text)))
         self.endings.make_automaton()
-        self.compatible = lru_cache(1 << 17)(self._compatible)
+        self.compatible = lru_cache(1 << 16)(self._compatible)
         #: Characters met so far that have a category in Unicode.
         self.assigned: set[str] = set()
         self.packed = _PackedIds(self.token_ids)

@@ -11,6 +11,8 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 _RESULT = "_text_result"
+#: Texts whose results are held as Python objects before they are packed.
+_AT_ONCE = 500
 
 
 def quoted(name: str):
@@ -25,6 +27,12 @@ def _value(scalar: pa.Scalar):
     return scalar.as_py()
 
 
+def apply_to_texts(function: Callable[[str | None], dict], texts: pa.Array, kind: pa.DataType) -> pa.Array:
+    """The result of each text; only those of a few texts are Python objects at a time."""
+    return pa.concat_arrays([pa.array([function(_value(text)) for text in texts.slice(first, _AT_ONCE)], type=kind)
+                             for first in range(0, max(len(texts), 1), _AT_ONCE)])
+
+
 def with_text_columns(df: DataFrame, text_col: str, schema: StructType,
                       make: Callable[[], Callable[[str | None], dict]]) -> DataFrame:
     """``df`` with the fields of ``schema`` computed from each text.
@@ -38,7 +46,7 @@ def with_text_columns(df: DataFrame, text_col: str, schema: StructType,
     def run(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         function = make()
         for column in columns:
-            yield pa.array([function(_value(text)) for text in column], type=arrow)
+            yield apply_to_texts(function, column, arrow)
 
     run.__annotations__ = {"columns": Iterator[pa.Array], "return": Iterator[pa.Array]}
     # Marked as non-deterministic so that the optimizer never evaluates it twice
