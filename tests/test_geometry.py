@@ -4,11 +4,13 @@ import math
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from curbscan.functions import geo
-from curbscan.operators.roads import metric_edges, nearest_cells, nearest_edge, read_points, usable_roads
+from curbscan.operators.roads import (EDGE, broadcast_if_small, cell_index, metric_edges, nearest_cells, nearest_edge, pack,
+                                      read_points, unpack, usable_roads)
 from curbscan.plans import roads as road_jobs
 from curbscan.sources.tables import read_table
 
@@ -178,3 +180,25 @@ def test_nearest_road_at_any_distance(spark):
         assert (got[k].d, got[k].segment) == (pytest.approx(want[0], abs=1e-6), want[1])
     most = nearest_cells(df, edges).agg(F.max(F.size("cand"))).first()[0]
     assert most < len(lines) / 2
+
+
+def test_packed_entries_come_back_from_any_part_of_a_column():
+    counts = np.array([2, 0, 3, 1])
+    fields = {n: np.arange(6) + k for k, n in enumerate(EDGE.names)}
+    packed = pack(fields, counts, EDGE)
+    assert packed.null_count == 0 and len(packed) == 4
+    for rows in (packed, packed[1:], packed[2:3], packed[:0], packed.take(pa.array([2, None, 0]))):
+        found, entries = unpack(rows, EDGE)
+        sizes = [len(v) // EDGE.itemsize if v else 0 for v in rows.to_pylist()]
+        assert found.tolist() == sizes and entries.tobytes() == b"".join(v or b"" for v in rows.to_pylist())
+    assert all((unpack(packed, EDGE)[1][n] == v).all() for n, v in fields.items())
+
+
+def test_edges_of_a_cell_reach_reads_as_one_plain_value(spark, sf0001):
+    edges = metric_edges(usable_roads(spark.read.parquet(sf0001 + "/road_segments.parquet")))
+    cells = cell_index(edges, 10.0, 100.0).persist()
+    packed = broadcast_if_small(cells)
+    assert packed.schema["cand"].dataType.typeName() == "binary"
+    both = packed.withColumnRenamed("cand", "packed").join(cells, ["cx", "cy"])
+    assert both.count() == cells.count() > 0
+    assert both.filter(F.octet_length("packed") != F.size("cand") * EDGE.itemsize).isEmpty()
