@@ -32,7 +32,7 @@ from curbscan.sources.tables import read_table
 #: Pre-tokens of byte-level tokenizers: English clitics, words, numbers, other characters, white space.
 PRE_TOKEN = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 #: Pre-tokens that a worker keeps, the first ones it meets, and the longest one it keeps.
-CACHE_ENTRIES, CACHED_LENGTH = 100_000, 64
+CACHE_ENTRIES, CACHED_LENGTH = 200_000, 64
 _NEVER = 1 << 62
 
 
@@ -173,7 +173,12 @@ class BytePairs:
         """The text of packed ids; bytes that are no valid UTF-8 become U+FFFD, unknown ids nothing."""
         if ids is None:
             return None
-        return b"".join([self.texts.get(i, b"") for i in np.frombuffer(ids, "<u4").tolist()]).decode("utf-8", "replace")
+        ids = np.frombuffer(ids, "<u4").tolist()
+        try:
+            text = b"".join(map(self.texts.__getitem__, ids))
+        except KeyError:
+            text = b"".join([self.texts.get(i, b"") for i in ids])
+        return text.decode("utf-8", "replace")
 
 
 def _with_coder(df: DataFrame, tokenizer_path: str, column: str, out: str, kind, method: str) -> DataFrame:

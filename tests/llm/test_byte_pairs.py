@@ -44,6 +44,19 @@ def test_any_ids_decode_as_the_library_does(coder, tokenizer):
         assert coder.decode(np.array(ids, "<u4").tobytes()) == tokenizer.decode(ids, skip_special_tokens=False)
 
 
+def test_words_of_a_large_vocabulary_are_encoded_once():
+    coder = byte_pairs.BytePairs(open(PATH, encoding="utf-8").read())
+    text = " ".join(f"{chr(97 + i % 26)}{chr(97 + i // 26 % 26)}{chr(97 + i // 676 % 26)}{chr(97 + i // 17576)}" for i in range(150_000))
+    ids = coder.encode(text)
+    coder.packed.encode = None  # any word not kept would now fail
+    assert coder.encode(text) == ids
+
+
+def test_unknown_ids_decode_to_nothing(coder, tokenizer):
+    a, b = (tokenizer.encode(t, add_special_tokens=False).ids for t in ("left", "right"))
+    assert coder.decode(np.array([*a, 4_000_000_000, *b], "<u4").tobytes()) == "leftright"
+
+
 def test_other_kinds_of_tokenizers_are_refused():
     with pytest.raises(ValueError):
         byte_pairs.BytePairs(open(PATH.replace("byte_bpe_50k", "word_bpe_49k"), encoding="utf-8").read())
