@@ -38,8 +38,16 @@ def ordered_groups(df: DataFrame, keys: Sequence[str], bucket: Column, order: Se
     """
     keys = list(keys)
     b = "_bkt"
-    rows = df.withColumn(b, bucket)
-    w_in = Window.partitionBy(*keys, b).orderBy(*order)
+    # NULL keys form their own group. Structs with equal fields are equal even if these are NULL, so
+    # the join below needs no null-safe comparison and finds the rows dealt and sorted as the window
+    # left them. The hash makes most comparisons of that sort cheap.
+    group = ["_hash", "_key"]
+
+    def grouped(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("_key", F.struct(*keys, b)).withColumn("_hash", F.xxhash64("_key"))
+
+    rows = grouped(df.withColumn(b, bucket))
+    w_in = Window.partitionBy(*group).orderBy(*order)
     w_run = w_in.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     prev = {c: F.lag(F.col(c)).over(w_in) for c in carry}
     cur = {c: F.col(c) for c in carry}
@@ -48,21 +56,18 @@ def ordered_groups(df: DataFrame, keys: Sequence[str], bucket: Column, order: Se
         "_st", F.when(F.col("_rn") == 1, F.lit(0)).otherwise(starts(prev, cur).cast("int")))
     rows = rows.withColumn("_cst", F.sum("_st").over(w_run))
 
-    order_key = F.struct(*[F.col(c) for c in order])
-    carry_struct = F.struct(*[F.col(c).alias(c) for c in carry]) if carry else F.struct(F.lit(0).alias("_"))
-    summary = rows.groupBy(*keys, b).agg(
-        F.min_by(carry_struct, order_key).alias("_first"),
-        F.max_by(carry_struct, order_key).alias("_last"),
-        F.sum("_st").alias("_inner"),
-        F.count(F.lit(1)).alias("_n"),
-    )
-    summary = _stitch(summary, keys, b, carry, starts, coarse)
-
-    renamed = {c: f"_sk{n}" for n, c in enumerate([*keys, b])}
-    summary = summary.select(*[F.col(c).alias(a) for c, a in renamed.items()], "_fst", "_goff", "_roff")
-    # NULL keys form their own group, so the stitch join matches them null-safely.
-    cond = [F.col(c).eqNullSafe(F.col(a)) for c, a in renamed.items()]
-    out = rows.join(summary, on=cond, how="inner").drop(*renamed.values())
+    def only(row: Column, name: str) -> Column:
+        # The one row's values, column by column: plain numbers then need no sorted aggregation.
+        return F.max(F.when(row, F.col(name)))
+
+    ends = {"_first": F.col("_rn") == 1, "_last": F.col("_end")}
+    summary = rows.withColumn("_end", F.lead(F.lit(1)).over(w_in).isNull()).groupBy(*group).agg(
+        F.sum("_st").alias("_inner"), F.count(F.lit(1)).alias("_n"),
+        *[only(row, c).alias(f"{end}_{n}") for end, row in ends.items() for n, c in enumerate(carry)])
+    summary = summary.select("_key.*", "_inner", "_n", *[
+        F.struct(*[F.col(f"{end}_{n}").alias(c) for n, c in enumerate(carry)] or [F.lit(0).alias("_")]).alias(end) for end in ends])
+    summary = grouped(_stitch(summary, keys, b, carry, starts, coarse)).select(*group, "_fst", "_goff", "_roff")
+    out = rows.join(summary, group).select(*rows.columns, "_fst", "_goff", "_roff").drop(*group)
     out = out.withColumn(group_col, (F.col("_goff") + F.col("_fst") + F.col("_cst")).cast("int"))
     if index_col:
         out = out.withColumn(index_col, F.col("_roff") + F.col("_rn"))

@@ -150,3 +150,17 @@ def test_road_components_match_union_find_on_delivered_roads(spark, sf001):
     for n in got:
         sizes[find(n)] = sizes.get(find(n), 0) + 1
     assert got == {n: (find(n), sizes[find(n)]) for n in got}
+
+
+def test_numbered_rows_are_shuffled_only_for_their_window(spark):
+    df = spark.createDataFrame([("a", 1, 1), (None, 5, 2), (None, 900, 3), ("a", 2000, 4), (None, 901, 5)], "k string, t long, id long")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        got = ordered_groups(df, ["k"], F.floor(F.col("t") / 1000), ["t", "id"], ["t"], lambda p, c: (c["t"] - p["t"]) > 120, "s")
+        plan = got._jdf.queryExecution().executedPlan().toString()
+        assert {r.id: r.s for r in got.collect()} == {1: 1, 2: 1, 3: 2, 4: 2, 5: 2}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    # The rows for their window, once for the summary of buckets and once for the result; the summary to be stitched and joined.
+    assert plan.count("Exchange hashpartitioning") == 4
